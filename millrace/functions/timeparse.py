@@ -33,3 +33,20 @@ def micros(c: str | Column) -> Column:
 def utc_day(c: str | Column) -> Column:
     """UTC calendar day of a timestamp (the session zone is UTC)."""
     return F.to_date(col_of(c))
+
+
+def parse_birth_date(c: str | Column) -> Column:
+    """A birth date from ``yyyy-MM-dd`` or ``M/d/yy`` (two-digit years read as 20yy); other text is null."""
+    c = col_of(c)
+    iso = F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))
+    short = F.try_to_timestamp(c, F.lit("M/d/yy"))
+    return (F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), iso)
+            .when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$"), short))
+
+
+def age_in_years(birth: Column, as_of: str, seconds_per_year: int) -> Column:
+    """Whole years from birth (midnight UTC) to ``as_of``; a birth not before ``as_of`` moves back 100 years."""
+    as_of_ts = F.to_timestamp(F.lit(as_of))
+    shifted = F.when(birth >= as_of_ts, F.add_months(birth, -1200).cast("timestamp")).otherwise(birth)
+    seconds = F.unix_seconds(as_of_ts) - F.unix_seconds(shifted)
+    return F.floor(seconds / F.lit(seconds_per_year)).cast("int")
