@@ -28,7 +28,7 @@ def store_model(spark: SparkSession, model: DataFrame, name: str, path: str | No
     return spark.read.parquet(path)
 
 
-def _asof_sql(series: list[str], source: str = "v") -> str:
+def asof_sql(series: list[str], source: str = "v") -> str:
     cols = []
     for s in series:
         cols.append(f"last_value(CASE WHEN series = '{s}' THEN value END IGNORE NULLS) OVER w AS {s}")
@@ -45,7 +45,7 @@ def _asof_sql(series: list[str], source: str = "v") -> str:
 """
 
 
-def _interp_sql(series: list[str], source: str) -> str:
+def interp_sql(series: list[str], source: str) -> str:
     names = ", ".join(f"'{s}'" for s in series)
     pivots = ", ".join(f"avg(value) FILTER (WHERE series = '{s}') AS {s}_o" for s in series)
     wins = []
@@ -71,7 +71,7 @@ UNFLAGGED_CTE = ", u AS (SELECT * FROM v WHERE is_abnormal IS NOT TRUE)"
 
 # ---------------------------------------------------------------- alignment
 
-ALIGN_ASOF_SQL = READINGS_CTE + _asof_sql(["flow", "pressure", "power"]) + "SELECT * FROM vec"
+ALIGN_ASOF_SQL = READINGS_CTE + asof_sql(["flow", "pressure", "power"]) + "SELECT * FROM vec"
 
 
 def align_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def align_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.align_asof(canonical(spark, data_dir), ["flow", "pressure", "power"])
 
 
-ALIGN_INTERPOLATE_SQL = READINGS_CTE + _interp_sql(["flow", "pressure"], "v") + "SELECT * FROM aligned"
+ALIGN_INTERPOLATE_SQL = READINGS_CTE + interp_sql(["flow", "pressure"], "v") + "SELECT * FROM aligned"
 
 
 def align_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def align_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Gaussian deviation
 
-_GAUSSIAN_MODEL = READINGS_CTE + UNFLAGGED_CTE + _interp_sql([FEATURE, REFERENCE], "u") + f"""
+_GAUSSIAN_MODEL = READINGS_CTE + UNFLAGGED_CTE + interp_sql([FEATURE, REFERENCE], "u") + f"""
 , model AS (SELECT device, count(*) AS n, sqrt(avg(({FEATURE} - {REFERENCE}) * ({FEATURE} - {REFERENCE}))) AS sigma
             FROM aligned GROUP BY device)
 """
@@ -103,7 +103,7 @@ def gaussian_fit(spark: SparkSession, data_dir: str, model_path: str | None = No
     return store_model(spark, model, "gaussian_fit", model_path)
 
 
-GAUSSIAN_SCORE_SQL = _GAUSSIAN_MODEL + _asof_sql([FEATURE, REFERENCE]) + f"""
+GAUSSIAN_SCORE_SQL = _GAUSSIAN_MODEL + asof_sql([FEATURE, REFERENCE]) + f"""
 , sc AS (SELECT reading_id, vec.device, ts, {FEATURE} - {REFERENCE} AS deviation,
                 ({FEATURE} - {REFERENCE}) / greatest(1e-99, sigma) AS z
          FROM vec JOIN model ON vec.device = model.device)
@@ -119,7 +119,7 @@ def gaussian_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.gaussian_score(canonical(spark, data_dir), model, FEATURE, REFERENCE, 95.0)
 
 
-GAUSSIAN_ADAPTIVE_SQL = READINGS_CTE + _asof_sql([FEATURE, REFERENCE]) + f"""
+GAUSSIAN_ADAPTIVE_SQL = READINGS_CTE + asof_sql([FEATURE, REFERENCE]) + f"""
 , d AS (SELECT *, {FEATURE} - {REFERENCE} AS deviation FROM vec)
 , fit AS (
   SELECT j.reading_id, sqrt(avg(k.deviation * k.deviation)) AS sigma
@@ -144,7 +144,7 @@ def gaussian_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ridge regression
 
-_RIDGE_TRAIN = READINGS_CTE + UNFLAGGED_CTE + _interp_sql(["flow", "pressure", "power"], "u") + """
+_RIDGE_TRAIN = READINGS_CTE + UNFLAGGED_CTE + interp_sql(["flow", "pressure", "power"], "u") + """
 , st AS (SELECT device, count(*) AS n, avg(flow) AS m1, avg(pressure) AS m2, avg(power) AS my,
                 CASE WHEN stddev_pop(flow) > 0 THEN stddev_pop(flow) ELSE 1 END AS s1,
                 CASE WHEN stddev_pop(pressure) > 0 THEN stddev_pop(pressure) ELSE 1 END AS s2
@@ -200,7 +200,7 @@ def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.feature_relevance(model, RIDGE_FEATURES)
 
 
-RIDGE_TARGET_STATS_SQL = READINGS_CTE + UNFLAGGED_CTE + _interp_sql(["flow", "pressure", "power"], "u") + """
+RIDGE_TARGET_STATS_SQL = READINGS_CTE + UNFLAGGED_CTE + interp_sql(["flow", "pressure", "power"], "u") + """
 SELECT device, count(*) AS n, avg(power) AS target_mean, stddev_pop(power) AS target_std FROM aligned GROUP BY device
 """
 
@@ -210,7 +210,7 @@ def ridge_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ridge_target_stats(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET)
 
 
-RIDGE_PREDICT_SQL = _RIDGE_TRAIN + _asof_sql(["flow", "pressure"]) + """
+RIDGE_PREDICT_SQL = _RIDGE_TRAIN + asof_sql(["flow", "pressure"]) + """
 SELECT reading_id, vec.device, ts,
        fit.my + beta_flow * (flow - m1) / s1 + beta_pressure * (pressure - m2) / s2 AS prediction
 FROM vec JOIN fit ON vec.device = fit.device
@@ -263,7 +263,7 @@ def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
                       (0.01, 0.1, 1.0, 10.0, 100.0), 5)
 
 
-RIDGE_ADAPTIVE_SQL = READINGS_CTE + _asof_sql(["flow", "pressure", "power"]) + """
+RIDGE_ADAPTIVE_SQL = READINGS_CTE + asof_sql(["flow", "pressure", "power"]) + """
 , d AS (SELECT *, row_number() OVER (PARTITION BY device ORDER BY ts, reading_id) AS rn FROM vec)
 , mom AS (
   SELECT j.device, j.rn, count(*) AS n, avg(k.flow) AS m1, avg(k.pressure) AS m2, avg(k.power) AS my,
