@@ -27,8 +27,8 @@ def valued(readings: DataFrame) -> DataFrame:
 
 
 def once_per_reading(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id``; copies are identical, so any copy will do."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per ``reading_id``: copies repeat the whole row, so a hash ``distinct`` is exact."""
+    return readings.distinct()
 
 
 def canonical_readings(readings: DataFrame) -> DataFrame:
@@ -236,13 +236,14 @@ def align_asof(readings: DataFrame, series: Sequence[str], entity: Sequence[str]
     carried last values of earlier buckets.
     """
     x = with_time_bucket(readings.where(F.col("series").isin(list(series))), bucket_us)
+    # Copies repeat the whole row; removing them here reuses the (entity, bucket) shuffle.
+    x = x.repartition(*entity, "_bucket").distinct()
     w = (Window.partitionBy(*entity, "_bucket").orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    items = []
-    for s in series:
-        member = F.struct(F.col("value").alias("v"), F.coalesce(F.col("is_abnormal"), F.lit(False)).alias("f"))
-        x = x.withColumn(f"_m_{s}", F.last(F.when(F.col("series") == s, member), ignorenulls=True).over(w))
-        items.append(f"_m_{s}")
+    member = F.struct(F.col("value").alias("v"), F.coalesce(F.col("is_abnormal"), F.lit(False)).alias("f"))
+    items = [f"_m_{s}" for s in series]
+    x = x.select("*", *[F.last(F.when(F.col("series") == s, member), ignorenulls=True).over(w).alias(f"_m_{s}")
+                        for s in series])
     x = carry_forward(x, list(entity), "_bucket", ORDER, items)
     complete = F.lit(True)
     for s in series:
@@ -263,7 +264,9 @@ def align_interpolate(readings: DataFrame, series: Sequence[str], entity: Sequen
     extrapolation for any series are dropped.  Previous and next points are
     found per (entity, day bucket) and carried across buckets.
     """
-    points = (readings.where(F.col("series").isin(list(series)))
+    picked = readings.where(F.col("series").isin(list(series)))
+    # Copies repeat the whole row; the (entity, ts) shuffle removes them and feeds the averages.
+    points = (picked.repartition(*entity, "ts").distinct()
               .groupBy(*entity, "ts")
               .agg(*[F.avg(F.when(F.col("series") == s, F.col("value"))).alias(f"_v_{s}") for s in series]))
     x = with_time_bucket(points, bucket_us).withColumn("_tsu", F.unix_micros("ts"))
@@ -271,13 +274,14 @@ def align_interpolate(readings: DataFrame, series: Sequence[str], entity: Sequen
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     onward = (Window.partitionBy(*entity, "_bucket").orderBy("_tsu")
               .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    prev_items, next_items = [], []
+    prev_items = [f"_p_{s}" for s in series]
+    next_items = [f"_n_{s}" for s in series]
+    cols = []
     for s in series:
         pt = F.when(F.col(f"_v_{s}").isNotNull(), F.struct(F.col("_tsu").alias("t"), F.col(f"_v_{s}").alias("v")))
-        x = x.withColumn(f"_p_{s}", F.last(pt, ignorenulls=True).over(upto))
-        x = x.withColumn(f"_n_{s}", F.first(pt, ignorenulls=True).over(onward))
-        prev_items.append(f"_p_{s}")
-        next_items.append(f"_n_{s}")
+        cols += [F.last(pt, ignorenulls=True).over(upto).alias(f"_p_{s}"),
+                 F.first(pt, ignorenulls=True).over(onward).alias(f"_n_{s}")]
+    x = x.select("*", *cols)
     x = carry_forward(x, list(entity), "_bucket", ["_tsu"], prev_items)
     x = carry_backward(x, list(entity), "_bucket", ["_tsu"], next_items)
     out = []

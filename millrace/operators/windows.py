@@ -85,9 +85,9 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
     part = [*keys, "_bucket"]
     x = x.repartition(*part)
     if dedupe_on:
-        x = x.dropDuplicates([*part, "_own", *dedupe_on])
-    for name, expr in sums.items():
-        x = x.withColumn(f"_c_{name}", expr)
+        # Copies are whole-row identical: a hash distinct, clustered by the same partitioning.
+        x = x.distinct()
+    x = x.select("*", *[expr.alias(f"_c_{name}") for name, expr in sums.items()])
     if row_order:
         upper = (Window.partitionBy(*part).orderBy(tsu, *row_order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -96,10 +96,10 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
                  .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     lower = (Window.partitionBy(*part).orderBy(tsu)
              .rangeBetween(Window.unboundedPreceding, -window_us - 1))
-    for name in sums:
-        c = F.col(f"_c_{name}")
-        x = x.withColumn(name, F.coalesce(F.sum(c).over(upper), F.lit(0))
-                         - F.coalesce(F.sum(c).over(lower), F.lit(0)))
+    # One select, so Catalyst evaluates all frames sharing a specification in one Window operator.
+    framed = [(F.coalesce(F.sum(f"_c_{name}").over(upper), F.lit(0))
+               - F.coalesce(F.sum(f"_c_{name}").over(lower), F.lit(0))).alias(name) for name in sums]
+    x = x.select("*", *framed)
     return x.where(F.col("_own")).drop(*[f"_c_{n}" for n in sums], "_own", tsu)
 
 

@@ -14,7 +14,7 @@ from millrace.operators import anomaly as A
 from millrace.operators import regression as R
 from millrace.operators import series as S
 from millrace.operators.windows import DAY_US
-from millrace.plans.sensors import READINGS_CTE, canonical
+from millrace.plans.sensors import READINGS_CTE, valued
 from millrace.session import work_dir
 
 FEATURE, REFERENCE = "outlet_temp", "inlet_temp"
@@ -76,7 +76,7 @@ ALIGN_ASOF_SQL = READINGS_CTE + asof_sql(["flow", "pressure", "power"]) + "SELEC
 
 def align_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synchronised flow, pressure and power vectors per device from separately arriving readings."""
-    return S.align_asof(canonical(spark, data_dir), ["flow", "pressure", "power"])
+    return S.align_asof(valued(spark, data_dir), ["flow", "pressure", "power"])
 
 
 ALIGN_INTERPOLATE_SQL = READINGS_CTE + interp_sql(["flow", "pressure"], "v") + "SELECT * FROM aligned"
@@ -84,7 +84,7 @@ ALIGN_INTERPOLATE_SQL = READINGS_CTE + interp_sql(["flow", "pressure"], "v") + "
 
 def align_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow and pressure of each device on one time axis by linear interpolation."""
-    return S.align_interpolate(canonical(spark, data_dir), ["flow", "pressure"])
+    return S.align_interpolate(valued(spark, data_dir), ["flow", "pressure"])
 
 
 # ---------------------------------------------------------------- Gaussian deviation
@@ -99,7 +99,7 @@ GAUSSIAN_FIT_SQL = _GAUSSIAN_MODEL + "SELECT device, n, sigma FROM model"
 
 def gaussian_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per-device RMS deviation of outlet around inlet temperature, stored as a model table."""
-    model = A.gaussian_fit(canonical(spark, data_dir), FEATURE, REFERENCE)
+    model = A.gaussian_fit(valued(spark, data_dir), FEATURE, REFERENCE)
     return store_model(spark, model, "gaussian_fit", model_path)
 
 
@@ -116,7 +116,7 @@ FROM sc
 def gaussian_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every synchronised temperature vector against the stored per-device model."""
     model = gaussian_fit(spark, data_dir)
-    return A.gaussian_score(canonical(spark, data_dir), model, FEATURE, REFERENCE, 95.0)
+    return A.gaussian_score(valued(spark, data_dir), model, FEATURE, REFERENCE, 95.0)
 
 
 GAUSSIAN_ADAPTIVE_SQL = READINGS_CTE + asof_sql([FEATURE, REFERENCE]) + f"""
@@ -139,7 +139,7 @@ FROM z
 
 def gaussian_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with the previous adaptive sigma, then refit on the trailing seven days."""
-    return A.gaussian_adaptive(canonical(spark, data_dir), FEATURE, REFERENCE, 7 * DAY_US, 95.0)
+    return A.gaussian_adaptive(valued(spark, data_dir), FEATURE, REFERENCE, 7 * DAY_US, 95.0)
 
 
 # ---------------------------------------------------------------- ridge regression
@@ -166,7 +166,7 @@ SELECT device, n, my AS intercept, beta_flow, beta_pressure, m1 AS mean_flow, s1
 
 def ridge_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per-device ridge regression of power on standardised flow and pressure (alpha 1), stored."""
-    model = R.ridge_fit(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
+    model = R.ridge_fit(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
     return store_model(spark, model, "ridge_fit", model_path)
 
 
@@ -180,7 +180,7 @@ FROM res GROUP BY device
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training MSE and R^2 of each device's ridge model."""
-    return R.regression_metrics(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
+    return R.regression_metrics(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
 
 
 FEATURE_RELEVANCE_SQL = _RIDGE_TRAIN + """
@@ -196,7 +196,7 @@ FROM fit
 
 def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flow and pressure in each device's absolute standardised coefficients."""
-    model = R.ridge_fit(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
+    model = R.ridge_fit(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0)
     return R.feature_relevance(model, RIDGE_FEATURES)
 
 
@@ -207,7 +207,7 @@ SELECT device, count(*) AS n, avg(power) AS target_mean, stddev_pop(power) AS ta
 
 def ridge_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population std of each device's training target."""
-    return R.ridge_target_stats(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET)
+    return R.ridge_target_stats(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET)
 
 
 RIDGE_PREDICT_SQL = _RIDGE_TRAIN + asof_sql(["flow", "pressure"]) + """
@@ -220,7 +220,7 @@ FROM vec JOIN fit ON vec.device = fit.device
 def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict power for every synchronised flow and pressure vector with the stored model."""
     model = ridge_fit(spark, data_dir)
-    return R.ridge_predict(canonical(spark, data_dir), model, RIDGE_FEATURES)
+    return R.ridge_predict(valued(spark, data_dir), model, RIDGE_FEATURES)
 
 
 RIDGE_CV_SQL = _RIDGE_TRAIN + """
@@ -259,7 +259,7 @@ FROM best JOIN st ON best.device = st.device JOIN k ON best.device = k.device
 
 def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the ridge penalty per device by time-ordered 5-fold cross-validation, then refit."""
-    return R.ridge_cv(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET,
+    return R.ridge_cv(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET,
                       (0.01, 0.1, 1.0, 10.0, 100.0), 5)
 
 
@@ -288,4 +288,4 @@ FROM used LEFT JOIN beta ON used.device = beta.device AND used.mrn = beta.rn
 
 def ridge_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict power with the previous per-device model, then refit on the trailing seven days."""
-    return R.ridge_adaptive(canonical(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0, 7 * DAY_US)
+    return R.ridge_adaptive(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0, 7 * DAY_US)

@@ -40,6 +40,11 @@ def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.canonical_readings(readings(spark, data_dir))
 
 
+def valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with a value, copies still present (for operators that remove them in their own shuffle)."""
+    return S.valued(readings(spark, data_dir))
+
+
 def once_within(x: DataFrame, keys: list[str]) -> DataFrame:
     """Drop copies of a reading_id by grouping on the later grouping keys plus reading_id.
 
