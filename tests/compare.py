@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import os
+
+import duckdb
 import pandas as pd
 
 
@@ -59,3 +62,21 @@ def assert_same_rows(spark_rows, duck_rows_, key_cols: int | None = None, rel=1e
         pairs = list(zip(sorted(spark_rows, key=_key), sorted(duck_rows_, key=_key)))
     bad = [(a, b) for a, b in pairs if len(a) != len(b) or not all(close(x, y, rel, abs_) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+TABLES = [
+    "sensor_readings", "raw_readings", "series_mappings", "cycle_profile", "cycle_runs",
+    "loan_applications", "hr_employees", "hr_survey", "student_records", "buyer_profiles",
+    "reviews", "score_calls", "documents", "labels", "customer", "nation", "region", "supplier",
+]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per table of the data folder, in UTC."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

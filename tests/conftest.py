@@ -5,16 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from millrace.session import build_session
 
-TABLES = [
-    "sensor_readings", "raw_readings", "series_mappings", "cycle_profile", "cycle_runs",
-    "loan_applications", "hr_employees", "hr_survey", "student_records", "buyer_profiles",
-    "reviews", "score_calls", "documents", "labels", "customer", "nation", "region", "supplier",
-]
 
 
 def data_root() -> str:
@@ -51,13 +45,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
