@@ -182,3 +182,27 @@ def loan_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or f"{work_dir(spark, 'loan_csv_round_trip')}/loans_csv"
     files.csv_sink(df, out_dir)
     return files.csv_scan(spark, out_dir, schema=df.schema)
+
+
+# ---------------------------------------------------------------- scoring
+
+ONE_HOT_COLUMNS = ["term", "homeownership"]
+
+
+def loan_features(df: DataFrame, vocabulary: dict[str, list[str]] | None = None) -> DataFrame:
+    """Purpose replaced by its code, term and home ownership one-hot coded, numeric columns kept.
+
+    The one-hot vocabulary is fitted once on the whole table (or passed in,
+    as stored with a model) so that a single row is coded like the rest.
+    """
+    vocab = vocabulary or FE.vocabulary_dict(FE.fit_vocabulary(df, ONE_HOT_COLUMNS))
+    coded = df.withColumn("purpose", encode_categories("purpose", C.PURPOSE_CODES).cast("double"))
+    wide = FE.one_hot_wide(coded, ONE_HOT_COLUMNS, vocab)
+    return CL.select_by_type(wide, "numeric")
+
+
+def score_loans(df: DataFrame, model_path: str, keep: tuple[str, ...] = ("row_id",),
+                vocabulary: dict[str, list[str]] | None = None) -> DataFrame:
+    """Predict with a stored classifier (a saved Spark ML pipeline) on coded loan features."""
+    from millrace.operators.scoring import score_with_pipeline
+    return score_with_pipeline(loan_features(df, vocabulary), model_path, list(keep))
