@@ -18,10 +18,24 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_parquet_table(spark: SparkSession, database: str, name: str, path: str) -> str:
-    """Name an existing Parquet folder or file as an external catalog table; returns ``db.name``."""
+    """Name an existing Parquet folder or file as an external catalog table; returns ``db.name``.
+
+    A name already registered for another location is re-registered, so
+    the table always reads ``path``.  Only the catalog entry of an external
+    table is replaced; its files are untouched.  A managed table of the same
+    name is an error.
+    """
     ensure_database(spark, database)
     full = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        current = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name IN ('Location', 'Type')").collect()
+        info = {r["col_name"]: r["data_type"] for r in current}
+        if info.get("Type", "").upper() != "EXTERNAL":
+            raise ValueError(f"{database}.{name} is a managed table, not a registered folder")
+        if info.get("Location", "").rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+            spark.sql(f"DROP TABLE {full}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {full}")
     return f"{database}.{name}"
 
 
