@@ -189,20 +189,69 @@ def loan_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 ONE_HOT_COLUMNS = ["term", "homeownership"]
 
 
-def loan_features(df: DataFrame, vocabulary: dict[str, list[str]] | None = None) -> DataFrame:
-    """Purpose replaced by its code, term and home ownership one-hot coded, numeric columns kept.
-
-    The one-hot vocabulary is fitted once on the whole table (or passed in,
-    as stored with a model) so that a single row is coded like the rest.
+def loan_classifier(max_iter: int = 100, reg_param: float = 0.0):
+    """An unfitted loan classifier: one-hot codes, mean imputation, logistic regression.
+
+    ``term`` and ``homeownership`` are indexed and one-hot coded with their
+    vocabulary learned at fit time and saved with the model, so a lone
+    request row is coded exactly as the whole table was (unseen or missing
+    categories get an indicator of their own).  The numeric prepared columns,
+    ``purpose_code`` and ``yearsincurrentjob_code`` included, are mean-imputed
+    with means also stored in the model.
     """
-    vocab = vocabulary or FE.vocabulary_dict(FE.fit_vocabulary(df, ONE_HOT_COLUMNS))
-    coded = df.withColumn("purpose", encode_categories("purpose", C.PURPOSE_CODES).cast("double"))
-    wide = FE.one_hot_wide(coded, ONE_HOT_COLUMNS, vocab)
-    return CL.select_by_type(wide, "numeric")
-
-
-def score_loans(df: DataFrame, model_path: str, keep: tuple[str, ...] = ("row_id",),
-                vocabulary: dict[str, list[str]] | None = None) -> DataFrame:
-    """Predict with a stored classifier (a saved Spark ML pipeline) on coded loan features."""
-    from millrace.operators.scoring import score_with_pipeline
-    return score_with_pipeline(loan_features(df, vocabulary), model_path, list(keep))
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+
+    indexed = [f"_{c}_index" for c in ONE_HOT_COLUMNS]
+    onehot = [f"_{c}_onehot" for c in ONE_HOT_COLUMNS]
+    imputed = [f"_{c}_imputed" for c in PREPARED_NUMERIC]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=ONE_HOT_COLUMNS, outputCols=indexed, handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=False, handleInvalid="keep"),
+        Imputer(inputCols=PREPARED_NUMERIC, outputCols=imputed, strategy="mean"),
+        VectorAssembler(inputCols=[*imputed, *onehot], outputCol="_features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=reg_param),
+    ])
+
+
+def fit_loan_classifier(labelled: DataFrame, label: str, path: str, max_iter: int = 100,
+                        reg_param: float = 0.0):
+    """Fit the loan classifier on prepared loans with a 0/1 ``label`` column and save it at ``path``.
+
+    Rows without a label are left out.  Fitting is distributed (Spark ML
+    aggregates gradients over partitions); only the coefficients reach the
+    driver.
+    """
+    train = (labelled.where(F.col(label).isNotNull())
+             .select(*ONE_HOT_COLUMNS, *[F.col(c).cast("double").alias(c) for c in PREPARED_NUMERIC],
+                     F.col(label).cast("double").alias("_label")))
+    model = loan_classifier(max_iter, reg_param).fit(train)
+    model.write().overwrite().save(path)
+    return model
+
+
+def score_prepared_loans(prepared: DataFrame, model_path: str, keep: tuple[str, ...] = ("loanid",)) -> DataFrame:
+    """``keep`` columns with the stored classifier's 0/1 prediction and the probability of 1."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    model = PipelineModel.load(model_path)
+    rows = prepared.select(*keep, *[c for c in ONE_HOT_COLUMNS if c not in keep],
+                           *[F.col(c).cast("double").alias(c) for c in PREPARED_NUMERIC if c not in keep])
+    scored = model.transform(rows)
+    return scored.select(*keep, F.col("prediction").cast("int").alias("prediction"),
+                         vector_to_array("probability")[1].alias("probability"))
+
+
+def loan_score(spark: SparkSession, data_dir: str, model_path: str,
+               database: str = "millrace_sources") -> DataFrame:
+    """Score every loan with a stored classifier: one row per ``loanid`` with prediction and probability.
+
+    The loan table is read from the catalog and prepared as for the CSV
+    export (first application per loan, cleaned, purpose and tenure coded);
+    the stored pipeline one-hot codes term and home ownership and predicts.
+    """
+    name = catalog.register_parquet_table(spark, database, LOAN_TABLE, table_path(data_dir, LOAN_TABLE))
+    return score_prepared_loans(prepare_loans(catalog.table_scan(spark, name)), model_path)

@@ -14,19 +14,33 @@ from millrace.session import work_dir
 
 
 def test_loan_scoring_with_a_stored_pipeline(spark, small_dir):
-    raw = loans.loans(spark, small_dir)
-    feats = loans.loan_features(raw)
-    assert {"term_Short Term", "term_Long Term", "purpose"} <= set(feats.columns)
-    # A made-up label, only to give the stored classifier something to learn.
-    labelled = feats.withColumn("granted", (F.coalesce(F.col("creditscore"), F.lit(0.0)) > 700).cast("int"))
+    prepared = loans.prepare_loans(loans.loans(spark, small_dir))
+    # A made-up outcome, only to give the stored classifier something to learn.
+    labelled = prepared.withColumn("granted", (F.coalesce(F.col("creditscore"), F.lit(0.0)) > 700).cast("int"))
     path = os.path.join(work_dir(spark, "loan_model_test"), "model")
-    features = [c for c in feats.columns if c != "row_id"]
-    SC.fit_logistic_pipeline(labelled, features, "granted", path)
-    scored = loans.score_loans(raw, path)
-    assert scored.count() == raw.count()
+    loans.fit_loan_classifier(labelled, "granted", path)
+    scored = loans.loan_score(spark, small_dir, path)
+    assert scored.columns == ["loanid", "prediction", "probability"]
+    assert scored.count() == prepared.count() == scored.select("loanid").distinct().count()
     assert scored.where(F.col("prediction").isNull()).count() == 0
 
 
+def test_one_loan_is_coded_as_in_the_whole_table(spark, small_dir):
+    prepared = loans.prepare_loans(loans.loans(spark, small_dir))
+    # A made-up outcome, only to give the stored classifier something to learn.
+    labelled = prepared.withColumn("granted", (F.col("term") == "Short Term").cast("int"))
+    path = os.path.join(work_dir(spark, "loan_model_single"), "model")
+    loans.fit_loan_classifier(labelled, "granted", path)
+    whole = {r["loanid"]: r["probability"] for r in loans.score_prepared_loans(prepared, path).collect()}
+    pick = prepared.where(F.col("homeownership").isNotNull()).orderBy("loanid").limit(1)
+    alone = loans.score_prepared_loans(pick, path).collect()
+    assert len(alone) == 1
+    assert alone[0]["probability"] == pytest.approx(whole[alone[0]["loanid"]], rel=1e-12)
+    # A category never seen at fit time still gets a prediction.
+    unseen = loans.score_prepared_loans(pick.withColumn("homeownership", F.lit("Houseboat")), path).collect()
+    assert unseen[0]["prediction"] in (0, 1)
+
+
 def test_hr_attrition_score_returns_every_row(spark, small_dir):
     prepared = hr.hr_prepare(spark, small_dir)
     assert len([c for c in prepared.columns if c not in ("source", "id", "attrition")]) == 31
