@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import SERIES_LIMITS
+from millrace.operators.joins import small_side
 from millrace.operators.windows import (
     DAY_US, carry_backward, carry_forward, exact_variance, numbered, scaled, scaled_square,
     trailing_sums, unscale, with_time_bucket,
@@ -320,5 +321,6 @@ def periodic_extend(runs: DataFrame, profile: DataFrame, step_s: int, profile_ro
              .select("run_id", F.col("tick").cast("int").alias("tick"),
                      F.timestamp_micros(F.unix_micros("run_start") + F.col("tick") * F.lit(step_us)).alias("ts"),
                      F.pmod(F.col("start_index") + F.col("tick"), F.lit(n_rows)).cast("int").alias("row_index")))
-    return (ticks.join(F.broadcast(profile.select("row_index", *value_cols)), "row_index", "left")
+    lookup = small_side(profile.select("row_index", *value_cols), rows=n_rows)
+    return (ticks.join(lookup, "row_index", "left")
             .select("run_id", "tick", "ts", "row_index", *value_cols))
