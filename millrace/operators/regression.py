@@ -17,6 +17,7 @@ from millrace.operators.series import ORDER, align_asof, align_interpolate, drop
 from millrace.operators.windows import (
     DAY_US, carry_forward, numbered, scaled, scaled_product, scaled_square, trailing_sums, unscale,
 )
+from millrace.session import materialize
 
 
 def training_rows(readings: DataFrame, features: Sequence[str], target: str,
@@ -136,7 +137,8 @@ def ridge_cv(readings: DataFrame, features: Sequence[str] = ("flow", "pressure")
     give no row.
     """
     f1, f2 = features
-    train = training_rows(readings, features, target, entity)
+    # Read by the statistics, the fold numbering and the final refit: computed once.
+    train = materialize(training_rows(readings, features, target, entity))
     stats = train.groupBy(*entity).agg(F.count(F.lit(1)).alias("_n_all"), F.avg(f1).alias("_m1"),
                                        F.avg(f2).alias("_m2"), F.stddev_pop(f1).alias("_s1"),
                                        F.stddev_pop(f2).alias("_s2"))

@@ -25,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import materialize
+
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
@@ -116,7 +118,9 @@ def carry_forward(df: DataFrame, entity: Sequence[str], bucket: str,
     ``(entity, bucket)`` in ``order``.  The last row of each bucket carries its
     final values; a small per-bucket table passes them forward.  With
     ``fill=False`` the carried values are added as ``_cf_<item>`` instead.
+    ``df`` feeds both the summary and the join, so it is materialized once.
     """
+    df = materialize(df)
     order_key = F.struct(*[F.col(c) for c in order])
     last_of_bucket = (df.groupBy(*entity, bucket)
                       .agg(*[F.max_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cf_{i}")
@@ -137,6 +141,7 @@ def carry_forward(df: DataFrame, entity: Sequence[str], bucket: str,
 def carry_backward(df: DataFrame, entity: Sequence[str], bucket: str,
                    order: Sequence[str], items: Sequence[str]) -> DataFrame:
     """Fill each null item with the first value of later buckets (mirror of ``carry_forward``)."""
+    df = materialize(df)
     order_key = F.struct(*[F.col(c) for c in order])
     first_of_bucket = (df.groupBy(*entity, bucket)
                        .agg(*[F.min_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cb_{i}")

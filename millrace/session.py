@@ -75,3 +75,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it with a cut lineage.
+
+    Spark SQL evaluates a frame again for every branch that reads it (a
+    per-bucket summary joined back to its own rows, say), and such reuse
+    nests.  A frame that several branches read after expensive work
+    (shuffles, sorts, windows) is checkpointed instead: written once to
+    ``spark.checkpoint.dir`` (reliable storage, so a lost executor costs
+    nothing), with its partitioning kept for the joins that follow.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
