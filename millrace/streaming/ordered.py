@@ -1,19 +1,26 @@
-"""Keyed, event-time ordered processing of live readings with ``applyInPandasWithState``.
+"""Keyed, event-time ordered processing of live readings with ``transformWithStateInPandas``.
 
-Rows reach a state function unsorted and spread over micro-batches.  Each
-key buffers its rows until the watermark passes them, then hands them to a
-processor in ``(ts, reading_id)`` order, exactly once:
+Rows reach a key unsorted and spread over micro-batches.  Each key buffers
+its rows until the watermark passes them, then hands them to a processor in
+``(ts, reading_id)`` order, exactly once:
 
 * a row is ready when ``ts < watermark``; no later row can have an earlier
   ``ts`` once rows arriving more than the watermark delay after their event
   time have been set aside (the jobs do that first);
 * copies of a reading are dropped while buffered, and rows behind the
   emitted frontier (already processed) are ignored;
-* an event-time timeout at the earliest buffered time wakes the key when
-  the watermark moves on without new rows for it.
-
-State is one pickled value per key: the buffer and the processor's memo
-(latest values, trailing-window history, running sums, fitted model).
+* an event-time timer at the earliest buffered time wakes the key when the
+  watermark moves on without new rows for it.
+
+Per key, the state store (RocksDB) holds three parts, none of which grows
+with a key's whole history or is rewritten whole when one key is hot:
+
+* ``pending``: the buffered rows, bounded by the watermark delay;
+* ``progress``: one small value with the emitted frontier and the
+  processor's memo (latest values, running sums, fitted model);
+* ``history``: the trailing window's items in numbered slices of a few
+  hundred entries each (a map from slice number to items); a batch appends
+  to the newest slice and trims or drops the oldest ones only.
 """
 
 from __future__ import annotations
@@ -25,11 +32,20 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-STATE_SCHEMA = "blob binary"
 DECIMALS = 6
 SCALE = 10 ** DECIMALS
+# transformWithState keeps its state in RocksDB.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Entries per stored slice of a trailing window's history.
+SLICE_ITEMS = 256
+
+PENDING_FIELDS = ("ts_us", "reading_id", "series", "value", "is_abnormal")
+PENDING_SCHEMA = "ts_us bigint, reading_id bigint, series string, value double, is_abnormal boolean"
+PROGRESS_SCHEMA = "memo binary"
+SLICE_KEY_SCHEMA = "slice bigint"
+SLICE_VALUE_SCHEMA = "items binary"
 
 
 def scaled_int(x: float) -> int:
@@ -38,7 +54,12 @@ def scaled_int(x: float) -> int:
 
 
 class Processor:
-    """Turns ready rows of one key, in order, into output rows."""
+    """Turns ready rows of one key, in order, into output rows.
+
+    A memo with a ``hist`` entry gets a trailing-window history that behaves
+    like a deque of ``(t, item)`` in time order (``append``, ``[0]``,
+    ``popleft``, truth value).
+    """
 
     columns: Sequence[str] = ()
     output_schema: str = ""
@@ -50,58 +71,192 @@ class Processor:
         raise NotImplementedError
 
 
+class SlicedHistory:
+    """A deque-like trailing-window history stored in map state as numbered slices.
+
+    Entries arrive in time order and are packed into consecutive slices of
+    at most ``slice_items`` entries, so a sparse key keeps its window in one
+    slice and a hot key's batch touches only the newest and oldest slices.
+    ``meta`` (kept in the progress value) lists the live slice numbers in
+    order and counts the entries.  Slices touched in a batch are cached and
+    written back (or removed when emptied) by ``flush``.
+    """
+
+    def __init__(self, state, meta: dict, slice_items: int = SLICE_ITEMS):
+        self.state, self.meta, self.slice_items = state, meta, slice_items
+        self.cache: dict[int, deque] = {}
+        self.dirty: set[int] = set()
+
+    @staticmethod
+    def new_meta() -> dict:
+        return {"slices": deque(), "count": 0, "next": 0}
+
+    def _load(self, s: int) -> deque:
+        if s not in self.cache:
+            stored = self.state.getValue((s,))
+            self.cache[s] = deque(pickle.loads(stored[0])) if stored is not None else deque()
+        return self.cache[s]
+
+    def __bool__(self) -> bool:
+        return self.meta["count"] > 0
+
+    def __len__(self) -> int:
+        return self.meta["count"]
+
+    def append(self, entry: tuple) -> None:
+        slices = self.meta["slices"]
+        if not slices or len(self._load(slices[-1])) >= self.slice_items:
+            s = self.meta["next"]
+            self.meta["next"] += 1
+            slices.append(s)
+            # A new slice number has nothing stored yet.
+            self.cache[s] = deque()
+        s = slices[-1]
+        self.cache[s].append(entry)
+        self.dirty.add(s)
+        self.meta["count"] += 1
+
+    def __getitem__(self, i: int) -> tuple:
+        if i != 0 or not self:
+            raise IndexError(i)
+        return self._load(self.meta["slices"][0])[0]
+
+    def popleft(self) -> tuple:
+        slices = self.meta["slices"]
+        s = slices[0]
+        items = self._load(s)
+        entry = items.popleft()
+        self.dirty.add(s)
+        self.meta["count"] -= 1
+        if not items:
+            slices.popleft()
+        return entry
+
+    def flush(self) -> None:
+        for s in self.dirty:
+            items = self.cache[s]
+            if items:
+                self.state.updateValue((s,), (pickle.dumps(list(items)),))
+            else:
+                self.state.removeKey((s,))
+        self.dirty.clear()
+
+
 def _to_us(series: pd.Series) -> pd.Series:
     return series.astype("datetime64[us]").astype("int64")
 
 
-def state_function(processor: Processor):
-    """The ``applyInPandasWithState`` function that buffers, orders and feeds ``processor``."""
+def _plain(v):
+    """A pandas cell as a plain Python value (missing as None)."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pending, memo = pickle.loads(state.get[0])
+
+class OrderedProcessor(StatefulProcessor):
+    """The stateful processor that buffers, orders and feeds a ``Processor`` per key."""
+
+    def __init__(self, processor: Processor):
+        self.processor = processor
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", PENDING_SCHEMA)
+        self.progress = handle.getValueState("progress", PROGRESS_SCHEMA)
+        self.history = handle.getMapState("history", SLICE_KEY_SCHEMA, SLICE_VALUE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key, rows, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key, iter(()), timerValues, fired=True)
+
+    def close(self) -> None:
+        pass
+
+    def _advance(self, key, frames, timerValues, fired: bool = False) -> Iterator[pd.DataFrame]:
+        key = tuple(key)
+        if self.progress.exists():
+            frontier, memo, meta = pickle.loads(self.progress.get()[0])
         else:
-            pending, memo = {}, {"frontier": None, "memo": processor.start(key)}
-        frontier = memo["frontier"]
-        for pdf in pdfs:
+            frontier, memo, meta = None, self.processor.start(key), SlicedHistory.new_meta()
+        pending: dict[int, dict] = {}
+        if self.pending.exists():
+            for row in self.pending.get():
+                rec = dict(zip(PENDING_FIELDS, row))
+                pending[rec["reading_id"]] = rec
+        # A fired timer is gone; the next one is registered afresh below.
+        changed = fired
+        if fired:
+            meta["timer"] = None
+        for pdf in frames:
             if pdf.empty:
                 continue
             pdf = pdf.assign(ts_us=_to_us(pdf["ts"]))
-            for rec in pdf.drop(columns=["ts"]).to_dict("records"):
-                order = (rec["ts_us"], rec["reading_id"])
-                if frontier is not None and order <= frontier:
+            for rec in pdf[list(PENDING_FIELDS)].to_dict("records"):
+                rec = {k: _plain(v) for k, v in rec.items()}
+                if frontier is not None and (rec["ts_us"], rec["reading_id"]) <= frontier:
                     continue
-                pending.setdefault(rec["reading_id"], rec)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+                if rec["reading_id"] not in pending:
+                    pending[rec["reading_id"]] = rec
+                    changed = True
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
         ready = sorted((r for r in pending.values() if r["ts_us"] < watermark_us),
                        key=lambda r: (r["ts_us"], r["reading_id"]))
         out: list[tuple] = []
+        history = None
         if ready:
-            out = processor.step(key, memo["memo"], ready)
+            if "hist" in memo:
+                history = SlicedHistory(self.history, meta)
+                memo["hist"] = history
+            out = self.processor.step(key, memo, ready)
             for r in ready:
                 del pending[r["reading_id"]]
-            memo["frontier"] = (ready[-1]["ts_us"], ready[-1]["reading_id"])
-        state.update((pickle.dumps((pending, memo)),))
-        if pending:
-            state.setTimeoutTimestamp(min(r["ts_us"] for r in pending.values()) // 1000)
+            frontier = (ready[-1]["ts_us"], ready[-1]["reading_id"])
+            changed = True
+            if history is not None:
+                history.flush()
+                memo["hist"] = None
+        if changed:
+            if pending:
+                self.pending.put([tuple(r[f] for f in PENDING_FIELDS) for r in pending.values()])
+            else:
+                self.pending.clear()
+            wake = min(r["ts_us"] for r in pending.values()) // 1000 + 1 if pending else None
+            if meta.get("timer") != wake:
+                if meta.get("timer") is not None:
+                    self.handle.deleteTimer(meta["timer"])
+                if wake is not None:
+                    self.handle.registerTimer(wake)
+                meta["timer"] = wake
+            self.progress.update((pickle.dumps((frontier, memo, meta)),))
         if out:
-            frame = pd.DataFrame(out, columns=list(processor.columns))
+            frame = pd.DataFrame(out, columns=list(self.processor.columns))
             if "ts" in frame.columns:
                 frame["ts"] = pd.to_datetime(frame["ts"], unit="us")
             yield frame
 
-    return fn
-
 
 def ordered_stream(stream: DataFrame, keys: Sequence[str], processor: Processor) -> DataFrame:
     """Run ``processor`` per key over a stream already watermarked on ``ts`` (append mode).
 
     Set the watermark before any filter, so that rows filtered out still
-    move event time forward for the keys that remain.
+    move event time forward for the keys that remain.  The session's state
+    store is switched to RocksDB, which transformWithState requires, with
+    changelog checkpointing so that a commit writes only the changes.
     """
+    conf = stream.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    # Commits write the batch's changes, not a snapshot of every key's state.
+    conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return (stream.groupBy(*keys)
-            .applyInPandasWithState(state_function(processor), processor.output_schema, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+            .transformWithStateInPandas(OrderedProcessor(processor), processor.output_schema,
+                                        "Append", "EventTime"))
 
 
 # ---------------------------------------------------------------- processors
@@ -117,7 +272,7 @@ class RollingStats(Processor):
         self.window_us, self.minimum, self.maximum = window_us, minimum, maximum
 
     def start(self, key):
-        return {"hist": deque(), "n": 0, "s1": 0, "s2": 0}
+        return {"hist": None, "n": 0, "s1": 0, "s2": 0}
 
     def step(self, key, m, rows):
         device, series = key
@@ -192,7 +347,7 @@ class GaussianAdaptive(AsOf):
         self.window_us, self.critical = window_us, critical
 
     def start(self, key):
-        return {"latest": {}, "hist": deque(), "n": 0, "s2": 0, "sigma": 0.0}
+        return {"latest": {}, "hist": None, "n": 0, "s2": 0, "sigma": 0.0}
 
     def step(self, key, m, rows):
         (device,) = key
@@ -229,7 +384,7 @@ class RidgeAdaptive(AsOf):
         self.alpha, self.window_us = alpha, window_us
 
     def start(self, key):
-        return {"latest": {}, "hist": deque(), "sums": [0] * 10, "model": None}
+        return {"latest": {}, "hist": None, "sums": [0] * 10, "model": None}
 
     def _fit(self, s):
         n, a1, a2, ay, a11, a22, a12, a1y, a2y = s[:9]
