@@ -87,3 +87,20 @@ def test_sentiment_only_for_english(spark):
     assert out[1]["polarity"] == pytest.approx(0.75) and not out[1]["needs_translation"]
     assert out[2]["needs_translation"] and out[2]["polarity"] is None
     assert out[3]["polarity"] == 0.0 and out[3]["matched"] == 0
+
+
+def test_hr_attrition_accuracy_counts_held_out_rows(spark, sf_dir):
+    from millrace.operators.features import split_side
+
+    got = {r["source"]: r for r in hr.hr_attrition_accuracy(spark, sf_dir).collect()}
+    assert set(got) == {"a", "b", "all"}
+    prepared = hr.hr_prepare(spark, sf_dir).where(F.col("attrition").isNotNull())
+    side = split_side(F.concat_ws(":", F.col("source"), F.col("id").cast("string")), 0.2, 0)
+    held = {r["source"]: (r["n"], r["leavers"]) for r in prepared.where(side == "test")
+            .groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.avg("attrition").alias("leavers")).collect()}
+    for src, (n, leavers) in held.items():
+        assert got[src]["examples"] == n
+        assert got[src]["leaver_share"] == pytest.approx(leavers)
+        assert got[src]["accuracy"] == pytest.approx(got[src]["matches"] / n)
+    assert got["all"]["examples"] == sum(n for n, _ in held.values())
+    assert got["all"]["matches"] == got["a"]["matches"] + got["b"]["matches"]
