@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions import text as TX
 from millrace.functions.codes import REVIEW_STOP_WORDS
 from millrace.operators.features import rating_class
+from millrace.operators.joins import small_side
 
 # Common function words per language, used as evidence for language detection.
 LANGUAGE_PROFILES = {
@@ -70,7 +71,8 @@ def naive_bayes_classify(docs: DataFrame, model: DataFrame, id_col: str, terms_c
 
     Positive wins only when strictly greater; everything else (ties, empty
     text) is Negative.  The model is pivoted to one row per term and joined
-    to each document's distinct terms.
+    to each document's distinct terms, broadcast within the row bound of
+    ``small_side`` and by a skew-split shuffle join beyond it.
     """
     totals = {r["polarity"]: (r["class_tokens"], r["class_vocab"])
               for r in model.select("polarity", "class_tokens", "class_vocab").distinct().collect()}
@@ -80,7 +82,9 @@ def naive_bayes_classify(docs: DataFrame, model: DataFrame, id_col: str, terms_c
         F.sum(F.when(F.col("polarity") == positive, F.col("term_count"))).alias("cp"),
         F.sum(F.when(F.col("polarity") == negative, F.col("term_count"))).alias("cn"))
     doc_terms = docs.select(id_col, F.explode(F.array_distinct(terms_col)).alias("term"))
-    scored = (doc_terms.join(vocab, "term", "left")
+    # Common words sit in most documents; a broadcast vocabulary (when its row
+    # count allows) keeps them from piling into a few tasks of a shuffle join.
+    scored = (doc_terms.join(small_side(vocab), "term", "left")
               .groupBy(id_col)
               .agg(F.sum(F.log((F.coalesce("cp", F.lit(0)) + 1) / F.lit(n_pos))).alias("_sp"),
                    F.sum(F.log((F.coalesce("cn", F.lit(0)) + 1) / F.lit(n_neg))).alias("_sn")))
