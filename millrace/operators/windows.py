@@ -172,8 +172,10 @@ def numbered(df: DataFrame, entity: Sequence[str], order: Sequence, bucket_us: i
     if descending:
         cols = [c.desc() for c in cols]
     w = Window.partitionBy(*entity, "_nb").orderBy(*cols)
-    x = x.withColumn("_local", F.row_number().over(w))
+    # Bucket sizes come from the unsorted rows (a map-side partial count),
+    # so the sort and row numbering run once, in the main branch only.
     counts = x.groupBy(*entity, "_nb").agg(F.count(F.lit(1)).alias("_cnt"))
+    x = x.withColumn("_local", F.row_number().over(w))
     before = Window.partitionBy(*entity).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*entity, "_nb", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     return (x.join(offsets, [*entity, "_nb"])
