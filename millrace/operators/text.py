@@ -17,6 +17,7 @@ from millrace.functions import text as TX
 from millrace.functions.codes import REVIEW_STOP_WORDS
 from millrace.operators.features import rating_class
 from millrace.operators.joins import small_side
+from millrace.session import materialize
 
 # Common function words per language, used as evidence for language detection.
 LANGUAGE_PROFILES = {
@@ -74,17 +75,22 @@ def naive_bayes_classify(docs: DataFrame, model: DataFrame, id_col: str, terms_c
     to each document's distinct terms, broadcast within the row bound of
     ``small_side`` and by a skew-split shuffle join beyond it.
     """
-    totals = {r["polarity"]: (r["class_tokens"], r["class_vocab"])
-              for r in model.select("polarity", "class_tokens", "class_vocab").distinct().collect()}
-    n_pos = float(sum(totals.get(positive, (0, 0))))
-    n_neg = float(sum(totals.get(negative, (0, 0))))
-    vocab = model.groupBy("term").agg(
-        F.sum(F.when(F.col("polarity") == positive, F.col("term_count"))).alias("cp"),
-        F.sum(F.when(F.col("polarity") == negative, F.col("term_count"))).alias("cn"))
+    def for_class(name, col):
+        return F.when(F.col("polarity") == name, F.col(col))
+
+    # Computed once; the class totals N_c + V_c and the row count come from it.
+    vocab = materialize(model.groupBy("term").agg(
+        F.sum(for_class(positive, "term_count")).alias("cp"),
+        F.sum(for_class(negative, "term_count")).alias("cn"),
+        F.max(for_class(positive, "class_tokens") + for_class(positive, "class_vocab")).alias("_np"),
+        F.max(for_class(negative, "class_tokens") + for_class(negative, "class_vocab")).alias("_nn")))
+    terms_n, n_pos, n_neg = vocab.agg(F.count(F.lit(1)), F.max("_np"), F.max("_nn")).first()
+    n_pos, n_neg = float(n_pos or 0), float(n_neg or 0)
+    vocab = vocab.select("term", "cp", "cn")
     doc_terms = docs.select(id_col, F.explode(F.array_distinct(terms_col)).alias("term"))
     # Common words sit in most documents; a broadcast vocabulary (when its row
     # count allows) keeps them from piling into a few tasks of a shuffle join.
-    scored = (doc_terms.join(small_side(vocab), "term", "left")
+    scored = (doc_terms.join(small_side(vocab, rows=terms_n), "term", "left")
               .groupBy(id_col)
               .agg(F.sum(F.log((F.coalesce("cp", F.lit(0)) + 1) / F.lit(n_pos))).alias("_sp"),
                    F.sum(F.log((F.coalesce("cn", F.lit(0)) + 1) / F.lit(n_neg))).alias("_sn")))
