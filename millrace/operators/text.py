@@ -132,19 +132,27 @@ def detect_language(df: DataFrame, id_col: str, text_col: str,
     """Most likely language per document by profile-word votes; 'und' without evidence.
 
     Lower-cased word tokens are joined to the (small, broadcast) profile
-    table and counted per document and language; the language with most
-    votes wins, ties going to the alphabetically first.
+    table, and one aggregate per document, over the matches and one
+    vote-less row per document, counts the votes of every language.  The language with most votes wins, ties
+    going to the alphabetically first; ``evidence`` is its vote count.
     """
+    languages = sorted(profiles)
     profile = _profile_table(df.sparkSession, profiles)
-    words = df.where(F.col(text_col).isNotNull()).select(
-        id_col, F.explode(TX.word_tokens(F.lower(F.col(text_col)))).alias("word"))
-    votes = (words.join(F.broadcast(profile), "word")
-             .groupBy(id_col, "language").agg(F.count(F.lit(1)).alias("votes")))
-    rank = Window.partitionBy(id_col).orderBy(F.col("votes").desc(), F.col("language").asc())
-    best = votes.withColumn("_k", F.row_number().over(rank)).where(F.col("_k") == 1).drop("_k")
-    return (df.select(id_col).join(best, id_col, "left")
-            .select(id_col, F.coalesce("language", F.lit("und")).alias("language"),
-                    F.coalesce("votes", F.lit(0)).cast("bigint").alias("evidence")))
+    n_profile = sum(len(words) for words in profiles.values())
+    words = df.select(id_col, F.explode(TX.word_tokens(F.lower(F.col(text_col)))).alias("word"))
+    hits = words.join(small_side(profile, rows=n_profile), "word").select(id_col, "language")
+    # One vote-less row per document keeps documents without evidence.
+    every = df.select(id_col, F.lit(None).cast("string").alias("language"))
+    votes = (hits.unionByName(every)
+             .groupBy(id_col)
+             .agg(*[F.count(F.when(F.col("language") == lang, 1)).alias(f"_votes_{i}")
+                    for i, lang in enumerate(languages)]))
+    # Most votes first, then the earliest language name.
+    best = F.greatest(*[F.struct(F.col(f"_votes_{i}").alias("votes"), F.lit(-i).alias("rank"),
+                                 F.lit(lang).alias("language"))
+                        for i, lang in enumerate(languages)])
+    return votes.select(id_col, F.when(best["votes"] > 0, best["language"]).otherwise(F.lit("und")).alias("language"),
+                        best["votes"].cast("bigint").alias("evidence"))
 
 
 def sentiment_by_language(df: DataFrame, id_col: str, text_col: str, lang_col: str,
