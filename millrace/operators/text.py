@@ -168,12 +168,17 @@ def sentiment_by_language(df: DataFrame, id_col: str, text_col: str, lang_col: s
                                 "word string, polarity double, subjectivity double")
     english = df.where((F.col(lang_col) == language) & F.col(text_col).isNotNull())
     words = english.select(id_col, F.explode(TX.word_tokens(F.lower(F.col(text_col)))).alias("word"))
-    scores = (words.join(F.broadcast(lex), "word")
-              .groupBy(id_col).agg(F.avg("polarity").alias("polarity"), F.avg("subjectivity").alias("subjectivity"),
-                                   F.count(F.lit(1)).alias("matched")))
-    is_en = F.coalesce(F.col(lang_col) == language, F.lit(False))
-    return (df.select(id_col, lang_col).join(scores, id_col, "left")
-            .select(id_col, F.col(lang_col).alias("language"), (~is_en).alias("needs_translation"),
-                    F.when(is_en, F.coalesce("polarity", F.lit(0.0))).alias("polarity"),
-                    F.when(is_en, F.coalesce("subjectivity", F.lit(0.0))).alias("subjectivity"),
-                    F.when(is_en, F.coalesce("matched", F.lit(0))).cast("bigint").alias("matched")))
+    hits = (words.join(small_side(lex, rows=len(lexicon)), "word")
+            .select(id_col, F.lit(None).cast("string").alias("_lang"), "polarity", "subjectivity"))
+    # One score-less row per document carries its language, so one aggregate
+    # per document keeps every document without a join back.
+    every = df.select(id_col, F.col(lang_col).cast("string").alias("_lang"),
+                      F.lit(None).cast("double").alias("polarity"), F.lit(None).cast("double").alias("subjectivity"))
+    scores = (hits.unionByName(every).groupBy(id_col)
+              .agg(F.max("_lang").alias("_lang"), F.avg("polarity").alias("polarity"),
+                   F.avg("subjectivity").alias("subjectivity"), F.count("polarity").alias("matched")))
+    is_en = F.coalesce(F.col("_lang") == language, F.lit(False))
+    return scores.select(id_col, F.col("_lang").alias("language"), (~is_en).alias("needs_translation"),
+                         F.when(is_en, F.coalesce("polarity", F.lit(0.0))).alias("polarity"),
+                         F.when(is_en, F.coalesce("subjectivity", F.lit(0.0))).alias("subjectivity"),
+                         F.when(is_en, F.col("matched")).cast("bigint").alias("matched"))
