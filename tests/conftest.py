@@ -10,7 +10,6 @@ import pytest
 from millrace.session import build_session
 
 
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -32,6 +31,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dirs() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd."""
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -34,8 +34,8 @@ def _brute_payloads(path: str, batch_size: int) -> dict[int, tuple[int, dict]]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_encode_payload_matches_a_brute_force_build(spark, folder):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+def test_encode_payload_matches_a_brute_force_build(spark, data_dirs, folder):
+    data_dir = os.path.join(data_dirs, folder)
     got = {r["batch"]: (r["rows"], json.loads(r["body"]))
            for r in scoring_calls.encode_payload(spark, data_dir).collect()}
     expected = _brute_payloads(os.path.join(data_dir, "buyer_profiles.parquet"), 100)
