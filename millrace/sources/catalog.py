@@ -110,3 +110,26 @@ def jdbc_table_names(spark: SparkSession, url: str, schema: str, properties: dic
              f"AND table_type = 'BASE TABLE') t")
     rows = spark.read.jdbc(url, query, properties=dict(properties or {})).collect()
     return [r[0] for r in rows]
+
+
+def import_jdbc_schema(spark: SparkSession, url: str, schema: str, database: str,
+                       properties: dict | None = None, location: str | None = None,
+                       split_by: Mapping[str, tuple[str, int, int, int]] | None = None) -> DataFrame:
+    """Import every base table of a relational schema into snappy Parquet catalog tables.
+
+    Tables are listed from the source's information schema, read over JDBC
+    (a table named in ``split_by`` as ``(column, lower, upper, partitions)``
+    is read by that many parallel range queries) and written as
+    ``database.<table>``; the manifest counts the written rows and columns.
+    """
+    names = jdbc_table_names(spark, url, schema, properties)
+    sources: dict[str, DataFrame] = {}
+    for name in names:
+        qualified = f"{schema}.{name}"
+        if split_by and name in split_by:
+            column, lower, upper, parts = split_by[name]
+            sources.update({name: df for df in jdbc_sources(spark, url, [qualified], properties, column, lower,
+                                                               upper, parts).values()})
+        else:
+            sources.update({name: df for df in jdbc_sources(spark, url, [qualified], properties).values()})
+    return import_tables(spark, sources, database, location)
