@@ -128,8 +128,8 @@ def import_jdbc_schema(spark: SparkSession, url: str, schema: str, database: str
         qualified = f"{schema}.{name}"
         if split_by and name in split_by:
             column, lower, upper, parts = split_by[name]
-            sources.update({name: df for df in jdbc_sources(spark, url, [qualified], properties, column, lower,
-                                                               upper, parts).values()})
+            read = jdbc_sources(spark, url, [qualified], properties, column, lower, upper, parts)
         else:
-            sources.update({name: df for df in jdbc_sources(spark, url, [qualified], properties).values()})
+            read = jdbc_sources(spark, url, [qualified], properties)
+        sources[name] = read[qualified]
     return import_tables(spark, sources, database, location)
