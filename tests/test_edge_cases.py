@@ -223,3 +223,63 @@ def test_split_is_stable_and_near_fraction(spark):
     assert a.exceptAll(b).count() == 0
     other = df.select("review_id", FE.split_side("review_id", seed=1).alias("s"))
     assert a.exceptAll(other).count() > 0
+
+
+def _brute_asof(rows, series):
+    latest, out = {}, []
+    for rid, _dev, s, ts, v, flag in sorted(rows, key=lambda r: (r[3], r[0])):
+        if s not in series:
+            continue
+        latest[s] = (v, bool(flag))
+        if len(latest) == len(series):
+            out.append((rid, ts, [latest[x][0] for x in series], any(latest[x][1] for x in series)))
+    return out
+
+
+def _brute_ridge(window, alpha):
+    n = len(window)
+    x1 = [w[0] for w in window]
+    x2 = [w[1] for w in window]
+    y = [w[2] for w in window]
+    m1, m2, my = sum(x1) / n, sum(x2) / n, sum(y) / n
+    s1 = math.sqrt(sum((a - m1) ** 2 for a in x1) / n) or 1.0
+    s2 = math.sqrt(sum((b - m2) ** 2 for b in x2) / n) or 1.0
+    z1 = [(a - m1) / s1 for a in x1]
+    z2 = [(b - m2) / s2 for b in x2]
+    a = sum(p * p for p in z1) + alpha
+    d = sum(q * q for q in z2) + alpha
+    b = sum(p * q for p, q in zip(z1, z2))
+    u = sum(p * (t - my) for p, t in zip(z1, y))
+    v = sum(q * (t - my) for q, t in zip(z2, y))
+    det = a * d - b * b
+    b1, b2 = (d * u - b * v) / det, (a * v - b * u) / det
+    return lambda f, p: my + b1 * (f - m1) / s1 + b2 * (p - m2) / s2
+
+
+def test_adaptive_ridge_carries_its_model_across_a_long_gap(spark):
+    # Three vectors, a 30-day silence (longer than the 7-day window and its
+    # time bucket), then more readings; one flagged reading and equal times.
+    rows, rid = [], 0
+    plan = [(0, 0.0, 1.5, 2.0, 10.25, None), (0, 3600, 2.5, 2.5, 12.5, None), (0, 7200, 3.0, 1.0, 11.75, None),
+            (0, 7200, 3.5, 1.5, 13.0, True), (30, 0, 4.0, 2.0, 15.5, None), (30, 60, 4.5, 3.0, 17.25, None),
+            (31, 0, 5.0, 2.5, 16.0, None)]
+    for days, secs, flow, pressure, power, flag in plan:
+        for s, v in (("flow", flow), ("pressure", pressure), ("power", power)):
+            rid += 1
+            rows.append((rid, "d", s, at(secs, days), v, flag if s == "flow" else None))
+    got = {r["reading_id"]: r["prediction"] for r in R.ridge_adaptive(readings(spark, rows)).collect()}
+
+    vectors = _brute_asof(rows, ["flow", "pressure", "power"])
+    window_us = 7 * DAY_US
+    expected, model = {}, None
+    for i, (rid_i, ts_i, (f, p, y), flagged) in enumerate(vectors):
+        expected[rid_i] = model(f, p) if model else None
+        if not flagged:
+            lo = ts_i - dt.timedelta(microseconds=window_us)
+            window = [vals for _r, ts_j, vals, fl in vectors[:i + 1] if not fl and ts_j >= lo]
+            model = _brute_ridge(window, 1.0)
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        assert (got[k] is None and e is None) or got[k] == pytest.approx(e, rel=1e-9, abs=1e-9), k
+    # Vectors after the gap are predicted with the last model fitted before it.
+    assert all(got[k] is not None for k, _ts, _v, _f in vectors[1:])
