@@ -283,3 +283,21 @@ def test_adaptive_ridge_carries_its_model_across_a_long_gap(spark):
         assert (got[k] is None and e is None) or got[k] == pytest.approx(e, rel=1e-9, abs=1e-9), k
     # Vectors after the gap are predicted with the last model fitted before it.
     assert all(got[k] is not None for k, _ts, _v, _f in vectors[1:])
+
+
+def test_one_hot_wide_keeps_every_category_and_zero_for_missing(spark):
+    df = spark.createDataFrame([(1, "Rent"), (2, "Own Home"), (3, None)], "id int, homeownership string")
+    vocab = FE.vocabulary_dict(FE.fit_vocabulary(df, ["homeownership"]))
+    assert sorted(vocab["homeownership"]) == ["Own Home", "Rent"]
+    out = FE.one_hot_wide(df, ["homeownership"], vocab).orderBy("id").collect()
+    assert [(r["homeownership_Own Home"], r["homeownership_Rent"]) for r in out] == [(0, 1), (1, 0), (0, 0)]
+
+
+def test_logistic_score_from_a_coefficient_table(spark):
+    from millrace.operators.scoring import logistic_score
+
+    df = spark.createDataFrame([(0.0, 0.0), (1.0, 2.0), (None, 1.0)], "a double, b double")
+    got = [r[0] for r in df.select(logistic_score(df, {"a": 2.0, "b": -0.5}, 0.25)).collect()]
+    assert got[0] == pytest.approx(1 / (1 + math.exp(-0.25)))
+    assert got[1] == pytest.approx(1 / (1 + math.exp(-(0.25 + 2.0 - 1.0))))
+    assert got[2] is None

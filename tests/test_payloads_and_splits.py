@@ -89,3 +89,13 @@ def test_split_share_is_close_to_the_fraction(spark):
     ids = spark.range(1, 50_001).select(F.col("id").alias("review_id"))
     share = ids.select(F.avg((FE.split_side("review_id", 0.2, 0) == "test").cast("double"))).first()[0]
     assert abs(share - 0.2) < 0.01
+
+
+def test_row_payload_lists_cells_as_text_in_rank_order(spark):
+    df = spark.createDataFrame([(2, "b", 1.5), (1, "a", None), (3, "c", 2.0)], "id bigint, s string, x double")
+    ranked = SC.ranks(df, "id", bucket_width=2)
+    (row,) = SC.encode_row_payload(ranked, ["id", "s", "x"], "rank", 10).collect()
+    body = json.loads(row["body"])["Inputs"]["input1"]
+    assert row["rows"] == 3
+    assert body["ColumnNames"] == ["id", "s", "x"]
+    assert body["Values"] == [["1", "a", None], ["2", "b", "1.5"], ["3", "c", "2.0"]]
