@@ -312,7 +312,12 @@ def upsert_observations(spark: SparkSession, incoming: DataFrame, table_path: st
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         merged_input = new
-    merged = latest_per_key(merged_input).withColumn("day", F.to_date("ts")).checkpoint()
+    # Range partitioning on (day, key) gives each task a contiguous run of days,
+    # so a task writes into one or two day folders (a large day is split by the
+    # sampled bounds) instead of every task writing a small file into every day.
+    # The checkpoint fixes the merged rows before the days they came from are overwritten.
+    merged = (latest_per_key(merged_input).withColumn("day", F.to_date("ts"))
+              .repartitionByRange("day", "device", "series", "ts").checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
     return spark.read.parquet(table_path).select(*OBSERVATION_COLUMNS)
