@@ -301,3 +301,55 @@ def test_logistic_score_from_a_coefficient_table(spark):
     assert got[0] == pytest.approx(1 / (1 + math.exp(-0.25)))
     assert got[1] == pytest.approx(1 / (1 + math.exp(-(0.25 + 2.0 - 1.0))))
     assert got[2] is None
+
+
+def test_gaussian_adaptive_carries_sigma_across_a_long_gap(spark):
+    # Made-up temperatures: deviations at day 0, a flagged reading, 20 silent days, more readings.
+    plan = [(0, 0, 10.0, 11.0, None), (0, 60, 10.0, 13.0, None), (0, 120, 10.0, 9.0, True),
+            (20, 0, 12.0, 12.5, None), (20, 60, 12.0, 14.0, None), (29, 0, 12.0, 10.0, None)]
+    rows, rid = [], 0
+    for days, secs, inlet, outlet, flag in plan:
+        for s, v, f in (("i", inlet, None), ("o", outlet, flag)):
+            rid += 1
+            rows.append((rid, "d", s, at(secs, days), v, f))
+    got = {r["reading_id"]: r["sigma_used"] for r in A.gaussian_adaptive(readings(spark, rows), "o", "i").collect()}
+
+    vectors = _brute_asof(rows, ["o", "i"])
+    expected, sigma = {}, 0.0
+    for k, (rid_k, ts_k, (o, i), flagged) in enumerate(vectors):
+        expected[rid_k] = sigma
+        if not flagged:
+            lo = ts_k - dt.timedelta(days=7)
+            devs = [v[0] - v[1] for _r, ts_j, v, fl in vectors[:k + 1] if not fl and ts_j >= lo]
+            sigma = math.sqrt(sum(d * d for d in devs) / len(devs))
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        assert got[k] == pytest.approx(e, rel=1e-12, abs=1e-12), k
+
+
+def test_interpolation_reaches_across_empty_day_buckets(spark):
+    # Made-up series: 'a' is silent for ten days while 'b' reports in between.
+    rows = [(1, "d", "a", at(days=0), 0.0, None), (2, "d", "b", at(days=1), 1.0, None),
+            (3, "d", "b", at(days=4), 4.0, None), (4, "d", "a", at(days=10), 20.0, None),
+            (5, "d", "b", at(days=12), 6.0, None), (6, "d", "a", at(days=12), 30.0, None)]
+    got = sorted((r["ts"], r["a"], r["b"]) for r in S.align_interpolate(readings(spark, rows), ["a", "b"]).collect())
+
+    def interp(points, t):
+        exact = [v for ts, v in points if ts == t]
+        if exact:
+            return sum(exact) / len(exact)
+        before = [(ts, v) for ts, v in points if ts < t]
+        after = [(ts, v) for ts, v in points if ts > t]
+        if not before or not after:
+            return None
+        (t0, v0), (t1, v1) = max(before), min(after)
+        return v0 + (v1 - v0) * (t - t0).total_seconds() / (t1 - t0).total_seconds()
+
+    a = [(r[3], r[4]) for r in rows if r[2] == "a"]
+    b = [(r[3], r[4]) for r in rows if r[2] == "b"]
+    axis = sorted({r[3] for r in rows})
+    expected = [(t, interp(a, t), interp(b, t)) for t in axis]
+    expected = [e for e in expected if e[1] is not None and e[2] is not None]
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[0] == e[0] and g[1] == pytest.approx(e[1], rel=1e-12) and g[2] == pytest.approx(e[2], rel=1e-12)
