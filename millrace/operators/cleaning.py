@@ -54,11 +54,11 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
 
 def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True,
                    accuracy: int = 10000) -> dict[str, float | None]:
-    """Exact interpolated medians (or approximate ones) of columns in one aggregate."""
+    """Exact interpolated medians (bounded per task, see ``exact_quantiles``) or approximate ones."""
     if exact:
-        aggs = [F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in cols]
-    else:
-        aggs = [F.percentile_approx(F.col(c), F.lit(0.5), F.lit(accuracy)).alias(c) for c in cols]
+        from millrace.operators.quantiles import exact_quantiles_of
+        return {c: (q[0] if q is not None else None) for c, q in exact_quantiles_of(df, cols, [0.5]).items()}
+    aggs = [F.percentile_approx(F.col(c), F.lit(0.5), F.lit(accuracy)).alias(c) for c in cols]
     row = df.agg(*aggs).first()
     return {c: row[c] for c in cols}
 

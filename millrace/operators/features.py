@@ -49,10 +49,12 @@ def vocabulary_dict(vocab: DataFrame) -> dict[str, list[str]]:
 
 
 def fit_quantile_cuts(df: DataFrame, col: str, probs: Sequence[float], exact: bool = True) -> list[float] | None:
-    """Interpolated percentile cuts of a column, ignoring nulls (a single small aggregate)."""
+    """Interpolated percentile cuts of a column, ignoring nulls (exact, or approximate on request)."""
+    if exact:
+        from millrace.operators.quantiles import exact_quantiles
+        return exact_quantiles(df, col, probs)
     arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = F.percentile(F.col(col), arr) if exact else F.percentile_approx(F.col(col), arr, F.lit(10000))
-    row = df.agg(agg.alias("cuts")).first()
+    row = df.agg(F.percentile_approx(F.col(col), arr, F.lit(10000)).alias("cuts")).first()
     return list(row["cuts"]) if row["cuts"] is not None else None
 
 

@@ -15,15 +15,23 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bo
     """Per column: count, mean, sample std (null under 2 values), min, quartiles, max.
 
     All columns are summarised by a single aggregate; quartiles are exact
-    interpolated percentiles, or approximate ones (rank error at most
-    ``1/accuracy`` of the count) for very large tables.
+    interpolated percentiles (found in bounded steps by ``exact_quantiles``),
+    or approximate ones (rank error at most ``1/accuracy`` of the count).
     """
     cols = list(cols) if cols is not None else select_by_type(df, "numeric").columns
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    if exact:
+        from millrace.operators.quantiles import exact_quantiles_of
+        # Exact quartiles without one task holding every distinct value; three literals per column.
+        found = exact_quantiles_of(df, cols, [0.25, 0.5, 0.75])
     parts = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, F.lit(accuracy))
+        if exact:
+            q = (F.array(*[F.lit(float(v)) for v in found[c]]) if found[c] is not None
+                 else F.lit(None).cast("array<double>"))
+        else:
+            q = F.percentile_approx(x, probs, F.lit(accuracy))
         parts.append(F.struct(F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
                               F.stddev_samp(x).alias("std"), F.min(x).alias("min"), q.alias("_q"),
                               F.max(x).alias("max")))
