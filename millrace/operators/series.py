@@ -15,7 +15,7 @@ from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import SERIES_LIMITS
 from millrace.operators.joins import small_side
 from millrace.operators.windows import (
-    DAY_US, carry_backward, carry_forward, exact_variance, numbered, scaled, scaled_square,
+    DAY_US, carry, carry_forward, exact_variance, numbered, scaled, scaled_square,
     trailing_sums, unscale, with_time_bucket,
 )
 
@@ -283,8 +283,7 @@ def align_interpolate(readings: DataFrame, series: Sequence[str], entity: Sequen
         cols += [F.last(pt, ignorenulls=True).over(upto).alias(f"_p_{s}"),
                  F.first(pt, ignorenulls=True).over(onward).alias(f"_n_{s}")]
     x = x.select("*", *cols)
-    x = carry_forward(x, list(entity), "_bucket", ["_tsu"], prev_items)
-    x = carry_backward(x, list(entity), "_bucket", ["_tsu"], next_items)
+    x = carry(x, list(entity), "_bucket", ["_tsu"], forward=prev_items, backward=next_items)
     out = []
     ok = F.lit(True)
     for s in series:

@@ -9,10 +9,10 @@ The helpers here split every key further by a time bucket:
   bucket holds everything its rows' frames can reach.  The frame sum is the
   difference of two growing (unbounded-preceding) frames, which Spark
   evaluates in one pass instead of re-aggregating a sliding frame per row.
-* ``carry_forward`` / ``carry_backward`` finish "latest so far" or
-  "next from here" values that were computed inside buckets, by carrying the
-  last (first) value of earlier (later) buckets through a small per-bucket
-  table.
+* ``carry`` (``carry_forward`` / ``carry_backward``) finishes "latest so
+  far" or "next from here" values that were computed inside buckets, by
+  carrying the last (first) value of earlier (later) buckets through a small
+  per-bucket table.
 
 Sums use exact decimal arithmetic (values scaled to integers) so that
 differences of running sums do not lose precision.
@@ -110,51 +110,49 @@ def with_time_bucket(df: DataFrame, bucket_us: int, ts_col: str = "ts",
     return df.withColumn(name, F.floor(F.unix_micros(F.col(ts_col).cast("timestamp")) / F.lit(bucket_us)))
 
 
-def carry_forward(df: DataFrame, entity: Sequence[str], bucket: str,
-                  order: Sequence[str], items: Sequence[str], fill: bool = True) -> DataFrame:
-    """Fill each null running item with the last value of earlier buckets.
+def carry(df: DataFrame, entity: Sequence[str], bucket: str, order: Sequence[str],
+          forward: Sequence[str] = (), backward: Sequence[str] = (), fill: bool = True) -> DataFrame:
+    """Complete running items computed inside buckets from the neighbouring buckets.
 
-    ``items`` were computed as ``last(..., ignorenulls)`` within
-    ``(entity, bucket)`` in ``order``.  The last row of each bucket carries its
-    final values; a small per-bucket table passes them forward.  With
-    ``fill=False`` the carried values are added as ``_cf_<item>`` instead.
-    ``df`` feeds both the summary and the join, so it is materialized once.
+    ``forward`` items were computed as ``last(..., ignorenulls)`` within
+    ``(entity, bucket)`` in ``order``; a null one takes the last value of the
+    earlier buckets.  ``backward`` items (``first(...)`` over the rest of the
+    bucket) take the first value of the later buckets.  One small per-bucket
+    table carries both; ``df`` feeds that summary and the join, so it is
+    materialized once.  With ``fill=False`` the carried values are added as
+    ``_cf_<item>`` / ``_cb_<item>`` instead.
     """
     df = materialize(df)
     order_key = F.struct(*[F.col(c) for c in order])
-    last_of_bucket = (df.groupBy(*entity, bucket)
-                      .agg(*[F.max_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cf_{i}")
-                             for i in items]))
-    prev = (Window.partitionBy(*entity).orderBy(bucket)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    carried = last_of_bucket.select(
+    summary = df.groupBy(*entity, bucket).agg(
+        *[F.max_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cf_{i}") for i in forward],
+        *[F.min_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cb_{i}") for i in backward])
+    before = Window.partitionBy(*entity).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*entity).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
+    carried = summary.select(
         *entity, bucket,
-        *[F.last(F.col(f"_cf_{i}"), ignorenulls=True).over(prev).alias(f"_cf_{i}") for i in items])
+        *[F.last(F.col(f"_cf_{i}"), ignorenulls=True).over(before).alias(f"_cf_{i}") for i in forward],
+        *[F.first(F.col(f"_cb_{i}"), ignorenulls=True).over(after).alias(f"_cb_{i}") for i in backward])
     out = df.join(carried, [*entity, bucket], "left")
     if not fill:
         return out
-    for i in items:
+    for i in forward:
         out = out.withColumn(i, F.coalesce(F.col(i), F.col(f"_cf_{i}")))
-    return out.drop(*[f"_cf_{i}" for i in items])
+    for i in backward:
+        out = out.withColumn(i, F.coalesce(F.col(i), F.col(f"_cb_{i}")))
+    return out.drop(*[f"_cf_{i}" for i in forward], *[f"_cb_{i}" for i in backward])
+
+
+def carry_forward(df: DataFrame, entity: Sequence[str], bucket: str,
+                  order: Sequence[str], items: Sequence[str], fill: bool = True) -> DataFrame:
+    """Fill each null running item with the last value of earlier buckets (see ``carry``)."""
+    return carry(df, entity, bucket, order, forward=items, fill=fill)
 
 
 def carry_backward(df: DataFrame, entity: Sequence[str], bucket: str,
                    order: Sequence[str], items: Sequence[str]) -> DataFrame:
-    """Fill each null item with the first value of later buckets (mirror of ``carry_forward``)."""
-    df = materialize(df)
-    order_key = F.struct(*[F.col(c) for c in order])
-    first_of_bucket = (df.groupBy(*entity, bucket)
-                       .agg(*[F.min_by(F.col(i), F.when(F.col(i).isNotNull(), order_key)).alias(f"_cb_{i}")
-                              for i in items]))
-    nxt = (Window.partitionBy(*entity).orderBy(bucket)
-           .rowsBetween(1, Window.unboundedFollowing))
-    carried = first_of_bucket.select(
-        *entity, bucket,
-        *[F.first(F.col(f"_cb_{i}"), ignorenulls=True).over(nxt).alias(f"_cb_{i}") for i in items])
-    out = df.join(carried, [*entity, bucket], "left")
-    for i in items:
-        out = out.withColumn(i, F.coalesce(F.col(i), F.col(f"_cb_{i}")))
-    return out.drop(*[f"_cb_{i}" for i in items])
+    """Fill each null item with the first value of later buckets (see ``carry``)."""
+    return carry(df, entity, bucket, order, backward=items)
 
 
 def numbered(df: DataFrame, entity: Sequence[str], order: Sequence, bucket_us: int,
