@@ -98,9 +98,12 @@ class Texts:
     first: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> Texts:
+    def of(cls, column: pa.Array, table: np.ndarray | None = None) -> Texts:
+        """``table`` replaces each byte first, say capitals by small letters and marks by spaces."""
         data, offsets = utf8(column)
         data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        if table is not None:
+            data = table[data]
         in_word = ~((data == 32) | ((data >= 9) & (data <= 13)))
         begins, closes = in_word.copy(), in_word.copy()
         begins[1:] &= ~in_word[:-1]
