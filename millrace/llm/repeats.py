@@ -279,9 +279,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in spans])
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(kept, pa.binary()),
+                batch.column("doc"), pa.array([len(t) for t in texts], pa.int64()), pa.array(kept, pa.binary()),
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ], names=["id", "n_bytes", "kept", "removed"])
+            ], names=["doc", "n_bytes", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -298,21 +298,22 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ids come before all others.  Among different texts with one id, a hash of
     the text decides which is earlier; a row that repeats whole is the same
     document again and gets the same result.  Other columns are not read.
+    Ids are whole numbers, and
     ``least`` is at least 32.
     """
     if least < 32:
         raise ValueError("least must be 32 or more")
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
-    rows = docs.select(
-        F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.hash(text).alias("version"), text.alias("text"))
+    rows = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(NO_ID)).alias("doc"),
+                       F.hash(text).alias("version"), text.alias("text"))
     keys = ["doc", "version"]
 
     places = rows.select("doc", "version", "text").mapInArrow(_places(least), _PLACES)
     anchor = Window.partitionBy("anchor")
     context = Window.partitionBy("anchor", "context").orderBy("doc", "version", "start")
+    # Dealt by anchor alone, the places serve both windows with one shuffle.
     repeated = materialize(
-        places.withColumn("nth", F.rank().over(context))
+        places.repartition("anchor").withColumn("nth", F.rank().over(context))
         .withColumn("contexts", F.sum((F.col("nth") == 1).cast("int")).over(anchor))
         .where("nth > 1 or contexts > 1 or end >= 0")
         .withColumn("wide", F.col("contexts") > WIDE).drop("contexts", "context"))
@@ -327,7 +328,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.when(F.col("end") >= 0, F.col("start")).otherwise(F.col("start") - (least - ANCHOR)).alias("start"),
         F.when(F.col("end") >= 0, F.col("end")).otherwise(F.col("start") + least).alias("end"))
     cuts = certain.unionByName(found).groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (rows.join(cuts, keys, "left").select("id", "text", "cuts")
-            .mapInArrow(_kept, f"id {id_type}, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")
-            .withColumnRenamed("id", id_column))
+    # Both joins read the same columns, so Spark shuffles the texts once.
+    kept = rows.join(cuts, keys, "left").select("doc", "text", "cuts").mapInArrow(
+        _kept, "doc long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")
+    return kept.select(F.nullif("doc", F.lit(NO_ID)).cast(docs.schema[id_column].dataType).alias(id_column), "n_bytes", "kept", "removed")
