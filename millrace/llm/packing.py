@@ -27,10 +27,36 @@ from millrace.llm.numbering import numbered
 from millrace.session import materialize
 
 #: Words whose ids a task keeps; a full memory is emptied and filled anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _tokenizers: dict[str, tuple] = {}
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_ALPHANUMERIC = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8))
+
+
+def _words(column: pa.Array) -> Texts:
+    """The words of some texts, cut and folded so that fewer are distinct without changing a token.
+
+    A full stop or comma after a plain letter or digit is a word of its own.
+    ASCII letters are folded, as the tokenizer folds them too; names of control
+    tokens are the one thing that it reads as written.
+    """
+    t = Texts.of(column)
+    if b"<|" not in t.data.tobytes():
+        t.data = _LOWER[t.data]
+    last = t.data[t.ends - 1]
+    marked = (t.ends - t.starts > 1) & ((last == 46) | (last == 44))
+    marked[marked] = _ALPHANUMERIC[t.data[t.ends[marked] - 2]]
+    place = np.flatnonzero(marked)
+    ends = t.ends - marked
+    t.starts = np.insert(t.starts, place + 1, t.ends[place] - 1)
+    t.ends = np.insert(ends, place + 1, t.ends[place])
+    t.first = t.first + np.concatenate([[0], np.cumsum(marked)])[t.first]
+    return t
+
+
 def _word_ids(t: Texts, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words in order, and how many each word has.
 
@@ -64,7 +90,7 @@ def _pieces(path: str, limit: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                t = Texts.of(part.column("text"))
+                t = _words(part.column("text"))
                 ids, lengths = _word_ids(t, path)
                 upto = np.concatenate([[0], np.cumsum(lengths)])[t.first]
                 ids = np.insert(ids, upto[1:], end).astype("<u4")

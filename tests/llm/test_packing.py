@@ -26,10 +26,11 @@ def test_pieces_join_to_the_tokenizers_ids(spark, tokenizer):
     rng = random.Random(2)
     # Made-up texts with marks, digits, accents in two forms, odd white space and a control token's name.
     parts = ["It's", "don't", " ", "  ", "\n", "\t", "naïve", "naïve", "ΣΑΣ", "12345", "日本語", "a" * 70, "<|endoftext|>",
-             "!!!", "x.y", " ", " ", "́", "😀", "İ"]
+             "!!!", "x.y", "End.", "so,", "é.", "'s.", "A.,", ".", " ", " ", "́", "😀", "İ"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(150)]
+    texts += [t.replace("<|", "") for t in texts]
     texts += [None, "", " ", "word " * 5000]
-    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(300)
     got = defaultdict(list)
     for r in packing.token_pieces(docs, tokenizer, limit=64).orderBy("doc_id", "piece").collect():
         ids = np.frombuffer(r.ids, "<u4").tolist()
