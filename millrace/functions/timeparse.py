@@ -16,10 +16,11 @@ def parse_timestamps_utc(c: str | Column) -> Column:
     """Timestamp text to an instant; anything else (or null) gives null.
 
     Accepts ``yyyy-MM-ddTHH:mm:ss[.fraction]`` with ``Z`` or ``+HH:MM``/``-HH:MM``,
-    and ``yyyy-MM-dd HH:mm:ss`` with no zone, taken as UTC.
+    and ``yyyy-MM-dd HH:mm:ss`` with no zone, taken as UTC.  Of a longer
+    fraction the microseconds count.
     """
     c = col_of(c)
-    zoned = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    zoned = F.try_to_timestamp(F.regexp_replace(c, r"(\.\d{6})\d+", "$1"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     plain = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return (F.when(c.rlike(_ISO_ZONED), zoned)
             .when(c.rlike(_PLAIN_UTC), plain))

@@ -7,26 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import small_side
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], max_categories: int = 10_000) -> DataFrame:
-    """Distinct non-null values per column as a ``(column, category)`` table.
 
-    The vocabulary is checked against ``max_categories`` so that joining it
-    (broadcast) stays bounded however large the table grows.
-    """
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-null values per column as a ``(column, category)`` table."""
     long = df.unpivot([], list(cols), "column", "category")
-    vocab = long.where(F.col("category").isNotNull()).distinct()
-    n = vocab.count()
-    if n > max_categories:
-        raise ValueError(f"vocabulary of {n} categories exceeds {max_categories}")
-    return vocab
+    return long.where(F.col("category").isNotNull()).distinct()
 
 
 def one_hot_long(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """One row per input row, column and category with a 0/1 indicator; null gives all zeros."""
+    """One row per input row, column and category with a 0/1 indicator; null gives all zeros.
+
+    The vocabulary is broadcast only within the row bound of ``small_side``.
+    """
     long = df.select(*id_cols, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         list(id_cols), list(cols), "column", "value")
-    return (long.join(F.broadcast(vocabulary), "column")
+    return (long.join(small_side(vocabulary), "column")
             .select(*id_cols, "column", "category",
                     F.coalesce((F.col("value") == F.col("category")).cast("int"), F.lit(0)).alias("indicator")))
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.cleaning import nan_to_null
@@ -18,6 +19,7 @@ from millrace.operators.windows import (
     DAY_US, carry, carry_forward, exact_variance, numbered, scaled, scaled_square,
     trailing_sums, unscale, with_time_bucket,
 )
+from millrace.session import materialize
 
 ORDER = ["ts", "reading_id"]
 
@@ -134,6 +136,39 @@ def backfill(readings: DataFrame, operator, start, end, lookback_us: int,
     return operator(widened).where((F.col(ts_col) >= start_ts) & (F.col(ts_col) <= end_ts))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def replace_range(rows: DataFrame, target: str, start: Column, end: Column, ts_col: str = "ts") -> None:
+    """Replace the rows of ``[start, end]`` in a Parquet table partitioned by UTC ``day``.
+
+    ``rows`` are all rows of that range.  Only the days that the range touches
+    are read and rewritten, with their rows outside the range kept.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("day", F.to_date(ts_col))
+    emptied: list = []
+    if table_exists(spark, target):
+        touched = spark.read.parquet(target).where(F.col("day").between(F.to_date(start), F.to_date(end)))
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        outside = touched.where((F.col(ts_col) < start) | (F.col(ts_col) > end))
+        # Stored first, because the files it comes from are about to be replaced.
+        rows = materialize(rows.unionByName(outside.select(rows.columns)))
+        filled = {r["day"] for r in rows.select("day").distinct().collect()}
+        emptied = [d for d in days if d not in filled]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
+    for day in emptied:
+        rows.drop("day").where("false").write.mode("overwrite").parquet(f"{target}/day={day}")
+
+
 def recent_window(readings: DataFrame, days: float = 7.0,
                   keys: Sequence[str] = ("device", "series")) -> DataFrame:
     """Readings with ts >= (latest ts of their key) - days; the anchor is event time."""
@@ -151,12 +186,10 @@ def drop_anomalies(readings: DataFrame, flag: str = "is_abnormal") -> DataFrame:
 
 def population_moments(readings: DataFrame, keys: Sequence[str] = ("device", "series"),
                        value: str = "value") -> DataFrame:
-    """n, population variance and standard deviation per key (exact sums)."""
-    v = F.col(value)
-    agg = readings.groupBy(*keys).agg(F.count(v).alias("n"), F.sum(scaled(v)).alias("_s1"),
-                                      F.sum(scaled_square(v)).alias("_s2"))
-    var = exact_variance(F.col("n"), F.col("_s1"), F.col("_s2"))
-    return agg.where(F.col("n") > 0).select(*keys, "n", var.alias("var_pop"), F.sqrt(var).alias("std_pop"))
+    """n, population variance and standard deviation per key."""
+    agg = readings.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.var_pop(value).alias("var_pop"), F.stddev_pop(value).alias("std_pop"))
+    return agg.where(F.col("n") > 0)
 
 
 def alternating_threshold(readings: DataFrame, minimum: float, maximum: float,

@@ -85,7 +85,8 @@ def naive_bayes_classify(docs: DataFrame, model: DataFrame, id_col: str, terms_c
         F.max(for_class(positive, "class_tokens") + for_class(positive, "class_vocab")).alias("_np"),
         F.max(for_class(negative, "class_tokens") + for_class(negative, "class_vocab")).alias("_nn")))
     terms_n, n_pos, n_neg = vocab.agg(F.count(F.lit(1)), F.max("_np"), F.max("_nn")).first()
-    n_pos, n_neg = float(n_pos or 0), float(n_neg or 0)
+    # A class without training documents has no terms; its scores stay finite.
+    n_pos, n_neg = float(n_pos or 1), float(n_neg or 1)
     vocab = vocab.select("term", "cp", "cn")
     doc_terms = docs.select(id_col, F.explode(F.array_distinct(terms_col)).alias("term"))
     # Common words sit in most documents; a broadcast vocabulary (when its row

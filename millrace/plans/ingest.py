@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.timeparse import parse_timestamps_utc
 from millrace.operators import series as S
+from millrace.operators.joins import small_side
 from millrace.session import work_dir
 from millrace.sources.tables import load_table
 
 PIVOT_KEYS = ["boiler_temp", "boiler_pressure", "feed_flow", "tank_level"]
-MAX_MAPPINGS = 100_000
 
 # DuckDB: the same timestamp rules as parse_timestamps_utc.
 PARSED_TS_SQL = r"""CASE
@@ -59,10 +59,7 @@ def synthesize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_mappings(records: DataFrame, mappings: DataFrame) -> None:
-    """Fail unless every mapped raw key occurs in the records, and the mapping table is small."""
-    n = mappings.count()
-    if n > MAX_MAPPINGS:
-        raise ValueError(f"{n} mappings exceed the broadcast bound of {MAX_MAPPINGS}")
+    """Fail unless every mapped raw key occurs in the records."""
     bad_time = mappings.where(F.col("timestamp_var").isNotNull() & (F.col("timestamp_var") != "timestamp"))
     names = [r[0] for r in bad_time.select("timestamp_var").distinct().collect()]
     if names:
@@ -84,13 +81,13 @@ def map_records(records: DataFrame, mappings: DataFrame) -> tuple[DataFrame, Dat
     """
     parsed = records.withColumn("ts", parse_timestamps_utc("timestamp"))
     keys = mappings.select(F.col("data_var").alias("key")).distinct().withColumn("_mapped", F.lit(True))
-    flagged = parsed.join(F.broadcast(keys), "key", "left")
+    flagged = parsed.join(small_side(keys), "key", "left")
     reason = (F.when(F.col("ts").isNull(), F.lit("unparseable_time"))
               .when(F.col("_mapped").isNull(), F.lit("unmapped_key")))
     quarantine = (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
                   .select("source_file", "line_no", "timestamp", "key", "value", "reason"))
     good = flagged.where(F.col("ts").isNotNull() & F.col("_mapped").isNotNull() & F.col("value").isNotNull())
-    obs = (good.join(F.broadcast(mappings.select("obs_uri", "data_var")), F.col("key") == F.col("data_var"))
+    obs = (good.join(small_side(mappings.select("obs_uri", "data_var")), F.col("key") == F.col("data_var"))
            .groupBy("obs_uri", "ts").agg(F.avg("value").alias("value")))
     return obs, quarantine
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import KNOWN_SERIES, SERIES_LIMITS
 from millrace.operators import series as S
-from millrace.operators.windows import DAY_US, HOUR_US, exact_variance, scaled, scaled_square, unscale
+from millrace.operators.windows import DAY_US, HOUR_US
 from millrace.session import work_dir
 from millrace.sources.tables import load_table
 
@@ -114,8 +114,9 @@ WHERE ts >= TIMESTAMPTZ '2025-02-10 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-02-
 def rolling_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recompute one-day rolling statistics for a past range and replace only that range.
 
-    The target is a Parquet table partitioned by UTC day; the recomputed days
-    are written with dynamic partition overwrite, so other days stay as they are.
+    The target is a Parquet table partitioned by UTC day.  The days that the
+    range touches are rewritten with their rows outside the range as they
+    were; a day left without rows is emptied, and other days are not read.
     """
     target = target or f"{work_dir(spark, 'rolling_backfill')}/rolling_stats"
 
@@ -123,9 +124,8 @@ def rolling_backfill(spark: SparkSession, data_dir: str, target: str | None = No
         return S.rolling_stats(df, DAY_US, 2.5, 150.0)
 
     rows = S.backfill(readings(spark, data_dir), op, BACKFILL_START, BACKFILL_END, DAY_US)
-    (rows.withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
     start, end = F.to_timestamp(F.lit(BACKFILL_START)), F.to_timestamp(F.lit(BACKFILL_END))
+    S.replace_range(rows, target, start, end)
     return (spark.read.parquet(target).where((F.col("ts") >= start) & (F.col("ts") <= end))
             .select("reading_id", "device", "series", "ts", "value", "n", "mean", "std", "is_abnormal"))
 
@@ -170,12 +170,12 @@ def device_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = S.limit_columns(F.col("series"), SERIES_LIMITS)
     breach = (F.col("value") > hi) | (F.col("value") < lo)
     agg = x.groupBy("device", "series", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(scaled(F.col("value"))).alias("_s1"),
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"),
         F.count(F.when(breach, 1)).alias("breaches"),
         F.count(F.when(F.col("is_abnormal"), 1)).alias("flagged"),
         F.count(F.when(F.col("is_abnormal").isNull(), 1)).alias("unknown"))
-    return agg.select("device", "series", "day", "n", (unscale(F.col("_s1")) / F.col("n")).alias("mean"),
+    return agg.select("device", "series", "day", "n", "mean",
                       "min", "max", "breaches", "flagged", "unknown")
 
 

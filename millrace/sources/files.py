@@ -60,10 +60,17 @@ def tsv_to_csv(spark: SparkSession, src: str, dst: str, schema: T.StructType | s
 
     The conversion runs in parallel over the input files; ``mode('ignore')``
     leaves an existing target untouched.  Returns the target's rows.
+
+    A quoted field can't tell null from empty text, so null text is written as
+    ``\\N``, and text that reads so gets one more backslash.
     """
     rows = csv_scan(spark, src, schema=schema, header=False, sep="\t")
-    csv_sink(rows, dst, mode="ignore", quote_all=True)
-    return csv_scan(spark, dst, schema=schema)
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    mark, marks = F.lit("\\N"), r"^\\+N$"
+    csv_sink(rows.withColumns({c: F.when(F.col(c).isNull(), mark).when(
+        F.col(c).rlike(marks), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts}), dst, mode="ignore", quote_all=True)
+    return csv_scan(spark, dst, schema=schema).withColumns({c: F.when(F.col(c) == mark, F.lit(None)).when(
+        F.col(c).rlike(marks), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)) for c in texts})
 
 
 def json_readings_scan(spark: SparkSession, path: str, multi_line: bool = False,

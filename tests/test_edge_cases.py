@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binning import bin_edges, bin_labelled, bin_ranges
 from millrace.functions.cleaning import coerce_numeric, rescale_where
+from millrace.functions.timeparse import parse_timestamps_utc
 from millrace.operators import anomaly as A
 from millrace.operators import cleaning as CL
 from millrace.operators import features as FE
@@ -17,6 +18,7 @@ from millrace.operators import regression as R
 from millrace.operators import series as S
 from millrace.operators import text as T
 from millrace.operators.windows import DAY_US
+from millrace.sources import files
 
 READING = "reading_id bigint, device string, series string, ts timestamp, value double, is_abnormal boolean"
 T0 = dt.datetime(2025, 1, 1)
@@ -353,3 +355,51 @@ def test_interpolation_reaches_across_empty_day_buckets(spark):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[0] == e[0] and g[1] == pytest.approx(e[1], rel=1e-12) and g[2] == pytest.approx(e[2], rel=1e-12)
+
+
+def test_moments_of_tiny_and_many_large_readings(spark):
+    tiny = readings(spark, [(1, "d", "s", at(0), 4e-7, None), (2, "d", "s", at(1), 2e-7, None)])
+    assert S.population_moments(tiny).first().std_pop == pytest.approx(1e-7)
+    many = spark.range(3_000_000).selectExpr("'d' AS device", "'s' AS series", "101325.5D + id % 2 AS value")
+    assert S.population_moments(many).first().var_pop == pytest.approx(0.25)
+
+
+def test_times_with_long_fractions(spark):
+    rows = spark.createDataFrame([("2025-01-24T22:48:29.123456789Z",), ("2025-01-24T22:48:29.5Z",)], "t string")
+    got = [r[0].microsecond for r in rows.select(parse_timestamps_utc("t")).collect()]
+    assert got == [123456, 500000]
+
+
+def test_one_hot_takes_any_number_of_categories(spark):
+    df = spark.range(10_001).selectExpr("id", "concat('c', id) AS c")
+    vocab = FE.fit_vocabulary(df, ["c"])
+    assert vocab.count() == 10_001
+    one = FE.one_hot_long(df.where("id = 7"), ["id"], ["c"], vocab)
+    assert one.agg(F.count("*"), F.sum("indicator")).first() == (10_001, 1)
+
+
+def test_quoted_csv_keeps_nulls(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "\\N"), (4, "\\\\N"), (None, "a\tb \"q\"\nc"), (6, "N")]
+    src, dst = str(tmp_path / "tsv"), str(tmp_path / "csv")
+    files.tsv_sink(spark.createDataFrame(rows, "rating int, text string"), src)
+    for _ in range(2):
+        got = files.tsv_to_csv(spark, src, dst, "rating int, text string").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(rows, key=str)
+
+
+def test_replaced_range_keeps_all_other_rows(spark, tmp_path):
+    target = str(tmp_path / "t")
+    old = [(at(days=d, seconds=s), "old") for d in range(5) for s in (0, 86_399)]
+    table = spark.createDataFrame(old, "ts timestamp, v string")
+    table.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(target)
+    start, end = at(days=1), at(days=3, seconds=3600)
+    new = [(at(days=1, seconds=5), "new")]
+    S.replace_range(spark.createDataFrame(new, table.schema), target, F.lit(start), F.lit(end))
+    got = {(r.ts, r.v) for r in spark.read.parquet(target).collect()}
+    assert got == {r for r in old if not start <= r[0] <= end} | set(new)
+
+
+def test_naive_bayes_without_a_class(spark):
+    docs = spark.createDataFrame([(1, ["good"]), (2, [])], "id int, terms array<string>")
+    model = T.naive_bayes_fit(spark.createDataFrame([("Positive", ["good", "fine"])], "polarity string, terms array<string>"))
+    assert T.naive_bayes_classify(docs, model, "id").count() == 2
