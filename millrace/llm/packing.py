@@ -27,7 +27,7 @@ from millrace.llm.numbering import numbered
 from millrace.session import materialize
 
 #: Words whose ids a task keeps; a full memory is emptied and filled anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _tokenizers: dict[str, tuple] = {}
 
 

@@ -122,15 +122,29 @@ def train(toxic: np.ndarray, first: np.ndarray, at: np.ndarray, share: np.ndarra
     ``first``, ``at`` and ``share`` hold the texts' features row by row.  Each
     row of ``swaps`` is a change of features that ought to change nothing.
     """
-    rows = np.repeat(np.arange(len(toxic)), np.diff(first))
+    rows = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
+    # The same entries once more by feature, so that both sums run over neighbours in memory.
+    order = np.argsort(at, kind="stable")
+    by_row, rows, by_feature = share.astype(np.float32), rows[order], share[order].astype(np.float32)
+    filled, starts = np.flatnonzero(np.diff(first)), np.searchsorted(at[order], np.arange(n_features + 1))
+    used = np.flatnonzero(np.diff(starts))
+    starts = starts[used]
+    del order
+
+    def sums(size: int, where: np.ndarray, values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        out = np.zeros(size)
+        if len(edges):
+            out[where] = np.add.reduceat(values, edges, dtype=np.float64)
+        return out
+
     weight = np.where(toxic == 1, class_weight[1], class_weight[0])
     weight = weight / weight.sum()
     w, speed, bias, bias_speed = np.zeros(n_features), np.zeros(n_features), 0.0, 0.0
-    size = np.sqrt(np.bincount(at, weight[rows] * share ** 2, n_features) + ridge)
+    size = np.sqrt(sums(n_features, used, weight.astype(np.float32)[rows] * by_feature ** 2, starts) + ridge)
     for _ in range(steps):
-        logit = np.bincount(rows, w[at] * share, len(toxic)) + bias
+        logit = sums(len(toxic), filled, w.astype(np.float32)[at] * by_row, first[filled]) + bias
         error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - toxic) * weight
-        slope = np.bincount(at, error[rows] * share, n_features) + ridge * w
+        slope = sums(n_features, used, error.astype(np.float32)[rows] * by_feature, starts) + ridge * w
         if len(swaps):
             slope += penalty * ((swaps @ w) * swap_weight) @ swaps
         speed = 0.9 * speed - 0.5 * slope / (size * size.max() + penalty * (swap_weight @ swaps ** 2 if len(swaps) else 0))
@@ -174,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     table = texts.mapInArrow(_rows(wanted), "toxic int, at array<int>, share array<float>").toArrow()
     at, share = (table.column(c).combine_chunks() for c in ("at", "share"))
     first = np.concatenate([[0], np.cumsum(at.value_lengths().to_numpy())])
-    at, share = at.flatten().to_numpy(), share.flatten().to_numpy().astype(float)
+    at, share = at.flatten().to_numpy(), share.flatten().to_numpy()
     term, before, after = _swaps(groups, wanted)
     # A term's squared shares over all texts say how much its swaps change.
     mass = np.bincount(at, share ** 2, len(wanted)) / table.num_rows
