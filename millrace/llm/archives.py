@@ -186,7 +186,8 @@ def merge_index(captures: DataFrame) -> DataFrame:
     if ranges > 1:
         # About twenty captures for each range say where the ranges meet.
         some = captures.where(F.pmod(F.xxhash64(*KEYS), F.lit(max(1, n // (20 * ranges)))) == 0).select(*KEYS)
-        seen = sorted(_comparable(r.asDict()) for r in some.limit(40 * ranges).collect())
+        # Read as Arrow, like the runs, so that times compare with theirs.
+        seen = sorted(map(_comparable, some.limit(40 * ranges).toArrow().to_pylist()))
     bounds = [seen[len(seen) * i // ranges] for i in range(1, ranges)] if seen else []
     fields = [(f"`{f.name}`", f.dataType.simpleString()) for f in captures.schema]
     runs = captures.mapInArrow(_runs(bounds), f"range int, run array<struct<{', '.join(map(': '.join, fields))}>>")

@@ -82,7 +82,8 @@ def test_merged_index_is_in_order(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(rng.choice(["", "a", "b", "hot", "hot", "hot"]), rng.randint(0, 50), None if i == 3 else i, "x") for i in range(900)]
     captures = spark.createDataFrame(rows, "url_key string, captured_at long, page_id long, position string").repartition(5)
-    got = archives.merge_index(captures).orderBy("position").collect()
+    captures = captures.withColumn("captured_at", F.timestamp_seconds("captured_at"))
+    got = archives.merge_index(captures).withColumn("captured_at", F.unix_seconds("captured_at")).orderBy("position").collect()
     assert [r.position for r in got] == list(range(900))
     assert [tuple(r)[1:] for r in got] == sorted((r[:3] for r in rows), key=lambda r: (r[0], r[1], r[2] if r[2] is not None else -1))
     assert archives.merge_index(captures.where("false")).count() == 0
