@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,11 @@ from millrace.session import materialize
 
 #: Words whose ids a task keeps; a full memory is emptied and filled anew.
 REMEMBERED = 600_000
-_tokenizers: dict[str, tuple] = {}
+#: Words encoded in one call; what the tokenizer returns takes many times a word's own size.
+ENCODED = 10_000
+#: Bytes of text whose words are looked up at once.
+SLICE_BYTES = 1 << 20
+_memories: dict[str, _Memory] = {}
 
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -57,39 +62,63 @@ def _words(column: pa.Array) -> Texts:
     return t
 
 
+class _Memory:
+    """A task's tokenizer and the ids of words that it has encoded, in flat arrays sorted by the words' hashes."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.starts, self.sizes, self.ids = (np.zeros(0, t) for t in ("u8", "i8", "i4", "<u4"))
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes that have no ids yet."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given in the order of their hashes."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))])
+
+
 def _word_ids(t: Texts, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words in order, and how many each word has.
 
     No token spans ASCII white space, so each distinct word is encoded once
     and its ids are copied to every place where it stands.
     """
-    if path not in _tokenizers:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    tokenizer, known = _tokenizers[path]
+    if path not in _memories:
+        _memories[path] = _Memory(path)
+    memory = _memories[path]
     hashes, first, which = np.unique(SpanHashes(t.data).of(t.starts, t.ends), return_index=True, return_inverse=True)
-    if len(known) > REMEMBERED:
-        known.clear()
-    hashes = hashes.tolist()
-    new = [i for i, h in enumerate(hashes) if h not in known]
-    data = t.data.tobytes()
-    texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(t.starts[first[new]].tolist(), t.ends[first[new]].tolist())]
-    for i, found in zip(new, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-        known[hashes[i]] = np.array(found.ids, "<u4").tobytes()
-    encoded = [known[h] for h in hashes]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    ids = np.frombuffer(b"".join(encoded), "<u4")
-    lengths = sizes[which]
-    total = int(lengths.sum())
-    shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(lengths) - lengths)
-    return ids[np.repeat(shift, lengths) + np.arange(total)], lengths
+    if len(memory.hashes) > REMEMBERED:
+        memory.clear()
+    new, data = memory.unknown(hashes), t.data.tobytes()
+    for at in range(0, len(new), ENCODED):
+        some = new[at:at + ENCODED]
+        spans = zip(t.starts[first[some]].tolist(), t.ends[first[some]].tolist())
+        memory.learn(hashes[some], [data[a:b].decode("utf-8", "replace") for a, b in spans])
+    row = np.searchsorted(memory.hashes, hashes)[which]
+    lengths = memory.sizes[row].astype(np.int64)
+    shift = memory.starts[row] - (np.cumsum(lengths) - lengths)
+    return memory.ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))], lengths
 
 
 def _pieces(path: str, limit: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 t = _words(part.column("text"))
                 ids, lengths = _word_ids(t, path)
                 upto = np.concatenate([[0], np.cumsum(lengths)])[t.first]
