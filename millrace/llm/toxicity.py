@@ -125,11 +125,11 @@ def train(toxic: np.ndarray, first: np.ndarray, at: np.ndarray, share: np.ndarra
     rows = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
     # The same entries once more by feature, so that both sums run over neighbours in memory.
     order = np.argsort(at, kind="stable")
-    by_row, rows, by_feature = share.astype(np.float32), rows[order], share[order].astype(np.float32)
-    filled, starts = np.flatnonzero(np.diff(first)), np.searchsorted(at[order], np.arange(n_features + 1))
+    by_row, rows, by_feature = share, rows[order], share[order]
+    del order
+    filled, starts = np.flatnonzero(np.diff(first)), np.concatenate([[0], np.cumsum(np.bincount(at, minlength=n_features))])
     used = np.flatnonzero(np.diff(starts))
     starts = starts[used]
-    del order
 
     def sums(size: int, where: np.ndarray, values: np.ndarray, edges: np.ndarray) -> np.ndarray:
         out = np.zeros(size)
@@ -186,16 +186,18 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     wanted = np.unique(np.array([r["bucket"] for r in best] or [0], np.int32))
 
     table = texts.mapInArrow(_rows(wanted), "toxic int, at array<int>, share array<float>").toArrow()
-    at, share = (table.column(c).combine_chunks() for c in ("at", "share"))
+    toxic, at, share = (table.column(c).combine_chunks() for c in ("toxic", "at", "share"))
+    del table
     first = np.concatenate([[0], np.cumsum(at.value_lengths().to_numpy())])
-    at, share = at.flatten().to_numpy(), share.flatten().to_numpy()
+    # Millions of entries: feature numbers take two bytes where they fit.
+    toxic, at, share = toxic.to_numpy(), at.flatten().to_numpy().astype(np.min_scalar_type(len(wanted))), share.flatten().to_numpy()
     term, before, after = _swaps(groups, wanted)
     # A term's squared shares over all texts say how much its swaps change.
-    mass = np.bincount(at, share ** 2, len(wanted)) / table.num_rows
+    mass = np.bincount(at, share ** 2, len(wanted)) / len(toxic)
     place = np.minimum(np.searchsorted(wanted, term), len(wanted) - 1)
     swap_weight = np.where(wanted[place] == term, mass[place], 0)
     used = swap_weight > 0
-    weights, bias = train(table.column("toxic").to_numpy(), first, at, share, np.array([total[0], total[1]]) / n,
+    weights, bias = train(toxic, first, at, share, np.array([total[0], total[1]]) / n,
                           len(wanted), (after - before)[used], swap_weight[used], penalty)
     return Model(wanted, weights, bias)
 
