@@ -2,8 +2,9 @@
 
 Tasks receive Arrow batches; these helpers look at a batch as one byte array
 with document offsets, so that a few NumPy passes do what a Python loop over
-words would.  Work arrays take several times the text's size, so batches are
-first cut into slices of a few megabytes; a document is never cut.
+words would.  Work arrays take several times the text's size, so Spark is asked
+for batches of a few megabytes (``small_batches``), and these are cut into
+smaller slices; a document is never cut.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _RADIX_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -34,6 +37,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """The same frame, whose session from now on sends at most 4 MB a batch to Python, unless it has a limit of its own.
+
+    By default a batch holds 10,000 rows or 64 MB, and both the executor and
+    its Python process keep more than one copy of it.
+    """
+    conf = df.sparkSession.conf
+    conf.set(_BATCH_LIMIT, conf.get(_BATCH_LIMIT, "4m"))
+    return df
+
+
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts have about ``limit`` bytes."""
     if not batch.num_rows:
@@ -44,6 +58,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    # Arrow otherwise keeps freed memory for the life of the worker, while later tasks of other kinds need it.
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

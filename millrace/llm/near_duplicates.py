@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.llm.buffers import SpanHashes, Texts, mixed, slices, windows
+from millrace.llm.buffers import SpanHashes, Texts, mixed, slices, small_batches, windows
 from millrace.llm.components import components
 from millrace.llm.groups import starts, whole_groups
 from millrace.session import materialize
@@ -212,7 +212,7 @@ def _shingle_sets(width: int):
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
-    return docs.select(F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
+    return small_batches(docs).select(F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
 
 
 def text_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8,

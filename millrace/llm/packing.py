@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.llm.buffers import SpanHashes, Texts, slices
+from millrace.llm.buffers import SpanHashes, Texts, slices, small_batches
 from millrace.llm.numbering import numbered
 from millrace.session import materialize
 
@@ -32,7 +32,7 @@ REMEMBERED = 600_000
 #: Words encoded in one call; what the tokenizer returns takes many times a word's own size.
 ENCODED = 10_000
 #: Bytes of text whose words are looked up at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _memories: dict[str, _Memory] = {}
 
 
@@ -149,7 +149,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     (little-endian unsigned 32-bit).  A null or empty text is one piece with
     the closing id.  Other columns are not read.
     """
-    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
+    rows = small_batches(docs).select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_pieces(tokenizer, limit, end), f"id {kind}, piece int, start long, length long, ids binary"
                            ).withColumnRenamed("id", id_column)

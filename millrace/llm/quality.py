@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from millrace.llm.buffers import SpanHashes, Texts, counted, mixed, slices, windows
+from millrace.llm.buffers import SpanHashes, Texts, counted, mixed, slices, small_batches, windows
 from millrace.session import materialize
 
 #: Relative width of a sketch bucket.
@@ -89,7 +89,7 @@ def document_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str
     line, ``n_repeat_words`` the words in three-word runs found twice or more
     in the text.  A null text counts as empty.
     """
-    rows = docs.select(
+    rows = small_batches(docs).select(
         F.col(f"`{id_column}`").alias("id"), F.col(f"`{lang_column}`").cast("string").alias("lang"),
         F.col(f"`{source_column}`").cast("string").alias("source"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from millrace.llm.buffers import mixed, slices, utf8
+from millrace.llm.buffers import mixed, slices, small_batches, utf8
 from millrace.llm.groups import whole_groups
 from millrace.session import materialize
 
@@ -304,8 +304,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if least < 32:
         raise ValueError("least must be 32 or more")
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.hash(text).alias("version"), text.alias("text"))
+    rows = small_batches(docs).select(
+        F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("version"), text.alias("text"))
     keys = ["doc", "version"]
 
     places = rows.select("doc", "version", "text").mapInArrow(_places(least), _PLACES)

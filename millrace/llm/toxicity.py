@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from millrace.llm.buffers import SpanHashes, Texts, mixed, slices
+from millrace.llm.buffers import SpanHashes, Texts, mixed, slices, small_batches
 from millrace.session import materialize
 
 #: Groups of interchangeable identity terms, each with a neutral word.
@@ -169,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     total = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(sample // 2) for c in (0, 1)]
     texts = materialize(
-        docs.select(F.col(f"`{id_column}`").alias("id"), _prepared(F.col(f"`{text_column}`")).alias("text"))
+        small_batches(docs).select(F.col(f"`{id_column}`").alias("id"), _prepared(F.col(f"`{text_column}`")).alias("text"))
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("text", "toxic"))
 
     seen = texts.groupBy("toxic").count().collect()
@@ -223,4 +223,4 @@ def scorer(model: Model) -> Callable[[Column], Column]:
 
 def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows, with all of their columns, whose text scores under ``threshold``."""
-    return docs.where(scorer(model)(F.col(f"`{text_column}`")) < threshold)
+    return small_batches(docs).where(scorer(model)(F.col(f"`{text_column}`")) < threshold)
