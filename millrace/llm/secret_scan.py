@@ -49,14 +49,18 @@ class Forest:
 
 
 def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
-    """All candidates of a text, each distinct string once: secret, start (from 1), before and the forest's features."""
+    """All candidates of a text in their order, repeated ones too: secret, start (from 1), before and the forest's features."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     words = "(?i)" + "|".join(sorted(dictionary, key=len, reverse=True)) if dictionary else "(?!)"
 
-    def place(found: Column) -> Column:
-        start = F.position(found, text)
-        return F.struct(found.alias("secret"), start.alias("start"),
-                        F.substring(text, F.greatest(start - BEFORE, F.lit(1)), F.least(start - 1, F.lit(BEFORE))).alias("before"))
+    def follow(seen: Column, piece: Column) -> Column:
+        """Go on over the text between two candidates and the second one."""
+        gap, found = piece["gap"], piece["secret"]
+        before = F.right(F.concat(seen["tail"], gap), F.lit(BEFORE))
+        place = F.struct(found.alias("secret"), (seen["end"] + F.length(gap) + 1).alias("start"), before.alias("before"))
+        return F.struct((seen["end"] + F.length(gap) + F.length(found)).alias("end"),
+                        F.right(F.concat(before, found), F.lit(BEFORE)).alias("tail"),
+                        F.concat(seen["places"], F.array(place)).alias("places"))
 
     def features(f: Column) -> Column:
         found, before = f["secret"], f["before"]
@@ -72,8 +76,13 @@ def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
             number(before.rlike(f"(?i)({NAMES})")).alias("named"), number(before.rlike(f"(?i)\\b({OTHER_NAMES})\\b")).alias("otherwise_named"),
             number(before.rlike(r"""[=:]\s*["'`]?$""")).alias("assigned"))
 
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return F.transform(F.transform(found, place), features)
+    # The text after the last candidate pairs with none.
+    pieces = F.filter(F.arrays_zip(F.split(text, CANDIDATE).alias("gap"),
+                                   F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("secret")),
+                      lambda piece: piece["secret"].isNotNull())
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"),
+                     F.array().cast("array<struct<secret:string,start:int,before:string>>").alias("places"))
+    return F.transform(F.aggregate(pieces, start, follow, lambda seen: seen["places"]), features)
 
 
 def known_findings(found: DataFrame) -> DataFrame:
@@ -128,9 +137,12 @@ def score(found: DataFrame, forest: Forest) -> DataFrame:
 
 
 def redact(docs: DataFrame, forest: Forest, text_column: str = "text", mark: str = "[secret]", threshold: float = 0.5) -> DataFrame:
-    """The rows with every secret in their text replaced by ``mark``; texts without one, null ones too, stay as they are."""
+    """The rows with every secret in their text replaced by ``mark``; texts without one, null ones too, stay as they are.
+
+    A string that is judged a secret in one place is replaced in all places of its text.
+    """
     name = f"`{text_column}`"
-    secrets = F.expr(f"transform(filter(_found, f -> {forest.expression} >= {threshold}), f -> f.secret)")
+    secrets = F.expr(f"array_distinct(transform(filter(_found, f -> {forest.expression} >= {threshold}), f -> f.secret))")
     # Longer secrets go first, as one may hold another.
     longest = F.array_sort(F.col("_secrets"), lambda a, b: F.length(b) - F.length(a))
     cleaned = F.aggregate(longest, F.col(name), lambda text, secret: F.replace(text, secret, F.lit(mark)))

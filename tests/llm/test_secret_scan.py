@@ -61,6 +61,17 @@ def test_redaction_and_odd_rows(spark):
     assert scan.redact(twice, forest).first().text == "[secret] and [secret]"
 
 
+def test_every_place_is_found_and_judged(spark):
+    key, other = "0123456789abcdef" * 2 + "01234567", "fedcba9876543210" * 2 + "76543210"
+    text = f"é😀 commit {key} then {other} and token = \"{key}\", commit {other} {other}"
+    found = scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert [f.secret for f in found] == [key, other, key, other, other]
+    assert all(text[f.start - 1:].startswith(f.secret) and f.before == text[max(0, f.start - 41):f.start - 1] for f in found)
+    forest = scan.fit_on_corpus(spark.createDataFrame(made_up(4, 400), "doc_id long, text string, label int"))
+    clean = scan.redact(spark.createDataFrame([(1, text)], "doc_id long, text string"), forest).first().text
+    assert key not in clean and clean.count("[secret]") == 2 and f"commit {other}" in clean
+
+
 def test_one_or_no_label(spark):
     docs = spark.createDataFrame([(1, "password=abcdefgh12345 here")], "doc_id long, text string")
     assert scan.redact(docs, scan.fit_on_corpus(docs)).first().text == "password=[secret] here"
