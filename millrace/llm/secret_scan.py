@@ -1,9 +1,10 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-A pattern finds long strings with digits, of which most are addresses,
-numbers and names.  A random forest tells keys and passwords from these by
-length, changes between kinds of characters, covered dictionary words, whether
-the string is part of a path or address, and the words before it.
+Patterns find long strings with digits, of which most are addresses, numbers
+and names, and whatever is assigned to a credential's name, be it short or a
+word.  A random forest tells keys and passwords from the others by length,
+changes between kinds of characters, covered dictionary words, whether the
+string is part of a path or address, and the words before it.
 
 The forest learns from labelled findings.  Where nobody has labelled any,
 ``known_findings`` labels those that a corpus itself settles: strings in an
@@ -25,18 +26,34 @@ from pyspark.sql import Column, DataFrame, functions as F
 from millrace.session import materialize
 
 #: A run of twelve or more characters, one of them a digit, between spaces, quotes, brackets or signs of assignment.
-CANDIDATE = r"""(?<![^\s"'`<>=:,;(){}\[\]])(?=[^\s"'`<>=:,;(){}\[\]0-9]*[0-9])[^\s"'`<>=:,;(){}\[\]]{12,}"""
+LONG = r"""(?<![^\s"'`<>=:,;(){}\[\]])(?=[^\s"'`<>=:,;(){}\[\]0-9]*[0-9])[^\s"'`<>=:,;(){}\[\]]{12,}"""
+#: The name of a credential, alone or with a number or further words (``password2``, ``token_prod``, ``secretValue``).
+CREDENTIAL = (r"(?i:pass(?:word|wd|wort|phrase|code)s?|contraseña|pwd|secrets?|token|(?:api|access|private).?key|credentials?|auth|bearer)"
+              r"(?:\d{0,9}|[_-][\w-]{0,40}|(?<=[a-z])[A-Z]\w{0,40})")
+#: The place behind such a name and a sign of assignment; the first three parts only save time.
+ASSIGNED = (r"""(?<=[=:>"'`\\ \t])(?<![^=:>"'`\\ \t][ \t])(?<=[=:]>?[ \t]{0,40}\\?["'`]?)(?<=""" + CREDENTIAL + r"""\\?["'`]?[ \t]{0,40}[=:]{1,2}>?[ \t]{0,40}\\?["'`]?)""")
+#: An assigned value: all between its quotes, or else up to a space, a closing quote or tag, or the next assignment.
+VALUE = (r"""(?:(?<=(?<!\\)")(?:[^"\\\r\n]|\\.)++(?=")|(?<=(?<!\\)')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+         r"""|(?![.,;:)\]}>]*+(?:\s|\z))[^\s"'`\\]\S*?"""
+         r"""(?=[.,;:)\]}>]*+(?:\s|\z)|\\?["'`](?:[\s.,;:)\]}>]|\z)|[;,&][\w.-]+["'`]?[=:]|</?\w))""")
+CANDIDATE = f"{ASSIGNED}{VALUE}|{LONG}"
+#: Values that stand for a credential without being one.
+PLACEHOLDER = (r"(?i)^(null|none|nil|undefined|true|false|str|string|text|required|optional|changeme|placeholder|[x*.•_-]+"
+               r"|[$%]?[{<(\[].*|\$\w+|%\w|(self|this|os|process|config|settings|env|args|request)[.\[].*|\w+\(.*)$")
+#: Words and numbers, which tell nothing without the name before them.
+PLAIN = r"^(\p{L}\p{Ll}*|\p{Lu}+|\d+)$"
 #: Public formats of issued keys.
 ISSUED = (r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|glpat-[0-9A-Za-z_-]{20}|xox[abpr]-[0-9A-Za-z-]{10,}"
           r"|AIza[0-9A-Za-z_-]{35}|[sr]k_live_[0-9A-Za-z]{16,}|eyJ[0-9A-Za-z_-]{10,}\.eyJ[0-9A-Za-z_.-]+)[.!?]*$")
 #: Words before a secret, and words before a string that only looks like one.
 NAMES = r"password|passwd|passwort|contraseña|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
 OTHER_NAMES = r"sha.?\d*|md5|hash|digest|checksum|commit|revision|uuid|isbn|doi|order|invoice|ticket|version|serial|etag"
-ADDRESS = r"^(\S+@\S+\.\S+|(\d{1,3}\.){3}\d{1,3}|(www\.|//)\S+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d.,/+-]+)[.!?]*$"
+ADDRESS = r"^(\S+@\S+\.\S+|(\d{1,3}\.){3}\d{1,3}|(www\.|([a-z]+:)?//)\S+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d.,/+-]+)[.!?]*$"
 #: Words that people put into names, addresses and placeholders, not generators into keys.
 DICTIONARY = ("example", "sample", "test", "demo", "user", "name", "mail", "page", "index", "image", "file", "data", "report",
               "version", "release", "build", "site", "blog", "news", "html", "http", "https", "www", "com", "org", "net", "the",
-              "and", "for", "with", "from", "your", "changeme", "placeholder", "default", "number", "item", "part", "room")
+              "and", "for", "with", "from", "your", "changeme", "placeholder", "default", "number", "item", "part", "room",
+              "null", "none", "undefined", "true", "false", "string", "required", "optional")
 BEFORE = 40
 FEATURES = ("length", "changes", "digits", "distinct", "dictionary", "in_path", "named", "otherwise_named", "assigned")
 
@@ -74,7 +91,7 @@ def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
             (1 - F.length(F.regexp_replace(found, words, "")) / length).alias("dictionary"),
             number(found.rlike(ADDRESS) | found.rlike(r"[/\\@]|\.\w+\.") | before.rlike(r"[/\\@.]$")).alias("in_path"),
             number(before.rlike(f"(?i)({NAMES})")).alias("named"), number(before.rlike(f"(?i)\\b({OTHER_NAMES})\\b")).alias("otherwise_named"),
-            number(before.rlike(r"""[=:]\s*["'`]?$""")).alias("assigned"))
+            number(before.rlike(r"""[=:]>?\s*\\?["'`]?$""")).alias("assigned"))
 
     # The text after the last candidate pairs with none.
     pieces = F.filter(F.arrays_zip(F.split(text, CANDIDATE).alias("gap"),
@@ -87,9 +104,11 @@ def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
 
 def known_findings(found: DataFrame) -> DataFrame:
     """The findings whose nature their format or name settles, with ``label`` 1 for a secret and 0 for none."""
-    named = F.col("before").rlike(f"""(?i)({NAMES})[\\w-]*["'`]?\\s*[=:]\\s*["'`]?$""")
+    named = F.col("before").rlike(f"""(?i)({NAMES})[\\w-]*\\\\?["'`]?\\s*[=:]{{1,2}}>?\\s*\\\\?["'`]?$""")
+    unclear = named & F.col("secret").rlike(PLAIN) & (F.length("secret") >= 4)
     other = F.col("secret").rlike(ADDRESS) | F.col("before").rlike(f"""(?i)\\b({OTHER_NAMES})["'`]?\\s*[=:]?\\s*["'`]?$""")
-    label = F.when(F.col("secret").rlike(ISSUED), 1).when(other, 0).when(named, 1)
+    label = (F.when(F.col("secret").rlike(ISSUED), 1).when(named & F.col("secret").rlike(PLACEHOLDER), 0)
+             .when(unclear, F.lit(None)).when(other, 0).when(named, 1))
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -139,13 +158,26 @@ def score(found: DataFrame, forest: Forest) -> DataFrame:
 def redact(docs: DataFrame, forest: Forest, text_column: str = "text", mark: str = "[secret]", threshold: float = 0.5) -> DataFrame:
     """The rows with every secret in their text replaced by ``mark``; texts without one, null ones too, stay as they are.
 
-    A string that is judged a secret in one place is replaced in all places of its text.
+    A string that is judged a secret in one place is replaced in all places of its text.  Plain words, numbers and
+    values of under six characters are replaced only where they are assigned, as elsewhere they mean something else.
     """
     name = f"`{text_column}`"
     secrets = F.expr(f"array_distinct(transform(filter(_found, f -> {forest.expression} >= {threshold}), f -> f.secret))")
+
+    def replaced(gap: Column, found: Column) -> Column:
+        return F.concat(gap, F.when(F.array_contains("_secrets", found["secret"]), F.lit(mark)).otherwise(
+            F.coalesce(found["secret"], F.lit(""))))
+
+    def elsewhere(text: Column, secret: Column) -> Column:
+        whole = F.concat(F.lit(r"(?<!\w)\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+        return (F.when(secret.rlike(r"^(?=\D*\d)\S{12,}$"), F.replace(text, secret, F.lit(mark)))
+                .when(secret.rlike(PLAIN) | (F.length(secret) < 6), text)
+                .otherwise(F.regexp_replace(text, whole, F.lit(mark.replace("\\", r"\\").replace("$", r"\$")))))
+
+    at_places = F.array_join(F.zip_with(F.split(F.col(name), CANDIDATE), F.col("_found"), replaced), "")
     # Longer secrets go first, as one may hold another.
     longest = F.array_sort(F.col("_secrets"), lambda a, b: F.length(b) - F.length(a))
-    cleaned = F.aggregate(longest, F.col(name), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    cleaned = F.aggregate(longest, at_places, elsewhere)
     return (docs.withColumn("_found", findings(F.col(name))).withColumn("_secrets", secrets)
             .withColumn(text_column, F.when(F.size("_secrets") > 0, cleaned).otherwise(F.col(name)))
             .select(*(f"`{c}`" for c in docs.columns)))

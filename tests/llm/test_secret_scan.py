@@ -72,6 +72,24 @@ def test_every_place_is_found_and_judged(spark):
     assert key not in clean and clean.count("[secret]") == 2 and f"commit {other}" in clean
 
 
+def test_any_assigned_value_is_found(spark):
+    # Made-up credentials, each with the text before and after it.
+    cases = [("password=", "hunter2", " now"), ("password: ", "Tr0ub4dor&3", ", then hunter"), ('passwd = "', "correct-horse-battery", '"'),
+             ("api_key=", "AbCdEfGhIjKlMnOpQrStUv", "&user=me"), ('{"dbPassword": "', 'two words, \\"quoted\\"', '", "user": "me"}'),
+             ("river PWD='", "a b;c", "';"), ("(secret=", "x$y\\Ez", ")"), ("see token_7: ", "dragon", ". A dragon sleeps"),
+             ("MY_LONG_SECRET_2023=", "pa,ss", "\nuser=me"), ('{\\"password\\": \\"', "hunter2", '\\"}')]
+    docs = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "doc_id long, text string")
+    found = {(f.doc_id, f.start, f.secret) for f in scan.scan(docs).collect()}
+    assert {(i, len(a) + 1, b) for i, (a, b, _) in enumerate(cases)} <= found
+    forest = scan.fit_on_corpus(docs.unionByName(spark.createDataFrame(made_up(5, 400), "doc_id long, text string, label int").drop("label")))
+    clean = {r.doc_id: r.text for r in scan.redact(docs, forest).collect()}
+    assert all(clean[i].endswith(f"=[secret]{c}" if a.endswith("=") else f"{a}[secret]{c}") for i, (a, _, c) in enumerate(cases))
+    again = spark.createDataFrame([(1, "password=hunter2, so hunter2 but not hunter22")], "doc_id long, text string")
+    assert scan.redact(again, forest, mark="$1").first().text == "password=$1, so $1 but not hunter22"
+    prose = spark.createDataFrame([(1, "Author: Smith. The tokenizer: fast, max_tokens=9, secretary: Jones")], "doc_id long, text string")
+    assert scan.scan(prose).count() == 0
+
+
 def test_one_or_no_label(spark):
     docs = spark.createDataFrame([(1, "password=abcdefgh12345 here")], "doc_id long, text string")
     assert scan.redact(docs, scan.fit_on_corpus(docs)).first().text == "password=[secret] here"
