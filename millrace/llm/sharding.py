@@ -1,14 +1,13 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked.  Every document starts in the shard that
-a hash of its id names.  In each round a group's documents are drawn to the
-shard that holds most of them, as far as that shard's quota allows; quotas are
-handed out by ranges of a hash over the groups, so a group moves whole.  Single
-documents then fill the shards up, and numbers of documents differ by one at
-most.
-
-A group larger than an eighth of a shard can't stay whole and is linked in
-parts of about that size.
+Documents with equal texts are linked.  Groups above an eighth of a shard are
+few and get their shards first, the largest ones before the others; each stays
+whole if any shard has room for it.  Every other document starts in a shard
+that a hash of its id names.  In each round a group's documents are drawn to
+the shard that holds most of them, as far as that shard's quota allows; quotas
+are handed out by ranges of a hash over the groups, so a group moves whole.
+Single documents then fill the shards up, and numbers of documents differ by
+one at most.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from millrace.llm.numbering import numbered
+from millrace.llm.numbering import ROWS_PER_TASK, numbered
 from millrace.session import materialize
 
 #: Steps in which a shard's quota is handed out.
@@ -28,11 +27,35 @@ def _at(values, index: Column) -> Column:
     return F.get(F.array(*(F.lit(int(v)) for v in values)), index.cast("int"))
 
 
-def propagate(linked: DataFrame, shards: int, quota: int, rounds: int = 8) -> DataFrame:
+def _shard_of(place: Column, upto) -> Column:
+    """The shard of a place, counted over all shards, that each end before ``upto``."""
+    return F.size(F.filter(F.array(*(F.lit(int(u)) for u in upto)), lambda u: u <= place))
+
+
+def place_large(groups: list[tuple[int, int]], sizes: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Shards for groups given as (link, members): rows ``first`` to ``upto`` - 1 of a link go to ``shard``.
+
+    The largest group comes first.  Each goes to the fullest shard that can
+    still hold it; if none can, it fills the emptiest one and its rest goes on.
+    """
+    room, parts = sizes.copy(), []
+    for link, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < members:
+            fits = np.flatnonzero(room >= members - first)
+            shard = int(fits[room[fits].argmin()] if len(fits) else room.argmax())
+            upto = min(members, first + int(room[shard]))
+            parts.append((link, first, upto, shard))
+            room[shard] -= upto - first
+            first = upto
+    return parts
+
+
+def propagate(linked: DataFrame, shards: int, quota: np.ndarray, rounds: int = 8) -> DataFrame:
     """Move linked rows towards the shard where most of their group is.
 
     ``linked`` has a ``link`` (long) that the rows of a group share and the
-    current ``shard``.  No shard takes rows beyond ``quota``.  Stops when no
+    current ``shard``.  No shard takes rows beyond its ``quota``.  Stops when no
     group can move.
     """
     step = F.pmod("link", F.lit(STEPS))
@@ -76,25 +99,42 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_column: str = "doc_id",
         F.col(f"`{id_column}`").alias("id"), (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.octet_length(text)).alias("link")))
     total = rows.count()
-    quota = total // shards
-    part = max(1, quota // 8)
-    groups = rows.groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    own = F.xxhash64("id", "link")
-    placed = materialize(rows.join(groups, "link", "left").select(
-        "id", "size", "text_crc32",
-        F.when(F.col("members") <= part, F.col("link")).otherwise(
-            F.xxhash64("link", F.pmod(own, F.ceil(F.col("members") / part)))).alias("link"),
-        (F.col("members").isNotNull() & F.lit(part > 1)).alias("linked"), F.pmod(own, F.lit(shards)).cast("int").alias("shard")))
-    moved = propagate(placed.where("linked"), shards, quota, rounds).unionByName(placed.where("not linked"))
-
-    # Linked documents take the first places of their shard, single ones follow up to its size.
-    moved = materialize(numbered(materialize(moved), ["shard", "linked"], ["link", "id"], "nth"))
-    held = np.zeros((shards, 2), np.int64)
-    for r in moved.groupBy("shard", "linked").agg(F.count("*").alias("n")).collect():
-        held[r["shard"], int(r["linked"])] = r["n"]
-    size = quota + (np.arange(shards) < total % shards)
-    place = F.col("nth") + F.when(F.col("linked"), F.lit(0)).otherwise(_at(held[:, 1], F.col("shard")))
-    moved = moved.withColumn("slot", place.cast("long"))
+    size = total // shards + (np.arange(shards) < total % shards)
+    groups = materialize(rows.groupBy("link").agg(F.count("*").alias("members")).where("members > 1"))
+    large = groups.where(F.col("members") > max(1, total // shards // 8)).collect()
+    parts = place_large([(r["link"], r["members"]) for r in large], size)
+    free = size.copy()
+    for _, first, upto, shard in parts:
+        free[shard] -= upto - first
+
+    # Groups that no shard can hold are numbered, to be cut where a shard is full.
+    cut = {link for link, first, _, _ in parts if first}
+    table = lambda chosen: F.broadcast(docs.sparkSession.createDataFrame(chosen, "link long, first long, upto long, shard int"))
+    columns = ["id", "size", "text_crc32", "link", "shard", "tier"]
+    placed = rows.join(table([p for p in parts if p[0] not in cut]), "link").withColumn("tier", F.lit(0)).select(columns)
+    if cut:
+        pieces = table([p for p in parts if p[0] in cut])
+        members = materialize(rows.join(pieces, "link", "left_semi"))
+        members = numbered(members, ["link"], ["id"], "nth", max(1, min(total // shards, ROWS_PER_TASK)))
+        placed = placed.unionByName(members.join(pieces, "link").where("nth >= first and nth < upto")
+                                    .withColumn("tier", F.lit(0)).select(columns))
+
+    # The others start where places are free, as many in each shard as it has.
+    start = F.pmod(F.xxhash64("id", "link"), F.lit(max(1, int(free.sum()))))
+    others = materialize(rows.join(table(parts), "link", "left_anti").join(groups, "link", "left").select(
+        "id", "size", "text_crc32", "link", _shard_of(start, free.cumsum()).alias("shard"),
+        F.when(F.col("members").isNotNull(), 1).otherwise(2).alias("tier")))
+    moved = (placed.unionByName(propagate(others.where("tier = 1"), shards, free, rounds).select(columns))
+             .unionByName(others.where("tier = 2")))
+
+    # Large groups take the first places of their shard, then other linked documents; single ones follow up to its size.
+    moved = materialize(numbered(materialize(moved), ["shard", "tier"], ["link", "id"], "nth"))
+    held = np.zeros((shards, 3), np.int64)
+    for r in moved.groupBy("shard", "tier").agg(F.count("*").alias("n")).collect():
+        held[r["shard"], r["tier"]] = r["n"]
+    before = (F.when(F.col("tier") == 0, 0).when(F.col("tier") == 1, _at(held[:, 0], F.col("shard")))
+              .otherwise(_at(held[:, :2].sum(1), F.col("shard"))))
+    moved = moved.withColumn("slot", (F.col("nth") + before).cast("long"))
     inside = F.col("slot") < _at(size, F.col("shard"))
     columns = [F.col("id").alias(id_column), "size", "text_crc32", "shard", "slot"]
     staying = moved.where(inside).select(*columns)
@@ -104,7 +144,6 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_column: str = "doc_id",
     upto = np.cumsum(size - stay)
     over = materialize(moved.where(~inside).select("id", "size", "text_crc32", "link", F.lit(0).alias("all")))
     over = numbered(over, ["all"], ["link", "id"], "nth")
-    shard = F.size(F.filter(F.array(*(F.lit(int(u)) for u in upto)), lambda u: u <= F.col("nth")))
-    over = over.withColumn("shard", shard).withColumn(
+    over = over.withColumn("shard", _shard_of(F.col("nth"), upto)).withColumn(
         "slot", F.col("nth") - _at(upto - (size - stay), F.col("shard")) + _at(stay, F.col("shard")))
     return staying.unionByName(over.select(*columns))

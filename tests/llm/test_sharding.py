@@ -44,6 +44,20 @@ def test_counts_differ_by_one_and_groups_stay_together(spark, monkeypatch, hot):
     assert Counter(map(str, again)) == Counter(map(str, out))
 
 
+@pytest.mark.parametrize("scale", [1, 40])
+def test_groups_up_to_a_shard_stay_whole(spark, scale):
+    # Twelve shards of 10 * scale rows; the largest group needs three of them.
+    groups = {"a": 25, "b": 10, "c": 9, "d": 7, "e": 6, "f": 4, "g": 3, "h": 2}
+    texts = [t for t, n in groups.items() for _ in range(n * scale)]
+    texts += [f"single {i}" for i in range(120 * scale - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where = defaultdict(Counter)
+    for r in sharding.assign_shards(docs, 12).collect():
+        where[r.text_crc32][r.shard] += 1
+    assert {t: len(where[zlib.crc32(t.encode())]) for t in groups} == {t: 3 if t == "a" else 1 for t in groups}
+    assert set(sum(where.values(), Counter()).values()) == {10 * scale}
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     docs = corpus(spark, False).limit(5)
     out = sharding.assign_shards(docs, 12).collect()
