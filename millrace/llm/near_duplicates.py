@@ -5,7 +5,8 @@ runs of five words.
 
 1. Equal texts count as one from the start.
 2. MinHash values in bands bring candidates together: every text of a band's
-   bucket is tied to the bucket's first text, and tied texts form clusters.
+   bucket belongs to the bucket's first text, texts with a first text in common
+   are tied, and tied texts form clusters.
    All pairs that share a bucket are inside one cluster.
 3. A task compares the pairs of a cluster.  It looks at MinHash values a few
    at a time; after each step the binomial posterior says how likely a pair
@@ -230,7 +231,9 @@ def text_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     banded = texts.select("key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    ties = banded.join(hubs, "band").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b"))
+    # Tying a text and all its hubs to the smallest hub joins the same texts as tying it to each hub, with fewer ties.
+    met = banded.join(hubs, "band").groupBy("key").agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs"))
+    ties = met.select(F.explode(F.array_union(F.array("key"), "hubs")).alias("a"), "b").where("a != b")
     clusters = components(materialize(ties.distinct()))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").join(texts.drop("bands"), F.col("node") == F.col("key")).select(

@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, data_dir)``, reads the Parquet tables
 ``documents``, ``labels``, ``embeddings`` or ``pages`` there and returns one
-row per document, piece, finding or page.
+row per document, piece, finding or page.  ``verify_documents`` takes the documents
+themselves, with the copies to check.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm import (
-    archives, mixing, near_duplicates, neighbours, packing, quality, repeats, secret_scan, sharding, toxicity,
+    archives, inner_products, merkle, mixing, near_duplicates, neighbours, packing, quality, repeats, secret_scan, sharding, toxicity,
 )
 from millrace.session import materialize, work_dir
 
@@ -76,6 +77,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
 
 
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of largest inner product with every fiftieth one, after rounding down to 256ths."""
+    vectors = table(spark, data_dir, "embeddings")
+    return inner_products.top_products(vectors, vectors.where("vec_id % 50 = 0"), 5, 256.0)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it passes the rules of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -112,6 +119,16 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "position", "url_key", "captured_at")
 
 
+#: What a document's hash in the manifest covers.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verify_documents(docs: DataFrame, copies: str = "text") -> DataFrame:
+    """A manifest of the documents, one tree per source, and whether the texts in column ``copies`` still match it."""
+    columns = [F.col(c) for c in MANIFEST_COLUMNS]
+    return merkle.manifest(docs, "doc_id", "source", merkle.row_hash(columns), merkle.row_hash([*columns[:-1], F.col(copies)]))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards that keep equal texts together and differ by one document at most."""
     return sharding.assign_shards(table(spark, data_dir, "documents"), 40).select(
