@@ -9,9 +9,11 @@ folder and read back, so scoring never depends on recomputing the fit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import anomaly as A
 from millrace.operators import regression as R
+from millrace.operators.drivers import series_drivers
 from millrace.operators import series as S
 from millrace.operators.windows import DAY_US
 from millrace.plans.sensors import READINGS_CTE, valued
@@ -103,6 +105,35 @@ def gaussian_fit(spark: SparkSession, data_dir: str, model_path: str | None = No
     return store_model(spark, model, "gaussian_fit", model_path)
 
 
+DRIFT_DAYS = 14
+
+TEMPERATURE_DRIFT_SQL = _GAUSSIAN_MODEL + f"""
+, newest AS (SELECT device, max(ts) AS newest FROM v WHERE series IN ('{FEATURE}', '{REFERENCE}') GROUP BY device)
+, lately AS (WITH u2 AS (SELECT u.* FROM u JOIN newest ON u.device = newest.device WHERE ts >= newest - INTERVAL {DRIFT_DAYS} DAY)
+  {interp_sql([FEATURE, REFERENCE], "u2")}
+  SELECT device, count(*) AS recent_n, sqrt(avg(({FEATURE} - {REFERENCE}) * ({FEATURE} - {REFERENCE}))) AS recent_sigma
+  FROM aligned GROUP BY device)
+SELECT model.device, sigma, coalesce(recent_n, 0) AS recent_n, recent_sigma, CASE WHEN sigma <> 0 THEN recent_sigma / sigma END AS ratio
+FROM model LEFT JOIN lately ON model.device = lately.device
+"""
+
+
+def temperature_drift(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each device's temperature spread over its last 14 days against that over all its history.
+
+    A ratio well above 1 means that outlet temperature has begun to stray from
+    inlet temperature.  The model refitted on the recent readings is stored.
+    """
+    pair = valued(spark, data_dir).where(F.col("series").isin(FEATURE, REFERENCE))
+    recent = A.gaussian_fit(pair, FEATURE, REFERENCE, days=DRIFT_DAYS)
+    recent = store_model(spark, recent, "temperature_drift", model_path).select(
+        "device", F.col("n").alias("recent_n"), F.col("sigma").alias("recent_sigma"))
+    whole = A.gaussian_fit(pair, FEATURE, REFERENCE).select("device", "sigma")
+    return whole.join(recent, "device", "left").select(
+        "device", "sigma", F.coalesce("recent_n", F.lit(0)).alias("recent_n"), "recent_sigma",
+        F.when(F.col("sigma") != 0, F.col("recent_sigma") / F.col("sigma")).alias("ratio"))
+
+
 GAUSSIAN_SCORE_SQL = _GAUSSIAN_MODEL + asof_sql([FEATURE, REFERENCE]) + f"""
 , sc AS (SELECT reading_id, vec.device, ts, {FEATURE} - {REFERENCE} AS deviation,
                 ({FEATURE} - {REFERENCE}) / greatest(1e-99, sigma) AS z
@@ -263,6 +294,19 @@ def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
                       (0.01, 0.1, 1.0, 10.0, 100.0), 5)
 
 
+DRIVER_DAYS = 30
+
+
+def power_drivers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Which of a device's other series drive its power use over its last 30 days, and how strongly.
+
+    The table is a stored ridge model with one row per device and feature:
+    later jobs predict from it (see the power forecast in ``millrace.streaming``).
+    """
+    model = series_drivers(valued(spark, data_dir), RIDGE_TARGET, DRIVER_DAYS)
+    return store_model(spark, model, "power_drivers", model_path)
+
+
 RIDGE_ADAPTIVE_SQL = READINGS_CTE + asof_sql(["flow", "pressure", "power"]) + """
 , d AS (SELECT *, row_number() OVER (PARTITION BY device ORDER BY ts, reading_id) AS rn FROM vec)
 , mom AS (
