@@ -100,10 +100,10 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total = part if total is None else _merge(total, part)
             n, mean, products = total
             std = np.sqrt(np.maximum(np.diag(products)[:-1], 0) / n)
-            std[std == 0] = 1
-            spread, axes = np.linalg.eigh(products[:-1, :-1] / np.outer(std, std))
+            unit = np.where(std == 0, 1, std)
+            spread, axes = np.linalg.eigh(products[:-1, :-1] / np.outer(unit, unit))
             out.append((entity, features, n, mean[-1], mean[:-1].tolist(), std.tolist(), products[-1, -1], axes.T.tolist(),
-                        np.maximum(spread, 0).tolist(), (axes.T @ (products[:-1, -1] / std)).tolist()))
+                        np.maximum(spread, 0).tolist(), (axes.T @ (products[:-1, -1] / unit)).tolist()))
         if out:
             doubles = pa.list_(pa.float64())
             kinds = (pa.string(), pa.list_(pa.string()), pa.int64(), pa.float64(), doubles, doubles, pa.float64(), pa.list_(doubles), doubles, doubles)
@@ -119,12 +119,22 @@ def _product(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x * y)
 
 
+def unit(std: Column) -> Column:
+    """What a feature of this spread is divided by: a constant one by 1."""
+    return F.when(std > 0, std).otherwise(F.lit(1.0))
+
+
+def predicted(model: Column, values: Column) -> Column:
+    """Prediction from (feature, beta, mean, std) structs and a map of the features' values, without the intercept."""
+    return _sum(F.transform(model, lambda m: m["beta"] * (F.try_element_at(values, m["feature"]) - m["mean"]) / unit(m["std"])))
+
+
 def fit_drivers(vectors: DataFrame, target: str, alphas: Sequence[float] = ALPHAS, entity: str = "device",
                 least_rows: int = 3) -> DataFrame:
     """One row per entity and feature of its ridge model of ``target`` on all other series of ``align_every``.
 
-    Features are standardised over the entity's rows (population std; 0 uses
-    1) and the intercept isn't penalised.  Of several ``alphas`` the one with
+    Features are standardised over the entity's rows (population std; where it is 0,
+    1 takes its place) and the intercept isn't penalised.  Of several ``alphas`` the one with
     the least mean squared leave-one-out error is taken, ties to the smaller.
     Columns: feature, n, alpha, r2 (null for a constant target), intercept,
     beta, mean, std and share, the percentage of the absolute coefficients
@@ -143,7 +153,7 @@ def fit_drivers(vectors: DataFrame, target: str, alphas: Sequence[float] = ALPHA
     models = materialize(gathered.join(names, "entity").select("entity", "features", "parts").mapInArrow(_solve, MODEL_SCHEMA)
                          .where(F.col("n") >= least_rows))
 
-    z = F.zip_with(F.zip_with("x", "mean", lambda x, m: x - m), "std", lambda x, s: x / s)
+    z = F.zip_with(F.zip_with("x", "mean", lambda x, m: x - m), "std", lambda x, s: x / unit(s))
     turned = rows.select("entity", "x", "y").join(models, "entity").select(
         "entity", "n", "spread", "pull", (F.col("y") - F.col("target_mean")).alias("off"), z.alias("z"), "axes").select(
         "*", F.transform("axes", lambda axis: _sum(_product(axis, F.col("z")))).alias("w"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.series import ORDER, align_asof, align_interpolate, drop_anomalies
 from millrace.operators.windows import (
-    DAY_US, carry_forward, numbered, scaled, scaled_product, scaled_square, trailing_sums, unscale,
+    DAY_US, carry_forward, numbered, trailing_moments,
 )
 from millrace.session import materialize
 
@@ -202,7 +202,7 @@ def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pres
 
     Per entity in vector order the model starts absent.  Each model is a
     ridge fit (alpha, standardised features) on the entity's unflagged
-    vectors so far within ``[ts - window, ts]``, from exact windowed sums.
+    vectors so far within ``[ts - window, ts]``, from trailing moments.
     The model used at a vector is the latest one fitted strictly before it,
     carried across time buckets through a small per-bucket table.
     """
@@ -211,36 +211,16 @@ def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pres
     ok = ~F.col("flagged")
     x1, x2, y = F.col(f1), F.col(f2), F.col(target)
 
-    def on_ok(expr):
-        return F.when(ok, expr)
-
-    sums = trailing_sums(vectors, list(entity), {
-        "_n": on_ok(F.lit(1).cast("bigint")),
-        "_a1": on_ok(scaled(x1)), "_a2": on_ok(scaled(x2)), "_ay": on_ok(scaled(y)),
-        "_a11": on_ok(scaled_square(x1)), "_a22": on_ok(scaled_square(x2)),
-        "_a12": on_ok(scaled_product(x1, x2)), "_a1y": on_ok(scaled_product(x1, y)),
-        "_a2y": on_ok(scaled_product(x2, y)),
-    }, window_us, row_order=["reading_id"])
-    n = F.col("_n").cast("decimal(38,0)")
-
-    def centred(a, b, ab):
-        num = (n * F.col(ab) - F.col(a) * F.col(b)).cast("decimal(38,0)")
-        return unscale(num, power=2) / F.col("_n").cast("double")
-
-    nd = F.col("_n").cast("double")
-    var1 = F.greatest(centred("_a1", "_a1", "_a11") / nd, F.lit(0.0))
-    var2 = F.greatest(centred("_a2", "_a2", "_a22") / nd, F.lit(0.0))
-    s1, s2 = _safe_std(F.sqrt(var1)), _safe_std(F.sqrt(var2))
-    a = centred("_a1", "_a1", "_a11") / (s1 * s1)
-    d = centred("_a2", "_a2", "_a22") / (s2 * s2)
-    b = centred("_a1", "_a2", "_a12") / (s1 * s2)
-    u = centred("_a1", "_ay", "_a1y") / s1
-    v = centred("_a2", "_ay", "_a2y") / s2
-    beta1, beta2 = _solve2(a, b, d, u, v, alpha)
-    model = F.when(ok & (F.col("_n") > 0), F.struct(
-        (unscale(F.col("_ay")) / nd).alias("b0"), beta1.alias("b1"), beta2.alias("b2"),
-        (unscale(F.col("_a1")) / nd).alias("m1"), s1.alias("s1"),
-        (unscale(F.col("_a2")) / nd).alias("m2"), s2.alias("s2")))
+    sums = trailing_moments(
+        vectors, list(entity), {"1": F.when(ok, x1), "2": F.when(ok, x2), "y": F.when(ok, y)}, window_us,
+        [("1", "1"), ("2", "2"), ("1", "2"), ("1", "y"), ("2", "y")], row_order=["reading_id"])
+    n = F.col("n")
+    s1, s2 = _safe_std(F.sqrt(F.col("sum_1_1") / n)), _safe_std(F.sqrt(F.col("sum_2_2") / n))
+    beta1, beta2 = _solve2(F.col("sum_1_1") / (s1 * s1), F.col("sum_1_2") / (s1 * s2), F.col("sum_2_2") / (s2 * s2),
+                           F.col("sum_1_y") / s1, F.col("sum_2_y") / s2, alpha)
+    model = F.when(ok, F.struct(
+        F.col("mean_y").alias("b0"), beta1.alias("b1"), beta2.alias("b2"),
+        F.col("mean_1").alias("m1"), s1.alias("s1"), F.col("mean_2").alias("m2"), s2.alias("s2")))
     xm = sums.withColumn("_model", model)
     w_before = (Window.partitionBy(*entity, "_bucket").orderBy(*ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))

@@ -16,8 +16,7 @@ from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import SERIES_LIMITS
 from millrace.operators.joins import small_side
 from millrace.operators.windows import (
-    DAY_US, carry, carry_forward, exact_variance, numbered, scaled, scaled_square,
-    trailing_sums, unscale, with_time_bucket,
+    DAY_US, carry, carry_forward, numbered, trailing_moments, with_time_bucket,
 )
 from millrace.session import materialize
 
@@ -80,7 +79,7 @@ def threshold_distance(readings: DataFrame, limits: Mapping[str, tuple[float, fl
 
 def rolling_stats(readings: DataFrame, window_us: int = DAY_US, minimum: float = 2.5,
                   maximum: float = 150.0, keys: Sequence[str] = ("device", "series"),
-                  dedupe: bool = True, buckets_per_window: int = 1) -> DataFrame:
+                  dedupe: bool = True) -> DataFrame:
     """Trailing ``[ts - window, ts]`` count, mean and population std per reading.
 
     Equal timestamps see each other; flagged readings are included.  The flag
@@ -88,37 +87,22 @@ def rolling_stats(readings: DataFrame, window_us: int = DAY_US, minimum: float =
     valued readings (NaN and null dropped); copies of a reading_id are removed
     inside the same shuffle when ``dedupe`` is set.
     """
-    x = valued(readings)
-    stats = trailing_sums(
-        x, list(keys),
-        {"_n": F.lit(1).cast("bigint"), "_s1": scaled(F.col("value")), "_s2": scaled_square(F.col("value"))},
-        window_us, dedupe_on=["reading_id"] if dedupe else None,
-        buckets_per_window=buckets_per_window)
-    n = F.col("_n").cast("bigint")
+    stats = trailing_moments(valued(readings), list(keys), {"v": F.col("value")}, window_us, [("v", "v")], once=dedupe)
     return stats.select(
-        "reading_id", *keys, "ts", "value",
-        n.alias("n"),
-        (unscale(F.col("_s1")) / n).alias("mean"),
-        F.sqrt(exact_variance(n, F.col("_s1"), F.col("_s2"))).alias("std"),
-        ((F.col("value") < minimum) | (F.col("value") > maximum)).alias("is_abnormal"),
-    )
+        "reading_id", *keys, "ts", "value", "n", F.col("mean_v").alias("mean"),
+        F.sqrt(F.col("sum_v_v") / F.col("n")).alias("std"),
+        ((F.col("value") < minimum) | (F.col("value") > maximum)).alias("is_abnormal"))
 
 
 def limit_breach_report(readings: DataFrame, window_us: int = DAY_US,
                         limits: Mapping[str, tuple[float, float]] = SERIES_LIMITS) -> DataFrame:
     """Readings outside their series limits with distance and trailing one-day n, mean, std."""
-    x = valued(readings)
-    stats = trailing_sums(
-        x, ["device", "series"],
-        {"_n": F.lit(1).cast("bigint"), "_s1": scaled(F.col("value")), "_s2": scaled_square(F.col("value"))},
-        window_us, dedupe_on=["reading_id"])
+    stats = trailing_moments(valued(readings), ["device", "series"], {"v": F.col("value")}, window_us, [("v", "v")], once=True)
     lo, hi = limit_columns(F.col("series"), limits)
     distance, abnormal = limit_distance(F.col("value"), lo, hi)
-    n = F.col("_n").cast("bigint")
-    return (stats.where(abnormal)
-            .select("reading_id", "device", "series", "ts", "value", distance.alias("distance"),
-                    n.alias("n"), (unscale(F.col("_s1")) / n).alias("mean"),
-                    F.sqrt(exact_variance(n, F.col("_s1"), F.col("_s2"))).alias("std")))
+    return stats.where(abnormal).select(
+        "reading_id", "device", "series", "ts", "value", distance.alias("distance"), "n", F.col("mean_v").alias("mean"),
+        F.sqrt(F.col("sum_v_v") / F.col("n")).alias("std"))
 
 
 def backfill(readings: DataFrame, operator, start, end, lookback_us: int,

@@ -4,18 +4,16 @@ A plain ``Window.partitionBy(device, series)`` puts a whole series into one
 task; one device carrying a large share of all rows would then bound the job.
 The helpers here split every key further by a time bucket:
 
-* ``trailing_sums`` computes sums over a trailing time frame ``[t - w, t]``.
-  Each row is also copied, as history, into the following bucket(s), so a
-  bucket holds everything its rows' frames can reach.  The frame sum is the
-  difference of two growing (unbounded-preceding) frames, which Spark
-  evaluates in one pass instead of re-aggregating a sliding frame per row.
+* ``trailing_moments`` computes counts, means and products over a trailing
+  time frame ``[t - w, t]``.  Each row is also copied, as history, into the
+  next bucket.  A frame is then an end of the history and a beginning of the
+  bucket itself, and both come from frames that only grow, which Spark
+  evaluates in one pass.  The two are merged; nothing is ever subtracted, so
+  tiny, huge and very many values keep their precision.
 * ``carry`` (``carry_forward`` / ``carry_backward``) finishes "latest so
   far" or "next from here" values that were computed inside buckets, by
   carrying the last (first) value of earlier (later) buckets through a small
   per-bucket table.
-
-Sums use exact decimal arithmetic (values scaled to integers) so that
-differences of running sums do not lose precision.
 """
 
 from __future__ import annotations
@@ -30,79 +28,67 @@ from millrace.session import materialize
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
-# Exact running sums: values are scaled to integers at this many decimals.
-DEFAULT_DECIMALS = 6
-_EXACT = "decimal(38,0)"
-
-
-def scaled(c: Column, decimals: int = DEFAULT_DECIMALS) -> Column:
-    """A double as an exact integer-valued decimal of ``decimals`` fixed places."""
-    return F.round(c * F.lit(10 ** decimals)).cast(_EXACT)
-
-
-def scaled_square(c: Column, decimals: int = DEFAULT_DECIMALS) -> Column:
-    s = scaled(c, decimals)
-    return (s * s).cast(_EXACT)
-
 
-def scaled_product(a: Column, b: Column, decimals: int = DEFAULT_DECIMALS) -> Column:
-    return (scaled(a, decimals) * scaled(b, decimals)).cast(_EXACT)
+def trailing_moments(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column], window_us: int,
+                     products: Sequence[tuple[str, str]] = (), ts_col: str = "ts", row_order: Sequence[str] | None = None,
+                     once: bool = False) -> DataFrame:
+    """Add, per row, moments of ``values`` over the same key's rows in ``[ts - window, ts]``.
 
-
-def unscale(c: Column, power: int = 1, decimals: int = DEFAULT_DECIMALS) -> Column:
-    """Back from a scaled sum (power 1) or a scaled sum of products (power 2) to double."""
-    return c.cast("double") / F.lit(float(10 ** (decimals * power)))
-
-
-def exact_variance(n: Column, s1: Column, s2: Column, decimals: int = DEFAULT_DECIMALS) -> Column:
-    """Population variance from a count and exact scaled sums: (n*S2 - S1^2) / n^2."""
-    num = (n.cast(_EXACT) * s2 - s1 * s1).cast(_EXACT)
-    var = num.cast("double") / (n.cast("double") * n.cast("double")) / F.lit(float(10 ** (2 * decimals)))
-    return F.when(n > 0, F.greatest(var, F.lit(0.0)))
-
-
-def trailing_sums(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column],
-                  window_us: int, ts_col: str = "ts", row_order: Sequence[str] | None = None,
-                  dedupe_on: Sequence[str] | None = None, buckets_per_window: int = 1) -> DataFrame:
-    """Add, per row, sums of expressions over the same key's rows in ``[ts - window, ts]``.
+    New columns: ``n`` (rows that have all values), ``mean_<v>`` and, for each of
+    ``products``, ``sum_<a>_<b>``: the sum of ``(a - mean a) * (b - mean b)``,
+    exactly 0 where either doesn't vary.  Values are all null or all set.
 
     ``row_order=None`` frames by time only, so rows with equal ``ts`` see each
     other.  With ``row_order`` (tie-break columns) the frame ends at the row
-    itself in ``(ts, *row_order)`` order: rows "so far".  ``dedupe_on`` drops
-    repeated copies (same key columns) inside the same shuffle.  Sum
-    expressions should be exact (integers or ``scaled`` decimals); a null
-    contribution is skipped.
-
-    Rows are shuffled once by ``keys`` plus a time bucket of width
-    ``window / buckets_per_window``; each row is copied into the next
-    ``buckets_per_window`` buckets as history, so no key is held by one task.
+    itself in ``(ts, *row_order)`` order.  ``once`` drops repeated copies of a
+    row inside the same shuffle.
+
+    Rows are shuffled once by ``keys`` plus a time bucket as wide as the
+    window, so no key is held by one task.
     """
-    width = -(-window_us // buckets_per_window)
-    tsu = "_tsu"
-    x = (df.withColumn(tsu, F.unix_micros(F.col(ts_col).cast("timestamp")))
-         .withColumn("_lag", F.explode(F.sequence(F.lit(0), F.lit(buckets_per_window))))
-         .withColumn("_bucket", F.floor(F.col(tsu) / F.lit(width)) + F.col("_lag"))
-         .withColumn("_own", F.col("_lag") == 0)
-         .drop("_lag"))
-    part = [*keys, "_bucket"]
-    x = x.repartition(*part)
-    if dedupe_on:
+    part, order = [*keys, "_bucket"], list(row_order or ())
+    x = (df.withColumn("_t", F.unix_micros(F.col(ts_col).cast("timestamp")))
+         .withColumn("_old", F.explode(F.array(F.lit(False), F.lit(True))))
+         .withColumn("_bucket", F.floor(F.col("_t") / F.lit(window_us)) + F.col("_old").cast("long"))
+         .repartition(*part))
+    if once:
         # Copies are whole-row identical: a hash distinct, clustered by the same partitioning.
         x = x.distinct()
-    x = x.select("*", *[expr.alias(f"_c_{name}") for name, expr in sums.items()])
-    if row_order:
-        upper = (Window.partitionBy(*part).orderBy(tsu, *row_order)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        upper = (Window.partitionBy(*part).orderBy(tsu)
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    lower = (Window.partitionBy(*part).orderBy(tsu)
-             .rangeBetween(Window.unboundedPreceding, -window_us - 1))
-    # One select, so Catalyst evaluates all frames sharing a specification in one Window operator.
-    framed = [(F.coalesce(F.sum(f"_c_{name}").over(upper), F.lit(0))
-               - F.coalesce(F.sum(f"_c_{name}").over(lower), F.lit(0))).alias(name) for name in sums]
-    x = x.select("*", *framed)
-    return x.where(F.col("_own")).drop(*[f"_c_{n}" for n in sums], "_own", tsu)
+    x = x.select("*", *[v.alias(f"_v_{name}") for name, v in values.items()])
+    # The bucket's own rows add up from its start, history from its end.
+    sums = Window.partitionBy(*part, "_old").orderBy(F.when(F.col("_old"), -F.col("_t")).otherwise(F.col("_t")), *order)
+    sums = (sums.rowsBetween if row_order else sums.rangeBetween)(Window.unboundedPreceding, Window.currentRow)
+    v = {name: F.col(f"_v_{name}") for name in values}
+    n = F.count(next(iter(v.values()))).over(sums)
+    parts = {"n": n}
+    for name, c in v.items():
+        parts |= {f"mean_{name}": F.avg(c).over(sums), f"low_{name}": F.min(c).over(sums), f"high_{name}": F.max(c).over(sums)}
+    for a, b in products:
+        spread = F.var_pop(v[a]) if a == b else F.covar_pop(v[a], v[b])
+        parts[f"sum_{a}_{b}"] = spread.over(sums) * n
+    x = x.select("*", F.struct(*[c.alias(name) for name, c in parts.items()]).alias("_own"))
+    # Going back in time, the last history row met is the oldest one that the frame reaches.
+    reach = F.col("_t") + F.when(F.col("_old"), F.lit(window_us)).otherwise(F.lit(0))
+    back = Window.partitionBy(*part).orderBy(reach.desc(), F.col("_old").desc(), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.select("*", F.last(F.when(F.col("_old"), F.col("_own")), ignorenulls=True).over(back).alias("_past")).where(~F.col("_old"))
+
+    own, past = F.col("_own"), F.col("_past")
+    n1, n2 = own["n"], F.coalesce(past["n"], F.lit(0))
+    total = n1 + n2
+
+    def either(name: str, both: Column) -> Column:
+        return F.when(n2 == 0, own[name]).when(n1 == 0, past[name]).otherwise(both)
+
+    apart = {name: past[f"mean_{name}"] - own[f"mean_{name}"] for name in values}
+    still = {name: F.least(own[f"low_{name}"], past[f"low_{name}"]) == F.greatest(own[f"high_{name}"], past[f"high_{name}"]) for name in values}
+    out = [total.alias("n")]
+    for name in values:
+        out.append(F.when(still[name], F.coalesce(own[f"low_{name}"], past[f"low_{name}"])).otherwise(
+            either(f"mean_{name}", own[f"mean_{name}"] + apart[name] * (n2 / total))).alias(f"mean_{name}"))
+    for a, b in products:
+        merged = own[f"sum_{a}_{b}"] + past[f"sum_{a}_{b}"] + apart[a] * apart[b] * (n1 / total) * n2
+        out.append(F.when(still[a] | still[b], F.lit(0.0)).otherwise(either(f"sum_{a}_{b}", merged)).alias(f"sum_{a}_{b}"))
+    return x.select("*", *out).drop("_t", "_old", "_own", "_past", *[f"_v_{name}" for name in values])
 
 
 def with_time_bucket(df: DataFrame, bucket_us: int, ts_col: str = "ts",

@@ -34,8 +34,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-DECIMALS = 6
-SCALE = 10 ** DECIMALS
+# Every double is a whole multiple of this fraction, so sums of multiples are exact at any size.
+UNIT = 1 << 1074
 # transformWithState keeps its state in RocksDB.
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Entries per stored slice of a trailing window's history.
@@ -48,9 +48,10 @@ SLICE_KEY_SCHEMA = "slice bigint"
 SLICE_VALUE_SCHEMA = "items binary"
 
 
-def scaled_int(x: float) -> int:
-    """A value as an integer at six decimals, rounding halves away from zero (as the batch jobs do)."""
-    return int(math.copysign(math.floor(abs(x) * SCALE + 0.5), x))
+def multiple(x: float) -> int:
+    """A finite value as a whole number of ``1 / UNIT``."""
+    over, under = x.as_integer_ratio()
+    return over * (UNIT // under)
 
 
 class Processor:
@@ -282,21 +283,21 @@ class RollingStats(Processor):
             t = rows[i]["ts_us"]
             j = i
             while j < len(rows) and rows[j]["ts_us"] == t:
-                x = scaled_int(rows[j]["value"])
-                m["hist"].append((t, x))
+                x = multiple(rows[j]["value"])
+                m["hist"].append((t, rows[j]["value"]))
                 m["n"] += 1
                 m["s1"] += x
                 m["s2"] += x * x
                 j += 1
             while m["hist"] and m["hist"][0][0] < t - self.window_us:
-                _, x = m["hist"].popleft()
+                x = multiple(m["hist"].popleft()[1])
                 m["n"] -= 1
                 m["s1"] -= x
                 m["s2"] -= x * x
             n = m["n"]
-            mean = (float(m["s1"]) / SCALE) / n
-            var = float(n * m["s2"] - m["s1"] * m["s1"]) / (float(n) * float(n)) / float(SCALE * SCALE)
-            std = math.sqrt(max(var, 0.0))
+            # Division of whole numbers rounds only once.
+            mean = m["s1"] / (n * UNIT)
+            std = math.sqrt((n * m["s2"] - m["s1"] * m["s1"]) / (n * n * UNIT * UNIT))
             for r in rows[i:j]:
                 v = r["value"]
                 out.append((r["reading_id"], device, series, t, v, n, mean, std,
@@ -333,6 +334,24 @@ class AsOf(Processor):
         return [(r["reading_id"], device, r["ts_us"], *vals, flagged) for r, vals, flagged in self.vectors(m, rows)]
 
 
+class Latest(Processor):
+    """Each reading with the latest value of every series of its device so far, whichever series those are."""
+
+    columns = ("reading_id", "device", "series", "ts", "known", "latest")
+    output_schema = ("reading_id bigint, device string, series string, ts timestamp, "
+                     "known array<string>, latest array<double>")
+
+    def start(self, key):
+        return {"latest": {}}
+
+    def step(self, key, m, rows):
+        out = []
+        for r in rows:
+            m["latest"][r["series"]] = r["value"]
+            out.append((r["reading_id"], *key, r["series"], r["ts_us"], list(m["latest"]), list(m["latest"].values())))
+        return out
+
+
 class GaussianAdaptive(AsOf):
     """Score each vector with the previous sigma, then refit on the trailing window of unflagged vectors."""
 
@@ -359,15 +378,14 @@ class GaussianAdaptive(AsOf):
                         True if abs(z) > self.critical else None))
             if not flagged:
                 t = r["ts_us"]
-                d2 = scaled_int(dev) ** 2
-                m["hist"].append((t, d2))
+                m["hist"].append((t, dev))
                 m["n"] += 1
-                m["s2"] += d2
+                m["s2"] += multiple(dev) ** 2
                 while m["hist"] and m["hist"][0][0] < t - self.window_us:
                     _, old = m["hist"].popleft()
                     m["n"] -= 1
-                    m["s2"] -= old
-                m["sigma"] = math.sqrt((float(m["s2"]) / float(SCALE * SCALE)) / float(m["n"]))
+                    m["s2"] -= multiple(old) ** 2
+                m["sigma"] = math.sqrt(m["s2"] / (m["n"] * UNIT * UNIT))
         return out
 
 
@@ -384,21 +402,22 @@ class RidgeAdaptive(AsOf):
         self.alpha, self.window_us = alpha, window_us
 
     def start(self, key):
-        return {"latest": {}, "hist": None, "sums": [0] * 10, "model": None}
+        return {"latest": {}, "hist": None, "sums": [0] * 9, "model": None}
+
+    @staticmethod
+    def _terms(x1: float, x2: float, y: float) -> tuple:
+        """What a vector adds to the window's sums."""
+        i1, i2, iy = multiple(x1), multiple(x2), multiple(y)
+        return 1, i1, i2, iy, i1 * i1, i2 * i2, i1 * i2, i1 * iy, i2 * iy
 
     def _fit(self, s):
-        n, a1, a2, ay, a11, a22, a12, a1y, a2y = s[:9]
-        nd = float(n)
+        n, a1, a2, ay, a11, a22, a12, a1y, a2y = s
 
         def centred(sa, sb, sab):
-            return (float(n * sab - sa * sb) / float(SCALE * SCALE)) / nd
-
-        var1 = max(centred(a1, a1, a11) / nd, 0.0)
-        var2 = max(centred(a2, a2, a22) / nd, 0.0)
-        s1 = math.sqrt(var1)
-        s1 = s1 if s1 > 0 else 1.0
-        s2 = math.sqrt(var2)
-        s2 = s2 if s2 > 0 else 1.0
+            return (n * sab - sa * sb) / (n * UNIT * UNIT)
+
+        s1 = math.sqrt(centred(a1, a1, a11) / n) or 1.0
+        s2 = math.sqrt(centred(a2, a2, a22) / n) or 1.0
         a = centred(a1, a1, a11) / (s1 * s1)
         d = centred(a2, a2, a22) / (s2 * s2)
         b = centred(a1, a2, a12) / (s1 * s2)
@@ -408,7 +427,7 @@ class RidgeAdaptive(AsOf):
         det = (a + al) * (d + al) - b * b
         b1 = ((d + al) * u - b * v) / det
         b2 = ((a + al) * v - b * u) / det
-        return ((float(ay) / SCALE) / nd, b1, b2, (float(a1) / SCALE) / nd, s1, (float(a2) / SCALE) / nd, s2)
+        return ay / (n * UNIT), b1, b2, a1 / (n * UNIT), s1, a2 / (n * UNIT), s2
 
     def step(self, key, m, rows):
         (device,) = key
@@ -422,13 +441,11 @@ class RidgeAdaptive(AsOf):
             out.append((r["reading_id"], device, r["ts_us"], y, pred))
             if not flagged:
                 t = r["ts_us"]
-                i1, i2, iy = scaled_int(x1), scaled_int(x2), scaled_int(y)
-                item = (1, i1, i2, iy, i1 * i1, i2 * i2, i1 * i2, i1 * iy, i2 * iy)
-                m["hist"].append((t, item))
-                m["sums"] = [s + x for s, x in zip(m["sums"], item)]
+                m["hist"].append((t, (x1, x2, y)))
+                m["sums"] = [s + x for s, x in zip(m["sums"], self._terms(x1, x2, y))]
                 while m["hist"] and m["hist"][0][0] < t - self.window_us:
                     _, old = m["hist"].popleft()
-                    m["sums"] = [s - x for s, x in zip(m["sums"], old)]
+                    m["sums"] = [s - x for s, x in zip(m["sums"], self._terms(*old))]
                 m["model"] = self._fit(m["sums"])
         return out
 

@@ -44,8 +44,8 @@ def expected(rows, days):
         y, x = table[:, names.index("power")], np.delete(table, names.index("power"), 1)
         names.remove("power")
         mean, std = x.mean(0), x.std(0)
-        std = np.where(std < 1e-12, 1, std)
-        z, errors = (x - mean) / std, []
+        std = np.where(std < 1e-12, 0, std)
+        z, errors = (x - mean) / np.where(std == 0, 1, std), []
         for alpha in ALPHAS:
             wrong = 0
             for i in range(len(z)):

@@ -403,3 +403,14 @@ def test_naive_bayes_without_a_class(spark):
     docs = spark.createDataFrame([(1, ["good"]), (2, [])], "id int, terms array<string>")
     model = T.naive_bayes_fit(spark.createDataFrame([("Positive", ["good", "fine"])], "polarity string, terms array<string>"))
     assert T.naive_bayes_classify(docs, model, "id").count() == 2
+
+
+def test_rolling_stats_of_tiny_huge_and_constant_values(spark):
+    hours = [(0, 4e-7), (23, 2e-7), (70, 1e15), (71, 1e15 + 2), (120, 0.1), (121, 0.1), (122, 0.1), (143, 0.1)]
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, "d", "s", start + dt.timedelta(hours=h), v, None, start) for i, (h, v) in enumerate(hours)]
+    frame = spark.createDataFrame(rows, "reading_id long, device string, series string, ts timestamp, value double, is_abnormal boolean, arrived timestamp")
+    got = {r["reading_id"]: (r["n"], r["mean"], r["std"]) for r in S.rolling_stats(frame).collect()}
+    assert got[1] == (2, pytest.approx(3e-7, rel=1e-12), pytest.approx(1e-7, rel=1e-12))
+    assert got[3] == (2, 1e15 + 1, 1.0)
+    assert got[7] == (4, 0.1, 0.0)

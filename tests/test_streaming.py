@@ -121,3 +121,13 @@ def test_rolling_stream_matches_brute_force_through_a_restart(spark):
     late = [r["reading_id"] for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [9]
     assert os.path.isdir(ckpt)
+
+
+def test_tiny_and_huge_values_keep_their_statistics():
+    values = [4e-7, 2e-7, 1e15, 1e15 + 2, 3e-300]
+    stats = O.RollingStats(10, 0, 1)
+    memo = stats.start(("d", "s")) | {"hist": deque()}
+    rows = [{"ts_us": 6 * i, "reading_id": i, "value": v} for i, v in enumerate(values)]
+    got = [(r[6], r[7]) for r in stats.step(("d", "s"), memo, rows)]
+    assert got == [(4e-7, 0.0), (3e-7, pytest.approx(1e-7)), (pytest.approx(5e14), pytest.approx(5e14)), (1e15 + 1, 1.0),
+                   (pytest.approx(5e14), pytest.approx(5e14))]
