@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.timeparse import parse_timestamps_utc
 from millrace.operators import series as S
 from millrace.operators.joins import small_side
+from millrace.operators.windows import DAY_US, numbered
 from millrace.session import work_dir
 from millrace.sources.tables import load_table
 
@@ -116,6 +117,54 @@ def json_readings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_records(spark, raw_records(spark, data_dir), load_table(spark, data_dir, "series_mappings"), out_dir)
 
 
+def wide_rows(records: DataFrame) -> DataFrame:
+    """Key/value records as the rows of one wide table per file: source_file, file_modified, row_no, ts and ``values`` by key.
+
+    A file has a row for each parseable instant with a value, numbered from 0
+    in time order.  Values of one key and instant are averaged.  Rows are
+    numbered within days of a file, so a long file is not one task.
+    """
+    means = (records.select("source_file", "file_modified", "key", "value", parse_timestamps_utc("timestamp").alias("ts"))
+             .where("ts is not null and value is not null").groupBy("source_file", "ts", "key").agg(F.avg("value").alias("value")))
+    rows = means.groupBy("source_file", "ts").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("values"))
+    files = records.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
+    return numbered(rows, ["source_file"], ["ts"], DAY_US, name="row_no").join(files, "source_file").select(
+        "source_file", "file_modified", (F.col("row_no") - 1).alias("row_no"), "ts", "values")
+
+
+def map_wide_rows(rows: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Observations from wide files whose mappings each name their own time column.
+
+    ``rows`` has source_file, file_modified, row_no, and maps ``times`` and
+    ``values`` by column name.  ``mappings`` has source_file, obs_uri, data_var and
+    timestamp_var.  A mapping without a time column takes the one that the
+    file's first other mapping (by obs_uri) names.  If no mapping of a file names any, a row's
+    time is the file's modification time plus its number in milliseconds.  A
+    named column that the file lacks fails the job.
+    """
+    own = mappings.groupBy("source_file").agg(F.min_by("timestamp_var", F.when(F.col("timestamp_var").isNotNull(), F.col("obs_uri"))).alias("usual"))
+    mapped = mappings.join(own, "source_file").select(
+        "source_file", "obs_uri", "data_var", F.coalesce("timestamp_var", "usual").alias("time_var"))
+    columns = rows.select("source_file", F.explode(F.map_keys("times")).alias("time_var")).distinct()
+    read = rows.select("source_file").distinct()
+    lacking = mapped.where("time_var is not null").join(read, "source_file", "left_semi").join(
+        columns, ["source_file", "time_var"], "left_anti").select("source_file", "time_var").distinct().limit(10).collect()
+    if lacking:
+        raise ValueError(f"mappings name time columns that their files lack: {sorted(map(tuple, lacking))}")
+    generated = F.timestamp_micros(F.unix_micros("file_modified") + F.col("row_no") * 1000)
+    return (rows.select("source_file", "file_modified", "row_no", "times", F.explode("values").alias("data_var", "value"))
+            .join(mapped, ["source_file", "data_var"])
+            .select("source_file", "obs_uri", "row_no", F.when(F.col("time_var").isNull(), generated).otherwise(
+                F.try_element_at("times", "time_var")).alias("ts"), "value"))
+
+
+def ingest_wide_files(spark: SparkSession, rows: DataFrame, mappings: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the observation table of ``map_wide_rows`` and read it back."""
+    path = f"{out_dir or work_dir(spark, 'wide_files')}/observations"
+    map_wide_rows(rows, mappings).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 PROFILE_ROWS = 288
 STEP_SECONDS = 60
 

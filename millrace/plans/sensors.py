@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import KNOWN_SERIES, SERIES_LIMITS
+from millrace.operators import incidents
 from millrace.operators import series as S
 from millrace.operators.windows import DAY_US, HOUR_US
 from millrace.session import work_dir
@@ -408,3 +409,20 @@ def sensor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from millrace.sources.sensor import sensor_scan as scan
     return scan(spark, readings(spark, data_dir), ["press-0001:pressure", "press-0001:flow"],
                 "2025-02-01T00:00:00Z", "2025-02-07T23:59:59Z")
+
+
+# ---------------------------------------------------------------- incidents
+
+DEVICE_INCIDENTS_SQL = READINGS_CTE + """
+, last AS (SELECT device, series, ts, arg_max(coalesce(value, 'NaN'::DOUBLE), (arrived, reading_id)) AS value FROM r GROUP BY device, series, ts)
+, b AS (SELECT device, last.series, ts FROM last JOIN lim ON last.series = lim.series
+        WHERE NOT isnan(value) AND (value < minimum OR value > maximum))
+, o AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 6 HOUR, false)::INT AS opens FROM b WINDOW w AS (PARTITION BY device ORDER BY ts))
+, i AS (SELECT *, sum(opens) OVER (PARTITION BY device ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS incident FROM o)
+SELECT device, min(ts) AS started, max(ts) AS ended, count(*) AS breaches, count(DISTINCT series) AS series_hit FROM i GROUP BY device, incident
+"""
+
+
+def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's limit breaches as incidents, with six quiet hours between two of them."""
+    return incidents.device_incidents(readings(spark, data_dir))

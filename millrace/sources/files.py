@@ -9,10 +9,14 @@ empty one (empty string).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators.numbering import range_numbered
+
 # A value no real field holds, so that only unquoted empty fields read as null.
 _NULL_MARK = "\u0000"
 
@@ -24,8 +28,14 @@ READING_RECORD_SCHEMA = T.StructType([
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool = False, sep: str = ",",
-             header: bool = True) -> None:
-    """Write UTF-8 CSV with a header; leading and trailing spaces are kept."""
+             header: bool = True, index: str | None = None, order: Sequence[str | Column] = ()) -> None:
+    """Write UTF-8 CSV with a header; leading and trailing spaces are kept.
+
+    With ``index``, a first column of that name numbers the rows 0, 1, 2, ... in
+    ``order``, through all files in turn.
+    """
+    if index:
+        df = range_numbered(df, order, index)
     (df.write.mode(mode)
      .option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
      .option("quoteAll", quote_all).option("encoding", "UTF-8")
