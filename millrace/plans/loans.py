@@ -11,7 +11,8 @@ from millrace.functions.cleaning import coerce_numeric, rescale_where
 from millrace.operators import cleaning as CL
 from millrace.operators import features as FE
 from millrace.operators import profiling as PR
-from millrace.session import work_dir
+from millrace.operators.scoring import accuracy_report, stored_weights, weighted_probability
+from millrace.session import materialize, work_dir
 from millrace.sources import catalog, files
 from millrace.sources.tables import load_table, table_path
 
@@ -245,13 +246,33 @@ def score_prepared_loans(prepared: DataFrame, model_path: str, keep: tuple[str,
                          vector_to_array("probability")[1].alias("probability"))
 
 
-def loan_score(spark: SparkSession, data_dir: str, model_path: str,
-               database: str = "millrace_sources") -> DataFrame:
-    """Score every loan with a stored classifier: one row per ``loanid`` with prediction and probability.
+def loan_score(spark: SparkSession, data_dir: str, database: str = "millrace_sources") -> DataFrame:
+    """Score every loan with the classifier in ``stored_models``: one row per ``loanid`` with prediction and probability.
 
     The loan table is read from the catalog and prepared as for the CSV
-    export (first application per loan, cleaned, purpose and tenure coded);
-    the stored pipeline one-hot codes term and home ownership and predicts.
+    export (first application per loan, cleaned, purpose and tenure coded).
     """
     name = catalog.register_parquet_table(spark, database, LOAN_TABLE, table_path(data_dir, LOAN_TABLE))
-    return score_prepared_loans(prepare_loans(catalog.table_scan(spark, name)), model_path)
+    weights = stored_weights(load_table(spark, data_dir, "stored_models"), "loan")
+    scored = prepare_loans(catalog.table_scan(spark, name)).select("loanid", weighted_probability(weights).alias("probability"))
+    return scored.select("loanid", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
+
+
+def loan_grant_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn the lender's decisions and score every loan, undecided ones included.
+
+    A loan's decision is that on its first application.  A fifth of the
+    decided loans, by a hash of ``loanid``, is held out.  ``out_dir`` gets the fitted ``model`` (see
+    ``score_prepared_loans``) and ``accuracy`` on the held-out loans.
+    """
+    out_dir = out_dir or work_dir(spark, "loan_grant_model")
+    raw = loans(spark, data_dir)
+    decided = raw.groupBy("loanid").agg(F.min("row_id").alias("row_id")).join(
+        load_table(spark, data_dir, "loan_decisions"), "row_id", "left").select("loanid", "granted")
+    role = F.when(F.col("granted").isNull(), "open").otherwise(FE.split_side("loanid", 0.2))
+    rows = materialize(prepare_loans(raw).join(decided, "loanid").withColumn("role", role))
+    fit_loan_classifier(rows.where("role = 'train'"), "granted", f"{out_dir}/model")
+    scored = score_prepared_loans(rows, f"{out_dir}/model", ("loanid", "role", "granted")).withColumn(
+        "prediction", F.col("probability") > 0.5)
+    accuracy_report(scored.where("role = 'test'"), "granted", ["probability"]).write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    return scored.select("loanid", "role", "granted", "probability", "prediction")

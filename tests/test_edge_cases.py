@@ -17,6 +17,7 @@ from millrace.operators import features as FE
 from millrace.operators import regression as R
 from millrace.operators import series as S
 from millrace.operators import text as T
+from millrace.operators.scoring import stored_weights, weighted_probability
 from millrace.operators.windows import DAY_US
 from millrace.sources import files
 
@@ -295,14 +296,15 @@ def test_one_hot_wide_keeps_every_category_and_zero_for_missing(spark):
     assert [(r["homeownership_Own Home"], r["homeownership_Rent"]) for r in out] == [(0, 1), (1, 0), (0, 0)]
 
 
-def test_logistic_score_from_a_coefficient_table(spark):
-    from millrace.operators.scoring import logistic_score
-
-    df = spark.createDataFrame([(0.0, 0.0), (1.0, 2.0), (None, 1.0)], "a double, b double")
-    got = [r[0] for r in df.select(logistic_score(df, {"a": 2.0, "b": -0.5}, 0.25)).collect()]
-    assert got[0] == pytest.approx(1 / (1 + math.exp(-0.25)))
-    assert got[1] == pytest.approx(1 / (1 + math.exp(-(0.25 + 2.0 - 1.0))))
-    assert got[2] is None
+def test_probability_from_a_table_of_weights(spark):
+    weights = [("intercept", 1.0, 0.25), ("a", 3.0, 2.0), ("b", 0.0, -0.5), ("c=Own, home", 0.0, 1.5)]
+    models = spark.createDataFrame([("m", *w) for w in weights] + [("other", "a", 0.0, 9.0)], "model string, feature string, fill double, weight double")
+    rows = [(0.0, 0, None), (1.0, 2, "Own, home"), (None, 1, "x"), (float("nan"), None, "x")]
+    df = spark.createDataFrame(rows, "a double, b int, c string")
+    got = [r[0] for r in df.select(weighted_probability(stored_weights(models, "m"))).collect()]
+    assert got == pytest.approx([1 / (1 + math.exp(-z)) for z in (0.25, 0.25 + 2 - 1 + 1.5, 0.25 + 6 - 0.5, 0.25 + 6)])
+    with pytest.raises(ValueError, match="missing"):
+        stored_weights(models, "missing")
 
 
 def test_gaussian_adaptive_carries_sigma_across_a_long_gap(spark):

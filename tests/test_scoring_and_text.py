@@ -19,7 +19,7 @@ def test_loan_scoring_with_a_stored_pipeline(spark, small_dir):
     labelled = prepared.withColumn("granted", (F.coalesce(F.col("creditscore"), F.lit(0.0)) > 700).cast("int"))
     path = os.path.join(work_dir(spark, "loan_model_test"), "model")
     loans.fit_loan_classifier(labelled, "granted", path)
-    scored = loans.loan_score(spark, small_dir, path)
+    scored = loans.score_prepared_loans(loans.prepare_loans(loans.loans(spark, small_dir)), path)
     assert scored.columns == ["loanid", "prediction", "probability"]
     assert scored.count() == prepared.count() == scored.select("loanid").distinct().count()
     assert scored.where(F.col("prediction").isNull()).count() == 0
