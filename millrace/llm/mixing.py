@@ -9,14 +9,15 @@ number of documents nor the expected number of words, until one of them
 reaches 0 or 1.  Drawing each document by itself would miss both totals.
 
 Sources are cut into blocks that tasks decide separately.  A block leaves two
-documents open at most; these meet in the next round, until two are left per
-source, where the choice closest to the target is taken.
+documents open at most, and holds back a few more, each up to twice as long as
+the one before.  These meet in the next round, until a source has only such a
+handful left.  Of all ways to take some of them, the one closest to the target
+is chosen: with lengths that double, some choice comes close to any sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from millrace.session import materialize
 CEILING = 3.0
 #: Documents that one task decides at a time.
 BLOCK = 5_000
+#: Documents that a block holds back for the last choice.
+RUNGS = 16
 _EDGE = 1e-9
 
 
@@ -65,8 +68,7 @@ def fly(chance: np.ndarray, rows: np.ndarray, words: np.ndarray, seed: int) -> n
     """Inclusion chances moved to 0 or 1, all but two at most, with both totals kept.
 
     Three documents always allow a move: the cross product of their rows and
-    words changes neither sum.  Long documents go first, so that what stays
-    open is short.
+    words changes neither sum.
     """
     rng = np.random.default_rng(seed)
     order = np.argsort(-words, kind="stable").tolist()
@@ -90,15 +92,70 @@ def fly(chance: np.ndarray, rows: np.ndarray, words: np.ndarray, seed: int) -> n
     return np.where(np.array(p) <= _EDGE, 0.0, np.where(np.array(p) >= 1 - _EDGE, 1.0, p))
 
 
-def land(chance: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The few open chances set to 0 or 1 so that the words taken come closest to those expected."""
+def ladder(words: np.ndarray) -> np.ndarray:
+    """Up to ``RUNGS`` documents, from the shortest up, none longer than all before it together where there is a choice.
+
+    Some of them come close to any number of words up to their sum.
+    """
+    order = np.argsort(words, kind="stable")
+    lengths, open_, rungs, total = words[order], np.ones(len(words), bool), [], 0.0
+    while len(rungs) < min(RUNGS, len(words)):
+        at = int(np.searchsorted(lengths, total, "right")) - 1
+        while at >= 0 and not open_[at]:
+            at -= 1
+        if at < 0:
+            at = int(open_.argmax())
+        open_[at] = False
+        rungs.append(order[at])
+        total += lengths[at]
+    return np.array(rungs, int)
+
+
+def land(chance: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The few open chances set to 0 or 1 so that the words taken, and then the rows, come closest to those expected."""
     chance = chance.copy()
     left = np.flatnonzero((chance > 0) & (chance < 1))
-    expected = float(chance[left] @ words[left])
-    chance[left] = min(product((0.0, 1.0), repeat=len(left)), key=lambda x: abs(np.dot(x, words[left]) - expected))
+    # The sums of all subsets: document i is in those whose number has bit i.
+    off_words, off_rows = np.array([-chance[left] @ words[left]]), np.array([-chance[left] @ rows[left]])
+    for at in left:
+        off_words = np.concatenate([off_words, off_words + words[at]])
+        off_rows = np.concatenate([off_rows, off_rows + rows[at]])
+    best = int(np.argmin(np.abs(off_words) + np.abs(off_rows)))
+    chance[left] = [best >> i & 1 for i in range(len(left))]
+    return chance
+
+
+def decide_giants(chance: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Chances with those of documents decided whose length the others couldn't make up for if they went the other way.
+
+    The others' chances rise or fall in turn, so the expected words stay.
+    """
+    chance = chance.copy()
+    for at in np.argsort(-words, kind="stable").tolist():
+        open_ = (chance > _EDGE) & (chance < 1 - _EDGE)
+        open_[at] = False
+        spare, room = float(chance[open_] @ words[open_]), float((1 - chance[open_]) @ words[open_])
+        more, less = words[at] * (1 - chance[at]), words[at] * chance[at]
+        if more <= spare and less <= room:
+            break
+        if more - spare < less - room:
+            chance[at] = 1.0
+            chance[open_] *= 1 - min(1.0, more / spare if spare else 0.0)
+        else:
+            chance[at] = 0.0
+            chance[open_] += (1 - chance[open_]) * min(1.0, less / room if room else 0.0)
     return chance
 
 
+def settle(chance: np.ndarray, rows: np.ndarray, words: np.ndarray, seed: int, last: bool) -> np.ndarray:
+    """One block's chances moved to 0 or 1: all in the last round, all but a ladder and two others before."""
+    chance = decide_giants(chance, words)
+    flying = np.ones(len(chance), bool)
+    flying[ladder(words)] = False
+    chance[flying] = fly(chance[flying], rows[flying], words[flying], seed)
+    return land(chance, rows, words) if last else chance
+
+
 def _decide(last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["block"]):
@@ -106,8 +163,7 @@ def _decide(last: bool):
                 table.column(c).to_numpy().copy() for c in ("chance", "rows", "words", "block"))
             edges = [*starts(table, ["block"]).tolist(), table.num_rows]
             for a, b in zip(edges, edges[1:]):
-                own = fly(chance[a:b], rows[a:b], words[a:b], int(block[a]) & 0x7FFFFFFF)
-                chance[a:b] = land(own, words[a:b]) if last else own
+                chance[a:b] = settle(chance[a:b], rows[a:b], words[a:b], int(block[a]) & 0x7FFFFFFF, last)
             table = table.drop(["chance", "block"]).append_column("chance", pa.array(chance))
             yield from table.to_batches()
     return run
@@ -177,10 +233,10 @@ def mix(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", text_col
         source_column: str = "source", ceiling: float = CEILING) -> DataFrame:
     """The mixed corpus: each row, with all of its columns, as often as ``plan_mix`` takes it."""
     plan = plan_mix(docs, weights, id_column, text_column, source_column, ceiling).where("copies > 0").select(
-        F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("version").alias("_version"), "copies")
-    plan = plan.withColumnRenamed("copies", "_copies")
-    mine = docs.withColumn("_own", F.xxhash64(F.col(f"`{text_column}`").cast("string")))
-    same = (F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version"))
-            & F.col(f"`{source_column}`").cast("string").eqNullSafe(F.col("_source")))
-    return (mine.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(f"`{c}`" for c in docs.columns)))
+        F.struct("id", "source", "version").alias("taken"), "copies")
+    # The rows travel as one column, so none of theirs can clash with others.
+    mine = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col(f"`{id_column}`").alias("id"), F.col(f"`{source_column}`").cast("string").alias("source"),
+        F.xxhash64(F.col(f"`{text_column}`").cast("string")).alias("version")).alias("own"))
+    same = [F.col(f"own.{c}").eqNullSafe(F.col(f"taken.{c}")) for c in ("id", "source", "version")]
+    return mine.join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -282,8 +282,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     classes = text_classes(docs, id_column, text_column, threshold, width)
     order = F.struct(F.col("first_id").isNull(), "first_id", "key")
     kept = classes.groupBy("root").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept")).select(
-        F.col("kept.key").alias("_key"), F.col("kept.first_id").alias("_id"))
+        "kept.key", F.col("kept.first_id").alias("id"))
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
-    rows = docs.withColumn("_own", F.unhex(F.md5(text.cast("binary"))))
-    out = rows.join(kept, (F.col("_own") == F.col("_key")) & F.col(f"`{id_column}`").eqNullSafe(F.col("_id")))
-    return out.dropDuplicates(["_own"]).select(*(f"`{c}`" for c in docs.columns))
+    # The rows travel as one column, so none of theirs can clash with others.
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text.cast("binary"))).alias("own_key"), F.col(f"`{id_column}`").alias("own_id"))
+    out = rows.join(kept, (F.col("own_key") == F.col("key")) & F.col("own_id").eqNullSafe(F.col("id")))
+    return out.dropDuplicates(["own_key"]).select("row.*")

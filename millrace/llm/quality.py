@@ -21,8 +21,8 @@ from millrace.session import materialize
 
 #: Relative width of a sketch bucket.
 PRECISION = 0.02
-#: Documents that a language and source need for thresholds of their own.
-OWN_GROUP = 200
+#: Documents at which a group's own quantiles weigh as much as those of the wider group around it.
+EVEN_WEIGHT = 200
 #: Measures with the least spread that counts as ordinary variation.
 MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "duplicate_line_share": 0.1, "repeat_share": 0.12}
 #: Spreads beyond the upper quartile at which a document fails.
@@ -127,8 +127,9 @@ def quantiles(sketch: DataFrame, keys: list[str], shares: dict[str, float]) -> D
 def fences(sketch: DataFrame) -> DataFrame:
     """The highest accepted value of each measure, one row per lang and source.
 
-    A group under ``OWN_GROUP`` documents takes its language's merged sketch,
-    and a language under that number the sketch of all documents.
+    Quantiles of a few documents say little, so a group's are averaged with its
+    language's, and those with all documents'.  The weight of the smaller group grows with
+    its size; no number of documents changes a threshold abruptly.
     """
     shares = {"mid": 0.5, "high": 0.75}
     own = quantiles(sketch, ["lang", "source"], shares)
@@ -138,8 +139,9 @@ def fences(sketch: DataFrame) -> DataFrame:
         F.col("measure").alias("o"), *(F.col(c).alias(f"all_{c}") for c in shares))
     joined = (own.join(by_lang, own.lang.eqNullSafe(F.col("l")) & (own.measure == F.col("m")))
               .join(overall, F.col("measure") == F.col("o")))
-    pick = lambda c: (F.when(F.col("n") >= OWN_GROUP, F.col(c)).when(F.col("lang_n") >= OWN_GROUP, F.col(f"lang_{c}"))
-                      .otherwise(F.col(f"all_{c}")))
+    own_weight, lang_weight = (F.col(n) / (F.col(n) + EVEN_WEIGHT) for n in ("n", "lang_n"))
+    wider = lambda c: lang_weight * F.col(f"lang_{c}") + (1 - lang_weight) * F.col(f"all_{c}")
+    pick = lambda c: own_weight * F.col(c) + (1 - own_weight) * wider(c)
     least = F.create_map(*(x for name, value in MEASURES.items() for x in (F.lit(name), F.lit(value))))
     fence = pick("high") + FENCE * F.greatest(pick("high") - pick("mid"), least[F.col("measure")])
     return joined.groupBy("lang", "source").agg(*(

@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from millrace.llm import mixing
 
 
@@ -46,11 +48,22 @@ def test_flight_keeps_both_totals():
     assert np.abs(mean - chance[:30]).max() < 0.05
 
 
+@pytest.mark.parametrize("n", [50, 80, 400, 3000])
+def test_sources_of_fifty_documents_come_within_a_percent(n):
+    rng = np.random.default_rng(n)
+    for seed in range(20):
+        words = np.minimum(np.exp(rng.normal(4.5, 1.6, n)).astype(int) + 1, 20_000)
+        chance = np.full(n, rng.uniform(0.05, 0.95))
+        taken = mixing.settle(chance, np.ones(n), words, seed, True)
+        assert set(taken) <= {0, 1}
+        assert taken @ words == pytest.approx(chance @ words, rel=0.01)
+
+
 def corpus(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.randint(0, 60) + str(i), rng.choice(["b", "a", "a", "a", "é", None]), i) for i in range(3000)]
     rows += [(5000, "same text", "a", 1)] * 2 + [(None, "no id", "a", 1), (None, None, "b", 1), (5001, "", "b", 1)]
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, copies int").withColumn("row", F.lit(1)).withColumn("_own", F.lit(2))
 
 
 def test_taken_words_come_near_the_targets(spark, monkeypatch):
