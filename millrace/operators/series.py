@@ -245,20 +245,22 @@ def series_extent(readings: DataFrame, requested: Sequence[tuple[str, str]] = ()
 
 
 def align_asof(readings: DataFrame, series: Sequence[str], entity: Sequence[str] = ("device",),
-               bucket_us: int = DAY_US) -> DataFrame:
+               bucket_us: int = DAY_US, tolerance_us: int | None = None) -> DataFrame:
     """As-of vectors: once every chosen series has reported, each reading emits the latest values.
 
     Output per emitting reading: ``reading_id, *entity, ts``, one column per
     series, and ``flagged`` (any member's latest reading flagged true).  Running
     values are computed per (entity, day bucket) and completed with the
-    carried last values of earlier buckets.
+    carried last values of earlier buckets.  With ``tolerance_us``, vectors
+    with a member older than that are dropped.
     """
     x = with_time_bucket(readings.where(F.col("series").isin(list(series))), bucket_us)
     # Copies repeat the whole row; removing them here reuses the (entity, bucket) shuffle.
     x = x.repartition(*entity, "_bucket").distinct()
     w = (Window.partitionBy(*entity, "_bucket").orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    member = F.struct(F.col("value").alias("v"), F.coalesce(F.col("is_abnormal"), F.lit(False)).alias("f"))
+    member = F.struct(F.col("value").alias("v"), F.coalesce(F.col("is_abnormal"), F.lit(False)).alias("f"),
+                      F.unix_micros("ts").alias("t"))
     items = [f"_m_{s}" for s in series]
     x = x.select("*", *[F.last(F.when(F.col("series") == s, member), ignorenulls=True).over(w).alias(f"_m_{s}")
                         for s in series])
@@ -266,6 +268,8 @@ def align_asof(readings: DataFrame, series: Sequence[str], entity: Sequence[str]
     complete = F.lit(True)
     for s in series:
         complete = complete & F.col(f"_m_{s}").isNotNull()
+        if tolerance_us is not None:
+            complete = complete & (F.unix_micros("ts") - F.col(f"_m_{s}.t") <= tolerance_us)
     flagged = F.lit(False)
     for s in series:
         flagged = flagged | F.col(f"_m_{s}.f")

@@ -8,9 +8,9 @@ aggregates, so no text or model passes through the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import text as TX
@@ -19,27 +19,6 @@ from millrace.operators.features import rating_class
 from millrace.operators.joins import small_side
 from millrace.session import materialize
 
-# Common function words per language, used as evidence for language detection.
-LANGUAGE_PROFILES = {
-    "en": ["the", "and", "of", "to", "in", "is", "that", "it", "was", "for", "with", "as", "on", "be", "at",
-           "this", "by", "not", "are", "from", "have", "you", "he", "she", "they"],
-    "fr": ["le", "la", "les", "des", "et", "est", "un", "une", "du", "que", "qui", "dans", "pour", "pas",
-           "sur", "au", "avec", "il", "elle", "nous", "vous", "ce", "sont", "mais", "ou"],
-    "de": ["der", "die", "das", "und", "ist", "nicht", "ein", "eine", "zu", "den", "mit", "von", "auf",
-           "für", "sich", "dem", "des", "im", "es", "ich", "wir", "sie", "auch", "oder", "aber"],
-    "es": ["el", "los", "las", "y", "en", "es", "por", "con", "para", "no", "se", "del", "al", "lo",
-           "como", "una", "su", "pero", "muy", "también", "esta", "son", "sus", "le", "ya"],
-}
-
-# A small English polarity/subjectivity lexicon: word -> (polarity, subjectivity).
-ENGLISH_LEXICON = {
-    "good": (0.7, 0.6), "great": (0.8, 0.75), "excellent": (1.0, 1.0), "wonderful": (1.0, 1.0),
-    "amazing": (0.6, 0.9), "nice": (0.6, 1.0), "love": (0.5, 0.6), "happy": (0.8, 1.0), "best": (1.0, 0.3),
-    "fine": (0.4, 0.5), "bad": (-0.7, 0.67), "poor": (-0.4, 0.6), "terrible": (-1.0, 1.0),
-    "awful": (-1.0, 1.0), "horrible": (-1.0, 1.0), "worst": (-1.0, 1.0), "hate": (-0.8, 0.9),
-    "sad": (-0.5, 1.0), "boring": (-1.0, 1.0), "ugly": (-0.7, 1.0),
-}
-
 
 def tokenize_terms(df: DataFrame, id_col: str, text_col: str,
                    stop_words: Sequence[str] = REVIEW_STOP_WORDS) -> DataFrame:
@@ -123,63 +102,42 @@ def split_sentences(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select(id_col, F.col("pos").cast("int").alias("pos"), "sentence"))
 
 
-def _profile_table(spark, profiles: Mapping[str, Sequence[str]]) -> DataFrame:
-    rows = [(lang, w) for lang, words in profiles.items() for w in words]
-    return spark.createDataFrame(rows, "language string, word string")
+def _lower_words(text_col: str) -> Column:
+    return TX.word_tokens(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def _among(words: Collection[str]):
+    return lambda word: word.isin(*words)
 
 
-def detect_language(df: DataFrame, id_col: str, text_col: str,
-                    profiles: Mapping[str, Sequence[str]] = LANGUAGE_PROFILES) -> DataFrame:
-    """Most likely language per document by profile-word votes; 'und' without evidence.
+def detect_language(df: DataFrame, id_col: str, text_col: str, profiles: Mapping[str, Collection[str]]) -> DataFrame:
+    """Most likely language of each text by how many of its words each language's list has; 'und' without any.
 
-    Lower-cased word tokens are joined to the (small, broadcast) profile
-    table, and one aggregate per document, over the matches and one
-    vote-less row per document, counts the votes of every language.  The language with most votes wins, ties
-    going to the alphabetically first; ``evidence`` is its vote count.
+    Ties go to the alphabetically first language; ``evidence`` is the number
+    of words.  The lists are small and become part of the expression, so
+    texts are neither shuffled nor joined.
     """
-    languages = sorted(profiles)
-    profile = _profile_table(df.sparkSession, profiles)
-    n_profile = sum(len(words) for words in profiles.values())
-    words = df.select(id_col, F.explode(TX.word_tokens(F.lower(F.col(text_col)))).alias("word"))
-    hits = words.join(small_side(profile, rows=n_profile), "word").select(id_col, "language")
-    # One vote-less row per document keeps documents without evidence.
-    every = df.select(id_col, F.lit(None).cast("string").alias("language"))
-    votes = (hits.unionByName(every)
-             .groupBy(id_col)
-             .agg(*[F.count(F.when(F.col("language") == lang, 1)).alias(f"_votes_{i}")
-                    for i, lang in enumerate(languages)]))
-    # Most votes first, then the earliest language name.
-    best = F.greatest(*[F.struct(F.col(f"_votes_{i}").alias("votes"), F.lit(-i).alias("rank"),
-                                 F.lit(lang).alias("language"))
-                        for i, lang in enumerate(languages)])
-    return votes.select(id_col, F.when(best["votes"] > 0, best["language"]).otherwise(F.lit("und")).alias("language"),
-                        best["votes"].cast("bigint").alias("evidence"))
-
-
-def sentiment_by_language(df: DataFrame, id_col: str, text_col: str, lang_col: str,
-                          lexicon: Mapping[str, tuple[float, float]] = ENGLISH_LEXICON,
+    counts = [F.struct(F.size(F.filter("words", _among(profiles[lang]))).alias("hits"), F.lit(-i).alias("rank"), F.lit(lang).alias("language"))
+              for i, lang in enumerate(sorted(profiles))]
+    best = df.select(id_col, _lower_words(text_col).alias("words")).select(id_col, F.array_max(F.array(*counts)).alias("best"))
+    return best.select(id_col, F.when(F.col("best.hits") > 0, F.col("best.language")).otherwise("und").alias("language"),
+                       F.col("best.hits").cast("bigint").alias("evidence"))
+
+
+def sentiment_by_language(df: DataFrame, id_col: str, text_col: str, lang_col: str, lexicon: Mapping[str, tuple[float, float]],
                           language: str = "en") -> DataFrame:
-    """Mean polarity and subjectivity of lexicon words for English texts.
+    """Mean polarity and subjectivity of the lexicon's words in texts of one language.
 
-    Other languages get ``needs_translation`` true and null scores; English
-    texts without lexicon words score 0.  The lexicon is a small broadcast table.
+    Texts in others get ``needs_translation`` true and null scores; those
+    without any of the words score 0.  As with ``detect_language``, texts stay where they are.
     """
-    spark = df.sparkSession
-    lex = spark.createDataFrame([(w, float(p), float(s)) for w, (p, s) in lexicon.items()],
-                                "word string, polarity double, subjectivity double")
-    english = df.where((F.col(lang_col) == language) & F.col(text_col).isNotNull())
-    words = english.select(id_col, F.explode(TX.word_tokens(F.lower(F.col(text_col)))).alias("word"))
-    hits = (words.join(small_side(lex, rows=len(lexicon)), "word")
-            .select(id_col, F.lit(None).cast("string").alias("_lang"), "polarity", "subjectivity"))
-    # One score-less row per document carries its language, so one aggregate
-    # per document keeps every document without a join back.
-    every = df.select(id_col, F.col(lang_col).cast("string").alias("_lang"),
-                      F.lit(None).cast("double").alias("polarity"), F.lit(None).cast("double").alias("subjectivity"))
-    scores = (hits.unionByName(every).groupBy(id_col)
-              .agg(F.max("_lang").alias("_lang"), F.avg("polarity").alias("polarity"),
-                   F.avg("subjectivity").alias("subjectivity"), F.count("polarity").alias("matched")))
-    is_en = F.coalesce(F.col("_lang") == language, F.lit(False))
-    return scores.select(id_col, F.col("_lang").alias("language"), (~is_en).alias("needs_translation"),
-                         F.when(is_en, F.coalesce("polarity", F.lit(0.0))).alias("polarity"),
-                         F.when(is_en, F.coalesce("subjectivity", F.lit(0.0))).alias("subjectivity"),
-                         F.when(is_en, F.col("matched")).cast("bigint").alias("matched"))
+    scores = F.create_map(*[x for word, (p, s) in lexicon.items() for x in (
+        F.lit(word), F.struct(F.lit(float(p)).alias("polarity"), F.lit(float(s)).alias("subjectivity")))])
+    known = F.coalesce(F.col(lang_col) == language, F.lit(False))
+    found = df.select(id_col, F.col(lang_col).cast("string").alias("language"), known.alias("known"), F.when(
+        known, F.filter(_lower_words(text_col), _among(list(lexicon)))).alias("words"))
+    found = found.select(id_col, "language", "known", F.transform("words", lambda w: F.try_element_at(scores, w)).alias("hits"))
+    mean = lambda name: F.when(F.col("known"), F.when(F.size("hits") > 0, F.aggregate(
+        "hits", F.lit(0.0), lambda total, hit: total + hit[name]) / F.size("hits")).otherwise(0.0)).alias(name)
+    return found.select(id_col, "language", (~F.col("known")).alias("needs_translation"), mean("polarity"), mean("subjectivity"),
+                        F.when(F.col("known"), F.size("hits")).cast("bigint").alias("matched"))

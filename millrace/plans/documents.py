@@ -39,22 +39,28 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.split_sentences(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text")
 
 
+def language_words(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The common words of each language, from the fixed table of word lists."""
+    lists = load_table(spark, data_dir, "word_lists").where("list != 'sentiment'")
+    return {r["list"]: r["words"] for r in lists.groupBy("list").agg(F.sort_array(F.collect_set("word")).alias("words")).collect()}
+
+
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most likely language of each document from function-word votes, or 'und'."""
-    return T.detect_language(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text")
+    """Most likely language of each document by the common words it holds, or 'und'."""
+    return T.detect_language(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text", language_words(spark, data_dir))
 
 
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity and subjectivity of English documents; other languages need translation."""
+    words = load_table(spark, data_dir, "word_lists").where("list = 'sentiment'").collect()
     docs = documents(spark, data_dir).select("doc_id", "text", "lang")
-    return T.sentiment_by_language(docs, "doc_id", "text", "lang")
+    return T.sentiment_by_language(docs, "doc_id", "text", "lang", {r["word"]: (r["polarity"], r["subjectivity"]) for r in words})
 
 
 def language_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often detection agrees with the recorded language, per recorded language."""
-    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
-    detected = T.detect_language(docs, "doc_id", "text")
-    joined = docs.select("doc_id", "lang").join(detected, "doc_id")
-    return joined.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"),
-                                      F.avg((F.col("language") == F.col("lang")).cast("double")).alias("agreement"),
-                                      F.count(F.when(F.col("language") == "und", 1)).alias("undetermined"))
+    docs = documents(spark, data_dir).select(F.struct("doc_id", "lang").alias("doc"), "text")
+    detected = T.detect_language(docs, "doc", "text", language_words(spark, data_dir))
+    return detected.groupBy(F.col("doc.lang").alias("lang")).agg(
+        F.count(F.lit(1)).alias("documents"), F.avg((F.col("language") == F.col("doc.lang")).cast("double")).alias("agreement"),
+        F.count(F.when(F.col("language") == "und", 1)).alias("undetermined"))

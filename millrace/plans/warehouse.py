@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.session import work_dir
 from millrace.sources import catalog
-from millrace.sources.tables import load_table
+from millrace.sources.tables import load_table, table_path
 
 SOURCE_TABLES = ["sensor_readings", "raw_readings", "series_mappings", "cycle_profile", "cycle_runs",
                  "loan_applications", "hr_employees", "hr_survey", "student_records", "buyer_profiles",
@@ -37,8 +37,12 @@ WAREHOUSE_IMPORT_SQL = " UNION ALL ".join(
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count" for t in SOURCE_TABLES)
 
 
-def warehouse_import(spark: SparkSession, data_dir: str, database: str = "millrace_warehouse") -> DataFrame:
-    """Import every source table into snappy Parquet catalog tables and report a manifest."""
-    location = work_dir(spark, "warehouse_import")
-    sources = catalog.parquet_sources(spark, data_dir, SOURCE_TABLES)
-    return catalog.import_tables(spark, sources, database, location)
+def warehouse_import(spark: SparkSession, data_dir: str, database: str = "millrace_warehouse",
+                     source: str = "millrace_operations") -> DataFrame:
+    """Import every table that the source database lists into snappy Parquet catalog tables and report a manifest.
+
+    The plant's operational tables are registered as the source database first.
+    """
+    for name in SOURCE_TABLES:
+        catalog.register_parquet_table(spark, source, name, table_path(data_dir, name))
+    return catalog.import_tables(spark, catalog.database_sources(spark, source), database, work_dir(spark, "warehouse_import"))

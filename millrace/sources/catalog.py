@@ -84,9 +84,9 @@ def import_tables(spark: SparkSession, sources: Mapping[str, DataFrame], databas
     return manifest
 
 
-def parquet_sources(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Tables of a folder of Parquet files, standing in for a source database."""
-    return {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in names}
+def database_sources(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table that a catalog database lists; temporary views are none."""
+    return {t.name: spark.table(f"`{database}`.`{t.name}`") for t in spark.catalog.listTables(database) if not t.isTemporary}
 
 
 def jdbc_sources(spark: SparkSession, url: str, tables: Sequence[str], properties: dict | None = None,

@@ -416,3 +416,15 @@ def test_rolling_stats_of_tiny_huge_and_constant_values(spark):
     assert got[1] == (2, pytest.approx(3e-7, rel=1e-12), pytest.approx(1e-7, rel=1e-12))
     assert got[3] == (2, 1e15 + 1, 1.0)
     assert got[7] == (4, 0.1, 0.0)
+
+
+def test_asof_vectors_drop_stale_members_across_days(spark):
+    start = dt.datetime(2025, 1, 1)
+    plan = [(0, "a", 1.0), (1, "b", 2.0), (3, "a", 3.0), (30, "a", 4.0), (31, "b", 5.0), (52, "b", 6.0), (54, "a", 7.0)]
+    rows = [(i, "d", s, start + dt.timedelta(hours=h), v, None, start) for i, (h, s, v) in enumerate(plan)]
+    frame = spark.createDataFrame(rows, "reading_id long, device string, series string, ts timestamp, value double, is_abnormal boolean, arrived timestamp")
+    got = lambda hours: sorted((r["reading_id"], r["a"], r["b"]) for r in S.align_asof(
+        frame, ["a", "b"], tolerance_us=hours and hours * 3_600_000_000).collect())
+    assert got(None) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (3, 4.0, 2.0), (4, 4.0, 5.0), (5, 4.0, 6.0), (6, 7.0, 6.0)]
+    assert got(2) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (4, 4.0, 5.0), (6, 7.0, 6.0)]
+    assert got(22) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (4, 4.0, 5.0), (5, 4.0, 6.0), (6, 7.0, 6.0)]

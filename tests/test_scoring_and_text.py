@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,19 +78,31 @@ def test_language_without_evidence_is_undetermined(spark):
     # Made-up texts for the test.
     df = spark.createDataFrame([(1, "zorblat quimenka"), (2, "the cat and the dog"), (3, None)],
                                "doc_id long, text string")
-    out = {r["doc_id"]: r["language"] for r in T.detect_language(df, "doc_id", "text").collect()}
+    out = {r["doc_id"]: r["language"] for r in T.detect_language(df, "doc_id", "text", {"en": ["the", "and"], "fr": ["le"]}).collect()}
     assert out == {1: "und", 2: "en", 3: "und"}
 
 
 def test_sentiment_only_for_english(spark):
     df = spark.createDataFrame([(1, "A good and great day", "en"), (2, "un jour bon", "fr"), (3, "plain", "en")],
                                "doc_id long, text string, lang string")
-    out = {r["doc_id"]: r for r in T.sentiment_by_language(df, "doc_id", "text", "lang").collect()}
+    out = {r["doc_id"]: r for r in T.sentiment_by_language(
+        df, "doc_id", "text", "lang", {"good": (0.7, 0.6), "great": (0.8, 0.75)}).collect()}
     assert out[1]["polarity"] == pytest.approx(0.75) and not out[1]["needs_translation"]
     assert out[2]["needs_translation"] and out[2]["polarity"] is None
     assert out[3]["polarity"] == 0.0 and out[3]["matched"] == 0
 
 
+def test_most_english_documents_have_a_sentiment(spark, sf_dir):
+    lexicon = {r["word"]: r for r in spark.read.parquet(f"{sf_dir}/word_lists.parquet").where("list = 'sentiment'").collect()}
+    texts = {r["doc_id"]: r["text"] for r in documents.documents(spark, sf_dir).collect()}
+    rows = [r for r in documents.sentiment_by_language(spark, sf_dir).collect() if not r["needs_translation"]]
+    assert sum(r["matched"] > 0 for r in rows) > 0.9 * len(rows) > 0
+    for r in rows[:200]:
+        hits = [lexicon[w] for w in re.findall(r"\w+", (texts[r["doc_id"]] or "").lower()) if w in lexicon]
+        assert r["matched"] == len(hits)
+        assert r["polarity"] == pytest.approx(sum(h["polarity"] for h in hits) / max(len(hits), 1))
+
+
 def test_hr_attrition_accuracy_counts_held_out_rows(spark, sf_dir):
     from millrace.operators.features import split_side
 
