@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators import anomaly as A
 from millrace.operators import regression as R
 from millrace.operators.drivers import series_drivers
+from millrace.operators.replay import replayed
 from millrace.operators import series as S
 from millrace.operators.windows import DAY_US
 from millrace.plans.sensors import READINGS_CTE, valued
@@ -333,3 +334,39 @@ FROM used LEFT JOIN beta ON used.device = beta.device AND used.mrn = beta.rn
 def ridge_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict power with the previous per-device model, then refit on the trailing seven days."""
     return R.ridge_adaptive(valued(spark, data_dir), RIDGE_FEATURES, RIDGE_TARGET, 1.0, 7 * DAY_US)
+
+
+# ---------------------------------------------------------------- backfill
+
+REPLAY_START, REPLAY_END = "2025-02-10T00:00:00Z", "2025-02-12T23:59:59Z"
+
+ADAPTIVE_BACKFILL_SQL = f"""
+SELECT reading_id, device, ts, 'gaussian' AS model, likelihood AS value, is_abnormal FROM ({GAUSSIAN_ADAPTIVE_SQL})
+WHERE ts BETWEEN '{REPLAY_START}'::TIMESTAMPTZ AND '{REPLAY_END}'::TIMESTAMPTZ
+UNION ALL
+SELECT reading_id, device, ts, 'ridge', prediction, NULL FROM ({RIDGE_ADAPTIVE_SQL})
+WHERE ts BETWEEN '{REPLAY_START}'::TIMESTAMPTZ AND '{REPLAY_END}'::TIMESTAMPTZ
+"""
+
+
+def backfill_adaptive(readings: DataFrame, published: str, start: str, end: str) -> DataFrame:
+    """Replace both adaptive models' published results from ``start`` to ``end`` (included) and return that range.
+
+    ``published`` is a Parquet table by day; rows outside the range stay as they are.
+    """
+    low, high = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    inside = F.col("ts").between(low, high)
+    week = 7 * DAY_US
+    spread = A.gaussian_adaptive(replayed(readings, [FEATURE, REFERENCE], low, high, week), FEATURE, REFERENCE, week, 95.0).where(inside)
+    power = R.ridge_adaptive(replayed(readings, [*RIDGE_FEATURES, RIDGE_TARGET], low, high, week), RIDGE_FEATURES, RIDGE_TARGET, 1.0, week).where(inside)
+    rows = spread.select("reading_id", "device", "ts", F.lit("gaussian").alias("model"), F.col("likelihood").alias("value"), "is_abnormal").unionByName(
+        power.select("reading_id", "device", "ts", F.lit("ridge").alias("model"), F.col("prediction").alias("value"),
+                     F.lit(None).cast("boolean").alias("is_abnormal")))
+    S.replace_range(rows, published, low, high)
+    return readings.sparkSession.read.parquet(published).where(inside).select(rows.columns)
+
+
+def adaptive_backfill(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Both adaptive models' results for three days in February, after late and corrected readings have come in."""
+    published = published or f"{work_dir(spark, 'adaptive_backfill')}/results"
+    return backfill_adaptive(valued(spark, data_dir), published, REPLAY_START, REPLAY_END)
