@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cleaning import nan_to_null
 from millrace.functions.codes import KNOWN_SERIES, SERIES_LIMITS
-from millrace.operators import incidents
+from millrace.operators import coverage, incidents
 from millrace.operators import series as S
 from millrace.operators.windows import DAY_US, HOUR_US
 from millrace.session import work_dir
@@ -426,3 +426,63 @@ SELECT device, min(ts) AS started, max(ts) AS ended, count(*) AS breaches, count
 def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's limit breaches as incidents, with six quiet hours between two of them."""
     return incidents.device_incidents(readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- outages, restatements, wear
+
+SERIES_OUTAGES_SQL = READINGS_CTE + """
+, s AS (SELECT DISTINCT device, series, ts FROM v)
+, g AS (SELECT device, series, ts AS started, lead(ts) OVER (PARTITION BY device, series ORDER BY ts) AS ended, (SELECT max(ts) FROM v) AS newest FROM s)
+, o AS (SELECT *, epoch_us(coalesce(ended, newest)) - epoch_us(started) AS us FROM g WHERE coalesce(ended, newest) - started > INTERVAL 6 HOUR)
+SELECT o.device, o.series, started, ended, any_value(us) / 3600000000.0 AS hours, count(v.reading_id) AS others
+FROM o LEFT JOIN v ON v.device = o.device AND v.series <> o.series AND v.ts > started AND (ended IS NULL OR v.ts < ended)
+GROUP BY o.device, o.series, started, ended
+"""
+
+
+def series_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device series fell silent for over six hours, and whether the rest of the device kept reporting."""
+    return coverage.series_outages(readings(spark, data_dir))
+
+
+RESTATED_DAYS_SQL = READINGS_CTE + """
+, d AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM r)
+, p AS (SELECT *, timezone('UTC', arrived) <= day + INTERVAL 25 HOUR AS published FROM d)
+, o AS (SELECT device, series, day, ts, count(*) FILTER (WHERE NOT published) AS late,
+               arg_max(coalesce(value, 'NaN'::DOUBLE), (arrived, reading_id)) FILTER (WHERE published) AS before,
+               arg_max(coalesce(value, 'NaN'::DOUBLE), (arrived, reading_id)) AS after
+        FROM p GROUP BY device, series, day, ts)
+SELECT device, series, day, sum(late)::BIGINT AS late, count(before) FILTER (WHERE NOT isnan(before)) AS published_n,
+       avg(before) FILTER (WHERE NOT isnan(before)) AS published_mean, count(after) FILTER (WHERE NOT isnan(after)) AS final_n,
+       avg(after) FILTER (WHERE NOT isnan(after)) AS final_mean
+FROM o GROUP BY device, series, day HAVING sum(late) > 0
+"""
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures that late or corrected readings changed after they were published, one hour after the day."""
+    return coverage.restated_days(readings(spark, data_dir))
+
+
+SPECIFIC_POWER_SQL = READINGS_CTE + """
+, e AS (SELECT device, ts, arg_max(value, reading_id) FILTER (WHERE series = 'flow') AS f,
+               arg_max(value, reading_id) FILTER (WHERE series = 'power') AS p
+        FROM v WHERE series IN ('flow', 'power') GROUP BY device, ts)
+, l AS (SELECT device, ts, last_value(f IGNORE NULLS) OVER w AS flow, last_value(p IGNORE NULLS) OVER w AS power,
+               last_value(CASE WHEN f IS NOT NULL THEN ts END IGNORE NULLS) OVER w AS ft,
+               last_value(CASE WHEN p IS NOT NULL THEN ts END IGNORE NULLS) OVER w AS pt
+        FROM e WINDOW w AS (PARTITION BY device ORDER BY ts ROWS UNBOUNDED PRECEDING))
+SELECT device, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS pairs, avg(flow) AS flow, avg(power) AS power,
+       CASE WHEN sum(flow) <> 0 THEN sum(power) / sum(flow) END AS specific_power
+FROM l WHERE ts - ft <= INTERVAL 10 MINUTE AND ts - pt <= INTERVAL 10 MINUTE GROUP BY ALL
+"""
+
+
+def specific_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily power per unit of flow of each device, from readings at most ten minutes apart: it rises with wear."""
+    pairs = S.align_asof(S.valued(readings(spark, data_dir)), ["flow", "power"], tolerance_us=600_000_000)
+    # The last vector of an instant has the final version of both values.
+    instants = pairs.groupBy("device", "ts").agg(F.max_by(F.struct("flow", "power"), "reading_id").alias("pair"))
+    return instants.groupBy("device", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("pairs"), F.avg("pair.flow").alias("flow"), F.avg("pair.power").alias("power"),
+        F.try_divide(F.sum("pair.power"), F.sum("pair.flow")).alias("specific_power"))
