@@ -26,16 +26,6 @@ def parse_timestamps_utc(c: str | Column) -> Column:
             .when(c.rlike(_PLAIN_UTC), plain))
 
 
-def micros(c: str | Column) -> Column:
-    """Microseconds since the epoch of a timestamp."""
-    return F.unix_micros(col_of(c).cast("timestamp"))
-
-
-def utc_day(c: str | Column) -> Column:
-    """UTC calendar day of a timestamp (the session zone is UTC)."""
-    return F.to_date(col_of(c))
-
-
 def parse_birth_date(c: str | Column) -> Column:
     """A birth date from ``yyyy-MM-dd`` or ``M/d/yy`` (two-digit years read as 20yy); other text is null."""
     c = col_of(c)

@@ -38,12 +38,6 @@ def canonical_readings(readings: DataFrame) -> DataFrame:
     return once_per_reading(valued(readings))
 
 
-def limits_frame(spark, limits: Mapping[str, tuple[float, float]] = SERIES_LIMITS) -> DataFrame:
-    """The per-series limit table (a handful of rows, broadcast on use)."""
-    rows = [(s, float(lo), float(hi)) for s, (lo, hi) in limits.items()]
-    return spark.createDataFrame(rows, "series string, minimum double, maximum double")
-
-
 def limit_columns(series: Column, limits: Mapping[str, tuple[float, float]]) -> tuple[Column, Column]:
     """Per-series minimum and maximum as literal-map lookups (no join needed)."""
     lo_map = F.create_map(*[x for s, (lo, _) in limits.items() for x in (F.lit(s), F.lit(float(lo)))])

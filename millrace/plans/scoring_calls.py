@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import scoring as SC
+from millrace.operators.features import split_side
+from millrace.session import work_dir
 from millrace.sources.tables import load_table
 
 REQUEST_FIELDS = {
@@ -20,7 +22,7 @@ PAYLOAD_COLUMNS = ["CustomerID", "YearlyIncome", "TotalChildren", "HomeOwnerFlag
 def encode_payload(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
     """Buyer rows packed into JSON requests of column arrays, 100 buyers per request in CustomerID order."""
     buyers = load_table(spark, data_dir, "buyer_profiles").select(*PAYLOAD_COLUMNS)
-    ranked = SC.ranks(buyers, "CustomerID", bucket_width=100_000)
+    ranked = SC.ranks(buyers, "CustomerID")
     return SC.encode_columnar_payload(ranked, PAYLOAD_COLUMNS, "rank", batch_size)
 
 
@@ -91,3 +93,31 @@ def scoring_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = per_call.agg(F.count(F.lit(1)).alias("calls"), F.sum("failed").cast("bigint").alias("failed_calls"),
                        F.sum("n").cast("bigint").alias("examples"), F.sum("m").cast("bigint").alias("matches"))
     return agg.withColumn("accuracy", F.try_divide(F.col("matches").cast("double"), F.col("examples").cast("double")))
+
+
+STUDENT_TEXTS = [c for c, kind in REQUEST_FIELDS.items() if kind == T.StringType()]
+STUDENT_NUMBERS = [c for c in REQUEST_FIELDS if c not in STUDENT_TEXTS]
+
+
+def student_class_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a student classifier of our own and score the remote service's requests with it.
+
+    It learns from the columns that requests carry.  A fifth of the students,
+    by a hash of their id, is held out.  ``out_dir`` gets the fitted ``model`` and ``accuracy``: how
+    often either classifier is right on the calls whose true label came back.
+    """
+    out_dir = out_dir or work_dir(spark, "student_class_model")
+    fields = list(REQUEST_FIELDS)
+    students = load_table(spark, data_dir, "student_records").select(
+        F.lit("student").alias("source"), F.col("student_id").alias("id"), F.lit(0).alias("pos"),
+        F.when(F.col("Class").isNotNull(), split_side("student_id", 0.2) == "test").alias("held_out"),
+        F.col("Class").alias("label"), F.lit(None).cast("string").alias("remote"), *fields)
+    SC.fit_class_pipeline(students.where("not held_out"), STUDENT_TEXTS, STUDENT_NUMBERS, "label", f"{out_dir}/model")
+    answers = decode_scored_response(spark, data_dir).withColumnRenamed("prediction", "remote")
+    calls = decode_columnar_payload(spark, data_dir).join(answers, ["call_id", "pos"], "left").select(
+        F.lit("call").alias("source"), F.col("call_id").alias("id"), "pos", F.lit(None).cast("boolean").alias("held_out"), "label", "remote", *fields)
+    scored = SC.predict_class(students.unionByName(calls), f"{out_dir}/model").drop(*fields)
+    right = lambda c: F.avg(F.coalesce(F.col(c) == F.col("label"), F.lit(False)).cast("int")).alias(c)
+    scored.where("source = 'call' and label is not null").agg(F.count("*").alias("rows"), right("prediction"), right("remote")).write.mode(
+        "overwrite").parquet(f"{out_dir}/accuracy")
+    return scored

@@ -19,6 +19,7 @@ from millrace.operators import series as S
 from millrace.operators import text as T
 from millrace.operators.scoring import stored_weights, weighted_probability
 from millrace.operators.windows import DAY_US
+from millrace.session import work_dir
 from millrace.sources import files
 
 READING = "reading_id bigint, device string, series string, ts timestamp, value double, is_abnormal boolean"
@@ -428,3 +429,28 @@ def test_asof_vectors_drop_stale_members_across_days(spark):
     assert got(None) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (3, 4.0, 2.0), (4, 4.0, 5.0), (5, 4.0, 6.0), (6, 7.0, 6.0)]
     assert got(2) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (4, 4.0, 5.0), (6, 7.0, 6.0)]
     assert got(22) == [(1, 1.0, 2.0), (2, 3.0, 2.0), (4, 4.0, 5.0), (5, 4.0, 6.0), (6, 7.0, 6.0)]
+
+
+def test_projection_rejects_unknown_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert CL.project(df, keep=["c", "a"]).columns == ["c", "a"]
+    assert CL.project(df, drop=["b"]).columns == ["a", "c"]
+    with pytest.raises(ValueError, match="nope"):
+        CL.project(df, keep=["nope"])
+
+
+def test_standardized_columns_have_unit_spread(spark):
+    df = spark.createDataFrame([("x", 1.0, 5.0), ("x", 3.0, 5.0), ("y", 7.0, 1.0), ("y", None, 2.0)], "g string, v double, w double")
+    grouped = sorted((r["g"], r["v"], r["w"]) for r in FE.standardize(df, ["v", "w"], ["g"]).where("v is not null").collect())
+    assert grouped == [("x", -1.0, 0.0), ("x", 1.0, 0.0), ("y", 0.0, -1.0)]
+    whole = [r["v"] for r in FE.standardize(df, ["v"]).orderBy("v").collect()]
+    assert whole[0] is None and sum(whole[1:]) == pytest.approx(0) and sum(v * v for v in whole[1:]) == pytest.approx(3)
+
+
+def test_json_readings_come_with_their_file(spark):
+    path = work_dir(spark, "json-readings") + "/drop"
+    rows = [("2025-01-01T00:00:00Z", "k", 1.5), (None, "k", None)]
+    spark.createDataFrame(rows, "timestamp string, key string, value double").coalesce(1).write.option("ignoreNullFields", False).json(path)
+    got = files.json_readings_scan(spark, path).collect()
+    assert {tuple(r)[:3] for r in got} == set(rows)
+    assert all(r["source_file"].endswith(".json") and r["file_modified"] is not None for r in got)

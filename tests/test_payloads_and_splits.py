@@ -52,14 +52,14 @@ def test_ranks_cross_key_buckets_without_gaps(spark):
     # Made-up keys spread over many narrow key buckets, with a gap between them.
     keys = [3, 1, 2, 10, 11, 57, 58, 59, 1000, 1001]
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
-    got = {r["k"]: r["rank"] for r in SC.ranks(df, "k", bucket_width=2).collect()}
+    got = {r["k"]: r["rank"] for r in SC.ranks(df, "k").collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
 def test_payload_batches_hold_ranks_in_order(spark):
     rows = [(i * 7 % 23, float(i) if i % 4 else None) for i in range(23)]
     df = spark.createDataFrame(rows, "id bigint, x double")
-    ranked = SC.ranks(df, "id", bucket_width=5)
+    ranked = SC.ranks(df, "id")
     got = {r["batch"]: (r["rows"], json.loads(r["body"]))
            for r in SC.encode_columnar_payload(ranked, ["id", "x"], "rank", 10).collect()}
     ordered = sorted(rows)
@@ -93,7 +93,7 @@ def test_split_share_is_close_to_the_fraction(spark):
 
 def test_row_payload_lists_cells_as_text_in_rank_order(spark):
     df = spark.createDataFrame([(2, "b", 1.5), (1, "a", None), (3, "c", 2.0)], "id bigint, s string, x double")
-    ranked = SC.ranks(df, "id", bucket_width=2)
+    ranked = SC.ranks(df, "id")
     (row,) = SC.encode_row_payload(ranked, ["id", "s", "x"], "rank", 10).collect()
     body = json.loads(row["body"])["Inputs"]["input1"]
     assert row["rows"] == 3

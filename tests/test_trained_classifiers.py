@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import hr, loans
+from millrace.plans import hr, loans, scoring_calls
 from millrace.session import work_dir
 
 
@@ -63,3 +63,21 @@ def test_loan_score_uses_the_stored_classifier(spark, small_dir):
     got, commoner = accuracy(rows, "granted", "probability")
     assert got > commoner
     assert scored.count() == loans.loans(spark, small_dir).select(F.col("loanid")).distinct().count()
+
+
+def test_student_classes_are_learned(spark, data_dirs):
+    out, path = work_dir(spark, "students"), os.path.join(data_dirs, "sf0.1")
+    rows = scoring_calls.student_class_model(spark, path, out).collect()
+    assert len(rows) == len({(r["source"], r["id"], r["pos"]) for r in rows})
+    assert {r["prediction"] for r in rows} == {"H", "M", "L"}
+    students = [r for r in rows if r["source"] == "student"]
+    assert all((r["held_out"] is None) == (r["label"] is None) and r["remote"] is None for r in students)
+    test = [r for r in students if r["held_out"]]
+    commonest = max(sum(r["label"] == c for r in test) for c in "HML") / len(test)
+    assert abs(len(test) / len(students) - 0.2) < 0.05
+    assert sum(r["prediction"] == r["label"] for r in test) / len(test) >= commonest + 0.2
+    calls = [r for r in rows if r["source"] == "call" and r["label"] is not None]
+    report = spark.read.parquet(f"{out}/accuracy").first()
+    assert report["rows"] == len(calls)
+    assert report["remote"] == pytest.approx(sum(r["remote"] == r["label"] for r in calls) / len(calls))
+    assert report["prediction"] == pytest.approx(sum(r["prediction"] == r["label"] for r in calls) / len(calls))
