@@ -119,7 +119,9 @@ def detect_language(df: DataFrame, id_col: str, text_col: str, profiles: Mapping
     """
     counts = [F.struct(F.size(F.filter("words", _among(profiles[lang]))).alias("hits"), F.lit(-i).alias("rank"), F.lit(lang).alias("language"))
               for i, lang in enumerate(sorted(profiles))]
-    best = df.select(id_col, _lower_words(text_col).alias("words")).select(id_col, F.array_max(F.array(*counts)).alias("best"))
+    # Most words are on no list, so only the others are looked up in each.
+    listed = F.filter(_lower_words(text_col), _among(sorted(set().union(*profiles.values()))))
+    best = df.select(id_col, listed.alias("words")).select(id_col, F.array_max(F.array(*counts)).alias("best"))
     return best.select(id_col, F.when(F.col("best.hits") > 0, F.col("best.language")).otherwise("und").alias("language"),
                        F.col("best.hits").cast("bigint").alias("evidence"))
 
