@@ -23,7 +23,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
-from millrace.session import materialize
+from millrace.session import materialize, work_dir
 
 #: A run of twelve or more characters, one of them a digit, between spaces, quotes, brackets or signs of assignment.
 LONG = r"""(?<![^\s"'`<>=:,;(){}\[\]])(?=[^\s"'`<>=:,;(){}\[\]0-9]*[0-9])[^\s"'`<>=:,;(){}\[\]]{12,}"""
@@ -71,13 +71,11 @@ def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
     words = "(?i)" + "|".join(sorted(dictionary, key=len, reverse=True)) if dictionary else "(?!)"
 
     def follow(seen: Column, piece: Column) -> Column:
-        """Go on over the text between two candidates and the second one."""
-        gap, found = piece["gap"], piece["secret"]
-        before = F.right(F.concat(seen["tail"], gap), F.lit(BEFORE))
-        place = F.struct(found.alias("secret"), (seen["end"] + F.length(gap) + 1).alias("start"), before.alias("before"))
-        return F.struct((seen["end"] + F.length(gap) + F.length(found)).alias("end"),
-                        F.right(F.concat(before, found), F.lit(BEFORE)).alias("tail"),
-                        F.concat(seen["places"], F.array(place)).alias("places"))
+        """Go on over the next piece of the text; every second one is a candidate."""
+        place = F.struct(piece.alias("secret"), (seen["end"] + 1).alias("start"), seen["tail"].alias("before"))
+        return F.struct((seen["end"] + F.length(piece)).alias("end"), F.right(F.concat(seen["tail"], piece), F.lit(BEFORE)).alias("tail"),
+                        F.when(seen["found"], F.concat(seen["places"], F.array(place))).otherwise(seen["places"]).alias("places"),
+                        (~seen["found"]).alias("found"))
 
     def features(f: Column) -> Column:
         found, before = f["secret"], f["before"]
@@ -93,12 +91,11 @@ def findings(text: Column, dictionary: tuple[str, ...] = DICTIONARY) -> Column:
             number(before.rlike(f"(?i)({NAMES})")).alias("named"), number(before.rlike(f"(?i)\\b({OTHER_NAMES})\\b")).alias("otherwise_named"),
             number(before.rlike(r"""[=:]>?\s*\\?["'`]?$""")).alias("assigned"))
 
-    # The text after the last candidate pairs with none.
-    pieces = F.filter(F.arrays_zip(F.split(text, CANDIDATE).alias("gap"),
-                                   F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("secret")),
-                      lambda piece: piece["secret"].isNotNull())
+    # Cutting at marks set around the candidates searches the text only once.  No text holds its own hash.
+    mark = F.concat(F.lit("\x01"), F.hex(F.xxhash64(text)), F.lit("\x01"))
+    pieces = F.split(F.regexp_replace(text, F.lit(CANDIDATE), F.concat(mark, F.lit("$0"), mark)), mark)
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"),
-                     F.array().cast("array<struct<secret:string,start:int,before:string>>").alias("places"))
+                     F.array().cast("array<struct<secret:string,start:int,before:string>>").alias("places"), F.lit(False).alias("found"))
     return F.transform(F.aggregate(pieces, start, follow, lambda seen: seen["places"]), features)
 
 
@@ -155,18 +152,46 @@ def score(found: DataFrame, forest: Forest) -> DataFrame:
         "score", F.expr(forest.expression.replace("f.", "_f.")).cast("double")).drop("_f")
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def redact(docs: DataFrame, forest: Forest, text_column: str = "text", mark: str = "[secret]", threshold: float = 0.5) -> DataFrame:
     """The rows with every secret in their text replaced by ``mark``; texts without one, null ones too, stay as they are.
 
     A string that is judged a secret in one place is replaced in all places of its text.  Plain words, numbers and
     values of under six characters are replaced only where they are assigned, as elsewhere they mean something else.
     """
-    name = f"`{text_column}`"
-    secrets = F.expr(f"array_distinct(transform(filter(_found, f -> {forest.expression} >= {threshold}), f -> f.secret))")
+    found = _free(docs, "_found")
+    return _redact_found(docs.withColumn(found, findings(F.col(f"`{text_column}`"))), found, forest, text_column, mark, threshold)
+
+
+def redact_corpus(docs: DataFrame, text_column: str = "text", mark: str = "[secret]", threshold: float = 0.5,
+                  sample: int = 20_000) -> DataFrame:
+    """``redact`` with a forest that learns from the rows' own clear findings.
+
+    The texts are searched once: they are stored together with what was found, for the forest and for the replacement.
+    """
+    spark, found = docs.sparkSession, _free(docs, "_found")
+    path = f"{work_dir(spark, 'secret-findings')}/texts"
+    docs.withColumn(found, findings(F.col(f"`{text_column}`"))).write.parquet(path)
+    stored = spark.read.parquet(path)
+    forest = fit(known_findings(stored.select(F.explode(found).alias("f")).select("f.*")), sample)
+    return _redact_found(stored, found, forest, text_column, mark, threshold)
+
+
+def _redact_found(docs: DataFrame, found: str, forest: Forest, text_column: str, mark: str, threshold: float) -> DataFrame:
+    """Replace the secrets among the findings in column ``found``, which is dropped."""
+    name, chosen = F.col(f"`{text_column}`"), _free(docs, "_secrets")
+    secrets = F.expr(f"array_distinct(transform(filter({found}, f -> {forest.expression} >= {threshold}), f -> f.secret))")
 
-    def replaced(gap: Column, found: Column) -> Column:
-        return F.concat(gap, F.when(F.array_contains("_secrets", found["secret"]), F.lit(mark)).otherwise(
-            F.coalesce(found["secret"], F.lit(""))))
+    def replaced(gap: Column, finding: Column) -> Column:
+        return F.concat(gap, F.when(F.array_contains(chosen, finding["secret"]), F.lit(mark)).otherwise(
+            F.coalesce(finding["secret"], F.lit(""))))
 
     def elsewhere(text: Column, secret: Column) -> Column:
         whole = F.concat(F.lit(r"(?<!\w)\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
@@ -174,10 +199,9 @@ def redact(docs: DataFrame, forest: Forest, text_column: str = "text", mark: str
                 .when(secret.rlike(PLAIN) | (F.length(secret) < 6), text)
                 .otherwise(F.regexp_replace(text, whole, F.lit(mark.replace("\\", r"\\").replace("$", r"\$")))))
 
-    at_places = F.array_join(F.zip_with(F.split(F.col(name), CANDIDATE), F.col("_found"), replaced), "")
+    at_places = F.array_join(F.zip_with(F.split(name, CANDIDATE), F.col(found), replaced), "")
     # Longer secrets go first, as one may hold another.
-    longest = F.array_sort(F.col("_secrets"), lambda a, b: F.length(b) - F.length(a))
+    longest = F.array_sort(F.col(chosen), lambda a, b: F.length(b) - F.length(a))
     cleaned = F.aggregate(longest, at_places, elsewhere)
-    return (docs.withColumn("_found", findings(F.col(name))).withColumn("_secrets", secrets)
-            .withColumn(text_column, F.when(F.size("_secrets") > 0, cleaned).otherwise(F.col(name)))
-            .select(*(f"`{c}`" for c in docs.columns)))
+    return (docs.withColumn(chosen, secrets).withColumn(text_column, F.when(F.size(chosen) > 0, cleaned).otherwise(name))
+            .select(*(f"`{c}`" for c in docs.columns if c != found)))

@@ -102,3 +102,15 @@ def test_plan_runs_no_python(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     plan = scan.redact(spark.range(3).selectExpr("id", "'text' AS text"), scan.fit_on_corpus(docs))
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_corpus_is_cleaned_with_one_search(spark):
+    rows = [(i, text, "x", "y") for i, text, _ in made_up(6, 300)]
+    rows += [(None, None, None, None), (1000, "", "x", "y"), (1001, "\x01 $0 \\ password=hunter2\x01 token: \x01", "x", "y")]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, _found string, _secrets string")
+    clean = scan.redact_corpus(docs)
+    apart = scan.redact(docs, scan.fit_on_corpus(docs))
+    assert clean.columns == docs.columns and clean.count() == docs.count()
+    assert clean.exceptAll(apart).count() == apart.exceptAll(clean).count() == 0
+    assert clean.where("text like '%[secret]%'").count() > 100 and clean.where("_found = 'x'").count() == docs.count() - 1
+    assert scan.redact_corpus(docs.where("false")).count() == 0
