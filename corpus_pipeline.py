@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace keys and passwords in the texts and count their characters anew."""
-    clean = secret_scan.redact(docs, secret_scan.fit_on_corpus(docs))
+    clean = secret_scan.redact_corpus(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
