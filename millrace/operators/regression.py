@@ -1,19 +1,20 @@
-"""Ridge regression of a target series on two standardised feature series.
+"""Ridge regression of a target series on standardised feature series.
 
 Fits are expressed through per-entity moments (counts, means, centred cross
-products), so one aggregate gives every model and the 2x2 normal equations
-are solved in closed form as column arithmetic: no rows are collected and
-no Python runs per row.
+products), so one aggregate gives every model and the normal equations are
+solved by elimination in column arithmetic: no rows are collected and no
+Python runs per row.  Features are named by the caller and the same for all
+entities; ``millrace.operators.drivers`` takes whatever series each entity has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.series import ORDER, align_asof, align_interpolate, drop_anomalies
+from millrace.operators.series import ORDER, align_asof, align_interpolate, drop_anomalies, recent_window
 from millrace.operators.windows import (
     DAY_US, carry_forward, numbered, trailing_moments,
 )
@@ -21,16 +22,40 @@ from millrace.session import materialize
 
 
 def training_rows(readings: DataFrame, features: Sequence[str], target: str,
-                  entity: Sequence[str] = ("device",)) -> DataFrame:
-    """Unflagged readings aligned on the union of timestamps by linear interpolation."""
+                  entity: Sequence[str] = ("device",), days: float | None = None) -> DataFrame:
+    """Unflagged readings aligned on the union of timestamps by linear interpolation.
+
+    With ``days``, only readings from that long before the entity's newest one
+    of these series on are used.
+    """
+    if days is not None:
+        readings = recent_window(readings.where(F.col("series").isin([*features, target])), days, entity)
     return align_interpolate(drop_anomalies(readings), [*features, target], entity=entity)
 
 
-def _solve2(a: Column, b: Column, d: Column, u: Column, v: Column, alpha) -> tuple[Column, Column]:
-    """Solve [[a+alpha, b], [b, d+alpha]] beta = [u, v]."""
-    al = F.lit(float(alpha)) if not isinstance(alpha, Column) else alpha
-    det = (a + al) * (d + al) - b * b
-    return ((d + al) * u - b * v) / det, ((a + al) * v - b * u) / det
+def _pairs(k: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(1, k + 1) for j in range(i, k + 1)]
+
+
+def _solve(df: DataFrame, products: Mapping[tuple[int, int], Column], pull: Sequence[Column], alpha) -> DataFrame:
+    """Add ``beta1``, ``beta2`` ... that solve ``(products + alpha I) beta = pull``; null where that has no single solution.
+
+    ``products`` holds the upper triangle, counted from 1.  Each step is a
+    projection of its own, so expressions don't grow with the number of features.
+    """
+    k, penalty = len(pull), alpha if isinstance(alpha, Column) else F.lit(float(alpha))
+    g, u = lambda i, j: F.col(f"_g{i}_{j}"), lambda i: F.col(f"_u{i}")
+    df = df.select("*", *[(c + penalty if i == j else c).alias(f"_g{i}_{j}") for (i, j), c in products.items()],
+                   *[c.alias(f"_u{i}") for i, c in enumerate(pull, 1)])
+    pivot = lambda p: F.nullif(g(p, p), F.lit(0.0))
+    for p in range(1, k):
+        below = [(i, j) for i, j in _pairs(k) if i > p]
+        df = df.withColumns({f"_g{i}_{j}": g(i, j) - g(p, i) * g(p, j) / pivot(p) for i, j in below}
+                            | {f"_u{i}": u(i) - g(p, i) * u(p) / pivot(p) for i in range(p + 1, k + 1)})
+    for p in range(k, 0, -1):
+        known = sum((g(p, j) * F.col(f"beta{j}") for j in range(p + 1, k + 1)), F.lit(0.0))
+        df = df.withColumn(f"beta{p}", (u(p) - known) / pivot(p))
+    return df.drop(*[f"_g{i}_{j}" for i, j in products], *[f"_u{i}" for i in range(1, k + 1)])
 
 
 def _safe_std(c: Column) -> Column:
@@ -39,58 +64,52 @@ def _safe_std(c: Column) -> Column:
 
 def ridge_moments(train: DataFrame, features: Sequence[str], target: str,
                   entity: Sequence[str] = ("device",)) -> DataFrame:
-    """Per entity: n, means, population stds and centred sums of squares/products."""
-    f1, f2 = features
-    n = F.count(F.lit(1))
+    """Per entity: n, means, population stds and centred sums of squares/products, with features counted from 1."""
+    n, f = F.count(F.lit(1)), dict(enumerate(features, 1))
+    names = {**{str(i): c for i, c in f.items()}, "y": target}
     return train.groupBy(*entity).agg(
         n.alias("n"),
-        F.avg(f1).alias("m1"), F.avg(f2).alias("m2"), F.avg(target).alias("my"),
-        F.stddev_pop(f1).alias("sd1"), F.stddev_pop(f2).alias("sd2"), F.stddev_pop(target).alias("sdy"),
-        (F.var_pop(f1) * n).alias("c11"), (F.var_pop(f2) * n).alias("c22"),
-        (F.covar_pop(f1, f2) * n).alias("c12"),
-        (F.covar_pop(f1, target) * n).alias("c1y"), (F.covar_pop(f2, target) * n).alias("c2y"),
+        *[F.avg(c).alias(f"m{i}") for i, c in names.items()], *[F.stddev_pop(c).alias(f"sd{i}") for i, c in names.items()],
+        *[((F.var_pop(f[i]) if i == j else F.covar_pop(f[i], f[j])) * n).alias(f"c{i}{j}") for i, j in _pairs(len(f))],
+        *[(F.covar_pop(c, target) * n).alias(f"c{i}y") for i, c in f.items()],
         (F.var_pop(target) * n).alias("cyy"))
 
 
-def _fit_from_moments(m: DataFrame, alpha) -> DataFrame:
-    s1, s2 = _safe_std(F.col("sd1")), _safe_std(F.col("sd2"))
-    a = F.col("c11") / (s1 * s1)
-    d = F.col("c22") / (s2 * s2)
-    b = F.col("c12") / (s1 * s2)
-    u = F.col("c1y") / s1
-    v = F.col("c2y") / s2
-    b1, b2 = _solve2(a, b, d, u, v, alpha)
-    return (m.withColumn("s1", s1).withColumn("s2", s2)
-            .withColumn("beta1", b1).withColumn("beta2", b2)
-            .withColumn("a", a).withColumn("b", b).withColumn("d", d).withColumn("u", u).withColumn("v", v))
+def _fit_from_moments(m: DataFrame, alpha, k: int = 2) -> DataFrame:
+    """Add each feature's divisor ``s1`` ..., standardised products ``p11`` ..., pull ``u1`` ... and ``beta1`` ..."""
+    m = m.withColumns({f"s{i}": _safe_std(F.col(f"sd{i}")) for i in range(1, k + 1)})
+    m = m.withColumns({f"p{i}{j}": F.col(f"c{i}{j}") / (F.col(f"s{i}") * F.col(f"s{j}")) for i, j in _pairs(k)}
+                      | {f"u{i}": F.col(f"c{i}y") / F.col(f"s{i}") for i in range(1, k + 1)})
+    return _solve(m, {(i, j): F.col(f"p{i}{j}") for i, j in _pairs(k)}, [F.col(f"u{i}") for i in range(1, k + 1)], alpha)
 
 
 def ridge_fit(readings: DataFrame, features: Sequence[str] = ("flow", "pressure"), target: str = "power",
-              alpha: float = 1.0, entity: Sequence[str] = ("device",)) -> DataFrame:
+              alpha: float = 1.0, entity: Sequence[str] = ("device",), days: float | None = None) -> DataFrame:
     """Per-entity ridge model on standardised features (population std; 0 uses 1).
 
     ``beta = (Zc'Zc + alpha I)^-1 Zc'yc`` and ``intercept = mean(y)`` because
-    standardised features have mean 0 on the training rows.
+    standardised features have mean 0 on the training rows.  ``days`` limits
+    training to the newest readings.
     """
-    f1, f2 = features
-    m = _fit_from_moments(ridge_moments(training_rows(readings, features, target, entity), features,
-                                        target, entity), alpha)
+    train = training_rows(readings, features, target, entity, days)
+    m = _fit_from_moments(ridge_moments(train, features, target, entity), alpha, len(features))
+    numbered_features = list(enumerate(features, 1))
     return m.select(*entity, "n", F.col("my").alias("intercept"),
-                    F.col("beta1").alias(f"beta_{f1}"), F.col("beta2").alias(f"beta_{f2}"),
-                    F.col("m1").alias(f"mean_{f1}"), F.col("s1").alias(f"std_{f1}"),
-                    F.col("m2").alias(f"mean_{f2}"), F.col("s2").alias(f"std_{f2}"))
+                    *[F.col(f"beta{i}").alias(f"beta_{f}") for i, f in numbered_features],
+                    *[c for i, f in numbered_features for c in (F.col(f"m{i}").alias(f"mean_{f}"), F.col(f"s{i}").alias(f"std_{f}"))])
 
 
 def regression_metrics(readings: DataFrame, features: Sequence[str] = ("flow", "pressure"),
                        target: str = "power", alpha: float = 1.0,
-                       entity: Sequence[str] = ("device",)) -> DataFrame:
+                       entity: Sequence[str] = ("device",), days: float | None = None) -> DataFrame:
     """Training MSE and R^2 of each entity's ridge model, from the same moments."""
-    m = _fit_from_moments(ridge_moments(training_rows(readings, features, target, entity), features,
-                                        target, entity), alpha)
-    b1, b2 = F.col("beta1"), F.col("beta2")
-    sse = (F.col("cyy") - F.lit(2.0) * (b1 * F.col("u") + b2 * F.col("v"))
-           + b1 * b1 * F.col("a") + F.lit(2.0) * b1 * b2 * F.col("b") + b2 * b2 * F.col("d"))
-    sse = F.greatest(sse, F.lit(0.0))
+    train = training_rows(readings, features, target, entity, days)
+    m = _fit_from_moments(ridge_moments(train, features, target, entity), alpha, len(features))
+    beta = {i: F.col(f"beta{i}") for i in range(1, len(features) + 1)}
+    sse = F.col("cyy") - 2 * sum(b * F.col(f"u{i}") for i, b in beta.items()) + sum(
+        (1 if i == j else 2) * beta[i] * beta[j] * F.col(f"p{i}{j}") for i, j in _pairs(len(beta)))
+    # Rounding may leave a tiny negative rest; a model without coefficients has no error.
+    sse = F.when(sse.isNotNull(), F.greatest(sse, F.lit(0.0)))
     return m.select(*entity, "n", (sse / F.col("n")).alias("mse"),
                     F.when(F.col("cyy") > 0, F.lit(1.0) - sse / F.col("cyy")).alias("r2"))
 
@@ -136,63 +155,45 @@ def ridge_cv(readings: DataFrame, features: Sequence[str] = ("flow", "pressure")
     wins; ties go to the smaller alpha.  Entities with fewer rows than folds
     give no row.
     """
-    f1, f2 = features
+    k, f = len(features), dict(enumerate(features, 1))
     # Read by the statistics, the fold numbering and the final refit: computed once.
     train = materialize(training_rows(readings, features, target, entity))
-    stats = train.groupBy(*entity).agg(F.count(F.lit(1)).alias("_n_all"), F.avg(f1).alias("_m1"),
-                                       F.avg(f2).alias("_m2"), F.stddev_pop(f1).alias("_s1"),
-                                       F.stddev_pop(f2).alias("_s2"))
+    stats = train.groupBy(*entity).agg(F.count(F.lit(1)).alias("_n_all"), *[F.avg(c).alias(f"_m{i}") for i, c in f.items()],
+                                       *[F.stddev_pop(c).alias(f"_s{i}") for i, c in f.items()])
     ranked = numbered(train, list(entity), ["ts"], DAY_US, name="_rank").join(stats, list(entity))
     q = F.floor(F.col("_n_all") / folds)
     rem = F.col("_n_all") % folds
     r0 = F.col("_rank") - 1
     big = rem * (q + 1)
     fold = F.when(r0 < big, F.floor(r0 / (q + 1))).otherwise(rem + F.floor((r0 - big) / q))
-    z1 = (F.col(f1) - F.col("_m1")) / _safe_std(F.col("_s1"))
-    z2 = (F.col(f2) - F.col("_m2")) / _safe_std(F.col("_s2"))
-    y = F.col(target)
+    z = [((F.col(c) - F.col(f"_m{i}")) / _safe_std(F.col(f"_s{i}"))).alias(f"z{i}") for i, c in f.items()]
     rows = (ranked.where(F.col("_n_all") >= folds)
-            .select(*entity, fold.cast("int").alias("fold"), z1.alias("z1"), z2.alias("z2"), y.alias("y")))
-    sums = {"n": F.count(F.lit(1)).cast("double"), "s1": F.sum("z1"), "s2": F.sum("z2"), "sy": F.sum("y"),
-            "s11": F.sum(F.col("z1") * F.col("z1")), "s22": F.sum(F.col("z2") * F.col("z2")),
-            "s12": F.sum(F.col("z1") * F.col("z2")), "s1y": F.sum(F.col("z1") * F.col("y")),
-            "s2y": F.sum(F.col("z2") * F.col("y")), "syy": F.sum(F.col("y") * F.col("y"))}
-    per_fold = rows.groupBy(*entity, "fold").agg(*[v.alias(k) for k, v in sums.items()])
+            .select(*entity, fold.cast("int").alias("fold"), *z, F.col(target).alias("zy")))
+    names = [*map(str, f), "y"]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    sums = {"n": F.count(F.lit(1)).cast("double"), **{f"s{a}": F.sum(f"z{a}") for a in names},
+            **{f"s{a}_{b}": F.sum(F.col(f"z{a}") * F.col(f"z{b}")) for a, b in pairs}}
+    per_fold = rows.groupBy(*entity, "fold").agg(*[v.alias(name) for name, v in sums.items()])
     tot = Window.partitionBy(*entity)
-    for k in sums:
-        per_fold = per_fold.withColumn(f"t_{k}", F.sum(k).over(tot) - F.col(k))
-    alpha_grid = F.explode(F.array(*[F.lit(float(a)) for a in alphas]))
-    g = per_fold.withColumn("alpha", alpha_grid)
-
-    def c(p, a, b=None):
-        n = F.col(f"{p}n")
-        if b is None:
-            return F.col(f"{p}s{a}{a}") - F.col(f"{p}s{a}") * F.col(f"{p}s{a}") / n
-        return F.col(f"{p}s{a}{b}") - F.col(f"{p}s{a}") * F.col(f"{p}s{b}") / n
+    per_fold = per_fold.select("*", *[(F.sum(name).over(tot) - F.col(name)).alias(f"t_{name}") for name in sums])
+    g = per_fold.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
 
     tn = F.col("t_n")
-    a_ = c("t_", "1")
-    d_ = c("t_", "2")
-    b_ = F.col("t_s12") - F.col("t_s1") * F.col("t_s2") / tn
-    u_ = F.col("t_s1y") - F.col("t_s1") * F.col("t_sy") / tn
-    v_ = F.col("t_s2y") - F.col("t_s2") * F.col("t_sy") / tn
-    beta1, beta2 = _solve2(a_, b_, d_, u_, v_, F.col("alpha"))
-    g = g.withColumn("beta1", beta1).withColumn("beta2", beta2)
-    g = g.withColumn("b0", F.col("t_sy") / tn - F.col("beta1") * F.col("t_s1") / tn
-                     - F.col("beta2") * F.col("t_s2") / tn)
-    b0, bb1, bb2 = F.col("b0"), F.col("beta1"), F.col("beta2")
-    sse = (F.col("syy") + F.col("n") * b0 * b0 + bb1 * bb1 * F.col("s11") + bb2 * bb2 * F.col("s22")
-           - 2 * b0 * F.col("sy") - 2 * bb1 * F.col("s1y") - 2 * bb2 * F.col("s2y")
-           + 2 * b0 * bb1 * F.col("s1") + 2 * b0 * bb2 * F.col("s2") + 2 * bb1 * bb2 * F.col("s12"))
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    centred = lambda a, b: F.col(f"t_s{a}_{b}") - F.col(f"t_s{a}") * F.col(f"t_s{b}") / tn
+    g = _solve(g, {(i, j): centred(i, j) for i, j in _pairs(k)}, [centred(i, "y") for i in f], F.col("alpha"))
+    g = g.withColumn("beta0", (F.col("t_sy") - sum(F.col(f"beta{i}") * F.col(f"t_s{i}") for i in f)) / tn)
+    b0, beta = F.col("beta0"), {i: F.col(f"beta{i}") for i in f}
+    sse = (F.col("sy_y") + F.col("n") * b0 * b0 - 2 * b0 * F.col("sy")
+           + sum(2 * b * (b0 * F.col(f"s{i}") - F.col(f"s{i}_y")) for i, b in beta.items())
+           + sum((1 if i == j else 2) * beta[i] * beta[j] * F.col(f"s{i}_{j}") for i, j in _pairs(k)))
+    sst = F.col("sy_y") - F.col("sy") * F.col("sy") / F.col("n")
     g = g.withColumn("r2", F.when(sst > 0, F.lit(1.0) - sse / sst))
     scores = g.groupBy(*entity, "alpha").agg(F.avg("r2").alias("cv_r2"))
     best_w = Window.partitionBy(*entity).orderBy(F.col("cv_r2").desc_nulls_last(), F.col("alpha").asc())
     best = (scores.withColumn("_k", F.row_number().over(best_w)).where(F.col("_k") == 1).drop("_k"))
     m = ridge_moments(train, features, target, entity).join(best, list(entity))
-    fitted = _fit_from_moments(m, F.col("alpha"))
-    return fitted.select(*entity, "alpha", "cv_r2", F.col("my").alias("intercept"),
-                         F.col("beta1").alias(f"beta_{f1}"), F.col("beta2").alias(f"beta_{f2}"))
+    return _fit_from_moments(m, F.col("alpha"), k).select(
+        *entity, "alpha", "cv_r2", F.col("my").alias("intercept"), *[F.col(f"beta{i}").alias(f"beta_{c}") for i, c in f.items()])
 
 
 def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pressure"), target: str = "power",
@@ -206,22 +207,19 @@ def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pres
     The model used at a vector is the latest one fitted strictly before it,
     carried across time buckets through a small per-bucket table.
     """
-    f1, f2 = features
-    vectors = align_asof(readings, [f1, f2, target], entity=entity)
+    f = dict(enumerate(features, 1))
+    vectors = align_asof(readings, [*features, target], entity=entity)
     ok = ~F.col("flagged")
-    x1, x2, y = F.col(f1), F.col(f2), F.col(target)
-
-    sums = trailing_moments(
-        vectors, list(entity), {"1": F.when(ok, x1), "2": F.when(ok, x2), "y": F.when(ok, y)}, window_us,
-        [("1", "1"), ("2", "2"), ("1", "2"), ("1", "y"), ("2", "y")], row_order=["reading_id"])
-    n = F.col("n")
-    s1, s2 = _safe_std(F.sqrt(F.col("sum_1_1") / n)), _safe_std(F.sqrt(F.col("sum_2_2") / n))
-    beta1, beta2 = _solve2(F.col("sum_1_1") / (s1 * s1), F.col("sum_1_2") / (s1 * s2), F.col("sum_2_2") / (s2 * s2),
-                           F.col("sum_1_y") / s1, F.col("sum_2_y") / s2, alpha)
-    model = F.when(ok, F.struct(
-        F.col("mean_y").alias("b0"), beta1.alias("b1"), beta2.alias("b2"),
-        F.col("mean_1").alias("m1"), s1.alias("s1"), F.col("mean_2").alias("m2"), s2.alias("s2")))
-    xm = sums.withColumn("_model", model)
+    values = {**{str(i): F.when(ok, F.col(c)) for i, c in f.items()}, "y": F.when(ok, F.col(target))}
+    products = [(str(i), str(j)) for i, j in _pairs(len(f))] + [(str(i), "y") for i in f]
+    sums = trailing_moments(vectors, list(entity), values, window_us, products, row_order=["reading_id"])
+    n = F.when(ok, F.col("n"))
+    sums = sums.select("*", *[_safe_std(F.sqrt(F.col(f"sum_{i}_{i}") / n)).alias(f"_s{i}") for i in f])
+    fitted = _solve(sums, {(i, j): F.col(f"sum_{i}_{j}") / (F.col(f"_s{i}") * F.col(f"_s{j}")) for i, j in _pairs(len(f))},
+                    [F.col(f"sum_{i}_y") / F.col(f"_s{i}") for i in f], alpha)
+    model = F.when(ok, F.struct(F.col("mean_y").alias("b0"), *[c for i in f for c in (
+        F.col(f"beta{i}").alias(f"b{i}"), F.col(f"mean_{i}").alias(f"m{i}"), F.col(f"_s{i}").alias(f"s{i}"))]))
+    xm = fitted.select(*vectors.columns, "_bucket", model.alias("_model"))
     w_before = (Window.partitionBy(*entity, "_bucket").orderBy(*ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
     w_upto = (Window.partitionBy(*entity, "_bucket").orderBy(*ORDER)
@@ -230,6 +228,5 @@ def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pres
           .withColumn("_run", F.last("_model", ignorenulls=True).over(w_upto)))
     xm = carry_forward(xm, list(entity), "_bucket", ORDER, ["_run"], fill=False)
     used = F.coalesce(F.col("_prev"), F.col("_cf__run"))
-    pred = (used["b0"] + used["b1"] * (x1 - used["m1"]) / used["s1"]
-            + used["b2"] * (x2 - used["m2"]) / used["s2"])
+    pred = used["b0"] + sum(used[f"b{i}"] * (F.col(c) - used[f"m{i}"]) / used[f"s{i}"] for i, c in f.items())
     return xm.select("reading_id", *entity, "ts", F.col(target).alias(target), pred.alias("prediction"))

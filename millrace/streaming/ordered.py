@@ -29,7 +29,9 @@ import math
 import pickle
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -396,56 +398,53 @@ class RidgeAdaptive(AsOf):
 
     def __init__(self, features: Sequence[str], target: str, alpha: float, window_us: int):
         super().__init__([*features, target])
-        self.target = target
+        self.target, self.width = target, len(features)
         self.columns = ("reading_id", "device", "ts", target, "prediction")
         self.output_schema = f"reading_id bigint, device string, ts timestamp, {target} double, prediction double"
         self.alpha, self.window_us = alpha, window_us
 
     def start(self, key):
-        return {"latest": {}, "hist": None, "sums": [0] * 9, "model": None}
+        return {"latest": {}, "hist": None, "sums": [0] * len(self._terms([0.0] * (self.width + 1))), "model": None}
 
     @staticmethod
-    def _terms(x1: float, x2: float, y: float) -> tuple:
-        """What a vector adds to the window's sums."""
-        i1, i2, iy = multiple(x1), multiple(x2), multiple(y)
-        return 1, i1, i2, iy, i1 * i1, i2 * i2, i1 * i2, i1 * iy, i2 * iy
+    def _terms(values: Sequence[float]) -> tuple:
+        """What a vector, its target last, adds to the window's sums: count, values, squares and products."""
+        *x, y = map(multiple, values)
+        return (1, *x, y, *(a * a for a in x), *(a * b for a, b in combinations(x, 2)), *(a * y for a in x))
 
     def _fit(self, s):
-        n, a1, a2, ay, a11, a22, a12, a1y, a2y = s
+        k, n = self.width, s[0]
+        x, y = s[1:k + 1], s[k + 1]
+        squares, products, pull = s[k + 2:2 * k + 2], s[2 * k + 2:-k], s[-k:]
 
         def centred(sa, sb, sab):
             return (n * sab - sa * sb) / (n * UNIT * UNIT)
 
-        s1 = math.sqrt(centred(a1, a1, a11) / n) or 1.0
-        s2 = math.sqrt(centred(a2, a2, a22) / n) or 1.0
-        a = centred(a1, a1, a11) / (s1 * s1)
-        d = centred(a2, a2, a22) / (s2 * s2)
-        b = centred(a1, a2, a12) / (s1 * s2)
-        u = centred(a1, ay, a1y) / s1
-        v = centred(a2, ay, a2y) / s2
-        al = float(self.alpha)
-        det = (a + al) * (d + al) - b * b
-        b1 = ((d + al) * u - b * v) / det
-        b2 = ((a + al) * v - b * u) / det
-        return ay / (n * UNIT), b1, b2, a1 / (n * UNIT), s1, a2 / (n * UNIT), s2
+        spread = np.diag([centred(a, a, aa) for a, aa in zip(x, squares)])
+        for (i, j), ab in zip(combinations(range(k), 2), products):
+            spread[i, j] = spread[j, i] = centred(x[i], x[j], ab)
+        std = np.array([math.sqrt(v / n) or 1.0 for v in np.diag(spread)])
+        beta = np.linalg.solve(spread / np.outer(std, std) + float(self.alpha) * np.eye(k),
+                               np.array([centred(a, y, ay) for a, ay in zip(x, pull)]) / std)
+        return (y / (n * UNIT), *beta.tolist(), *(c for a, d in zip(x, std.tolist()) for c in (a / (n * UNIT), d)))
 
     def step(self, key, m, rows):
         (device,) = key
         out = []
-        for r, (x1, x2, y), flagged in self.vectors(m, rows):
+        for r, vector, flagged in self.vectors(m, rows):
             mdl = m["model"]
             pred = None
             if mdl is not None:
-                b0, b1, b2, m1, s1, m2, s2 = mdl
-                pred = b0 + b1 * (x1 - m1) / s1 + b2 * (x2 - m2) / s2
-            out.append((r["reading_id"], device, r["ts_us"], y, pred))
+                beta, means, stds = mdl[1:self.width + 1], mdl[self.width + 1::2], mdl[self.width + 2::2]
+                pred = mdl[0] + sum(b * (x - mean) / std for b, x, mean, std in zip(beta, vector, means, stds))
+            out.append((r["reading_id"], device, r["ts_us"], vector[-1], pred))
             if not flagged:
                 t = r["ts_us"]
-                m["hist"].append((t, (x1, x2, y)))
-                m["sums"] = [s + x for s, x in zip(m["sums"], self._terms(x1, x2, y))]
+                m["hist"].append((t, tuple(vector)))
+                m["sums"] = [s + x for s, x in zip(m["sums"], self._terms(vector))]
                 while m["hist"] and m["hist"][0][0] < t - self.window_us:
                     _, old = m["hist"].popleft()
-                    m["sums"] = [s - x for s, x in zip(m["sums"], self._terms(*old))]
+                    m["sums"] = [s - x for s, x in zip(m["sums"], self._terms(old))]
                 m["model"] = self._fit(m["sums"])
         return out
 
