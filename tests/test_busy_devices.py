@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import regression as R
-from millrace.operators.series import align_interpolate
+from millrace.operators import windows
+from millrace.operators.series import align_interpolate, latest_values
 
 
 def busy_day(spark, n: int):
@@ -34,3 +35,19 @@ def test_target_statistics_of_a_busy_day(spark):
     row = R.ridge_target_stats(busy_day(spark, 20_000)).first()
     assert row["n"] == 19_996
     assert row["target_mean"] == pytest.approx(48, abs=0.5)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alignment_holds_no_set_of_its_readings(spark):
+    """A copy counts once, though no task keeps the readings it has seen in a hash table."""
+    twice = busy_day(spark, 40).unionByName(busy_day(spark, 40))
+    found = latest_values(twice, ["flow", "pressure", "power"])
+    assert sorted(r["reading_id"] for r in found.collect()) == list(range(40))
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(windows, "materialize", lambda df: seen.append(plan_of(df)) or df)
+        latest_values(twice, ["flow", "pressure", "power"])
+    assert len(seen) == 1 and "Aggregate" not in seen[0]
