@@ -51,3 +51,11 @@ def test_alignment_holds_no_set_of_its_readings(spark):
         patch.setattr(windows, "materialize", lambda df: seen.append(plan_of(df)) or df)
         latest_values(twice, ["flow", "pressure", "power"])
     assert len(seen) == 1 and "Aggregate" not in seen[0]
+
+
+def test_trailing_moments_keep_their_rows_apart(spark):
+    """Small partitions stay apart, because a row's sums take many times its own space."""
+    days = spark.range(400).select(F.timestamp_micros(F.col("id") * windows.DAY_US).alias("ts"), F.lit("d").alias("device"))
+    sums = windows.trailing_moments(days, ["device"], {"v": F.dayofyear("ts").cast("double")}, windows.DAY_US)
+    assert sums.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sums.where("n = 2").count() == 399
