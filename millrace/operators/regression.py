@@ -207,8 +207,13 @@ def ridge_adaptive(readings: DataFrame, features: Sequence[str] = ("flow", "pres
     The model used at a vector is the latest one fitted strictly before it,
     carried across time buckets through a small per-bucket table.
     """
+    return adaptive_predictions(align_asof(readings, [*features, target], entity=entity), features, target, alpha, window_us, entity)
+
+
+def adaptive_predictions(vectors: DataFrame, features: Sequence[str], target: str, alpha: float = 1.0,
+                         window_us: int = 7 * DAY_US, entity: Sequence[str] = ("device",)) -> DataFrame:
+    """``ridge_adaptive`` over as-of vectors."""
     f = dict(enumerate(features, 1))
-    vectors = align_asof(readings, [*features, target], entity=entity)
     ok = ~F.col("flagged")
     values = {**{str(i): F.when(ok, F.col(c)) for i, c in f.items()}, "y": F.when(ok, F.col(target))}
     products = [(str(i), str(j)) for i, j in _pairs(len(f))] + [(str(i), "y") for i in f]

@@ -1,5 +1,8 @@
 """Keyed, event-time ordered processing of live readings with ``transformWithStateInPandas``.
 
+One task walks all readings of a key, a row at a time.  That suits many small
+keys; ``millrace.streaming.settled`` also serves devices that report very often.
+
 Rows reach a key unsorted and spread over micro-batches.  Each key buffers
 its rows until the watermark passes them, then hands them to a processor in
 ``(ts, reading_id)`` order, exactly once:
