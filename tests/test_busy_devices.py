@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import regression as R
 from millrace.operators import windows
+from millrace.operators.anomaly import gaussian_adaptive
 from millrace.operators.series import align_interpolate, latest_values
 
 
@@ -41,6 +42,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [lambda r: latest_values(r, ["flow", "power"]), lambda r: gaussian_adaptive(r, "flow", "power")])
+def test_only_rows_that_lack_a_value_look_for_it_in_earlier_buckets(spark, job):
+    """The others are not shuffled again, nor are all sorted again to find the last of each bucket."""
+    plan = plan_of(job(busy_day(spark, 1_000)))
+    assert "Union" in plan
+    assert "max_by" not in plan
+
+
 def test_alignment_holds_no_set_of_its_readings(spark):
     """A copy counts once, though no task keeps the readings it has seen in a hash table."""
     twice = busy_day(spark, 40).unionByName(busy_day(spark, 40))
